@@ -43,15 +43,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent (a bare local session) a folder under the
-    warehouse directory is used and registered, so ``DataFrame.checkpoint``
-    and streaming checkpoints always land on storage the cluster shares.
+    warehouse directory is used. The folder is also registered for
+    ``DataFrame.checkpoint`` (Spark adds a per-application subfolder there);
+    streaming checkpoints live under the returned folder itself, so a
+    restarted job finds them again.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
