@@ -86,10 +86,6 @@ def rolling_anomaly_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.rolling_settled_anomaly(Inputs(spark, data_dir).payments)
 
 
-def stream_alert_baseline_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.alert_baseline(Inputs(spark, data_dir).totals)
-
-
 def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged in-sample rows for the dashboard, in time order."""
     return dashboard.anomaly_feed(gold_anomaly(spark, data_dir))
