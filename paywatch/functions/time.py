@@ -67,6 +67,15 @@ def to_utc(value) -> dt.datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def align_up(value, seconds: int = 300) -> dt.datetime:
+    """The first multiple of ``seconds`` since the epoch at or after a UTC bound."""
+    instant = to_utc(value)
+    micros = int((instant - dt.datetime(1970, 1, 1, tzinfo=UTC)) / dt.timedelta(microseconds=1))
+    width = seconds * MICROS_PER_SECOND
+    aligned = -((-micros) // width) * width
+    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=aligned)
+
+
 def ts_lit(value) -> Column:
     """A timestamp literal for a UTC bound."""
     return F.lit(to_utc(value))

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.operators import anomaly, causes, evidence, incidents
+from paywatch.operators.scope import comparison_scope
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.inputs import Inputs
@@ -46,9 +47,16 @@ class IncidentPipeline:
     def incidents(self) -> DataFrame:
         return incidents.anomaly_intervals(self.rolling, max_gap=self.max_gap).checkpoint(eager=True)
 
+    @cached_property
+    def scope_buckets(self) -> DataFrame:
+        """Every bucket an incident covers or compares against (B and C), materialized once."""
+        return (comparison_scope(self.incidents, "incident", self.days).select("bucket_5m").distinct()
+                .checkpoint(eager=True))
+
     @property
     def payments(self) -> DataFrame:
-        return self.inputs.payments
+        """Clean payments of the scope's buckets only; the rest of the table is never deduplicated."""
+        return self.inputs.payments_in_buckets(self.scope_buckets)
 
     @cached_property
     def slices(self) -> DataFrame:
@@ -125,7 +133,7 @@ def incident_affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_device_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     p = IncidentPipeline(spark, data_dir)
-    return incidents.incident_device_slices(p.incidents, p.inputs.game_events)
+    return incidents.incident_device_slices(p.incidents, p.inputs.game_events_in_buckets(p.scope_buckets))
 
 
 def incident_failure_samples(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

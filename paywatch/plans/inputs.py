@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paywatch.functions.time import align_up, in_window, time_bucket
 from paywatch.operators import kpi as kpi_ops
+from paywatch.operators.scope import bounded_broadcast
 from paywatch.session import use_utc
 from paywatch.sources import landing
 
@@ -37,6 +40,34 @@ class Inputs:
         """Clean payments: time and user present, one row per attempt_id."""
         return landing.clean_payments(self.raw_payments)
 
+    def payments_between(self, start, end) -> DataFrame:
+        """Clean payments with ``start <= event_ts < end``.
+
+        Copies of an attempt are identical, so filtering before the
+        deduplication gives the same rows; this order lets the time range
+        reach the Parquet scan and deduplicates only the rows in range.
+        """
+        return landing.clean_payments(self.raw_payments.where(in_window("event_ts", start, end)))
+
+    def payments_in_buckets(self, buckets: DataFrame, width: int = 300) -> DataFrame:
+        """Clean payments whose five-minute bucket is one of ``buckets`` (a ``bucket_5m`` column).
+
+        The bucket set (a few per incident or request, and the same buckets
+        on earlier days) is broadcast after a size check; the semi-join runs
+        map-side, and only the matching rows are deduplicated.
+        """
+        return landing.clean_payments(_in_buckets(self.raw_payments, buckets, width))
+
+    def kpi_between(self, start, end, width: int = 300) -> DataFrame:
+        """Cube rows of the buckets that start in ``[start, end)``, built from those rows only."""
+        return kpi_ops.kpi_5m(self.payments_between(align_up(start, width), align_up(end, width)), width=width)
+
+    def game_events_between(self, start, end) -> DataFrame:
+        return landing.clean_game_events(self.raw_game_events.where(in_window("event_ts", start, end)))
+
+    def game_events_in_buckets(self, buckets: DataFrame, width: int = 300) -> DataFrame:
+        return landing.clean_game_events(_in_buckets(self.raw_game_events, buckets, width))
+
     @property
     def loadable_payments(self) -> DataFrame:
         """Payments with time and user, copies kept (enough for distinct-user counts)."""
@@ -61,3 +92,16 @@ class Inputs:
     @property
     def totals(self) -> DataFrame:
         return kpi_ops.kpi_overall(self.kpi)
+
+
+def _in_buckets(raw: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
+    wanted = buckets.select("bucket_5m").distinct()
+    bounds = wanted.agg(F.min("bucket_5m").alias("lo"), F.max("bucket_5m").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return raw.where(F.lit(False))
+    import datetime as dt
+    narrowed = raw.where((F.col("event_ts") >= F.lit(bounds["lo"]))
+                         & (F.col("event_ts") < F.lit(bounds["hi"] + dt.timedelta(seconds=width))))
+    keyed = narrowed.withColumn("_bucket", time_bucket("event_ts", width))
+    return (keyed.join(bounded_broadcast(wanted.withColumnRenamed("bucket_5m", "_bucket")), "_bucket", "left_semi")
+            .drop("_bucket"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.operators import requests
+from paywatch.operators.kpi import kpi_5m
+from paywatch.operators.scope import window_buckets
 from paywatch.plans.inputs import Inputs
 from paywatch.session import checkpoint_dir
 
@@ -14,20 +16,29 @@ def _windows(inputs: Inputs) -> DataFrame:
     return requests.drill_request_windows(inputs.drill_requests).checkpoint(eager=True)
 
 
+def _request_payments(inputs: Inputs, windows: DataFrame) -> DataFrame:
+    buckets = window_buckets(requests.valid_windows(windows), "request_id", align="overlap")
+    return inputs.payments_in_buckets(buckets)
+
+
 def drill_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.drill_request_windows(Inputs(spark, data_dir).drill_requests)
 
 
 def drill_request_region_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return requests.request_region_slices(_windows(inputs), inputs.kpi)
+    windows = _windows(inputs)
+    buckets = window_buckets(requests.valid_windows(windows), "request_id", align="start")
+    return requests.request_region_slices(windows, kpi_5m(inputs.payments_in_buckets(buckets)))
 
 
 def drill_request_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return requests.request_error_codes(_windows(inputs), inputs.payments)
+    windows = _windows(inputs)
+    return requests.request_error_codes(windows, _request_payments(inputs, windows))
 
 
 def drill_request_failure_samples(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return requests.request_failure_samples(_windows(inputs), inputs.payments, n)
+    windows = _windows(inputs)
+    return requests.request_failure_samples(windows, _request_payments(inputs, windows), n)

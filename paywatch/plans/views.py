@@ -53,7 +53,8 @@ def approx_dau_5m(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_trend(spark: SparkSession, data_dir: str, slice_values: dict | None = None,
                 start=defaults.TREND_START, end=defaults.TREND_END) -> DataFrame:
     """Trend series of one slice within a window, for the drill-down chart."""
-    return kpi.slice_trend(Inputs(spark, data_dir).kpi, slice_values or defaults.TREND_SLICE, start, end)
+    return kpi.slice_trend(Inputs(spark, data_dir).kpi_between(start, end), slice_values or defaults.TREND_SLICE,
+                           start, end)
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,37 +109,37 @@ def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_slices(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                 end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.rate_slices(Inputs(spark, data_dir).kpi, drilldown.PLATFORM_VERSION, start, end)
+    return drilldown.rate_slices(Inputs(spark, data_dir).kpi_between(start, end), drilldown.PLATFORM_VERSION, start, end)
 
 
 def rate_slices_region(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                        end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.rate_slices(Inputs(spark, data_dir).kpi, drilldown.REGION_PLATFORM_VERSION, start, end)
+    return drilldown.rate_slices(Inputs(spark, data_dir).kpi_between(start, end), drilldown.REGION_PLATFORM_VERSION, start, end)
 
 
 def rate_slices_provider(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                          end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.rate_slices(Inputs(spark, data_dir).kpi, drilldown.PROVIDER_PLATFORM_VERSION, start, end)
+    return drilldown.rate_slices(Inputs(spark, data_dir).kpi_between(start, end), drilldown.PROVIDER_PLATFORM_VERSION, start, end)
 
 
 def error_code_ranking(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                        end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.error_code_ranking(Inputs(spark, data_dir).payments, start, end)
+    return drilldown.error_code_ranking(Inputs(spark, data_dir).payments_between(start, end), start, end)
 
 
 def failure_samples(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                     end=defaults.WINDOW_END, n: int = 20) -> DataFrame:
-    return drilldown.failure_samples(Inputs(spark, data_dir).payments, start, end, n)
+    return drilldown.failure_samples(Inputs(spark, data_dir).payments_between(start, end), start, end, n)
 
 
 def affected_users(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                    end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.affected_users(Inputs(spark, data_dir).payments, start, end)
+    return drilldown.affected_users(Inputs(spark, data_dir).payments_between(start, end), start, end)
 
 
 def device_slices(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                   end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.device_slices(Inputs(spark, data_dir).game_events, start, end)
+    return drilldown.device_slices(Inputs(spark, data_dir).game_events_between(start, end), start, end)
 
 
 def rca_rate_slices_yesterday(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:

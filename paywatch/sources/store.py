@@ -60,7 +60,7 @@ class TableStore:
                   partition_by: str | None = None) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
         qualified = f"`{self.database}`.`{name}`"
-        if self.spark.catalog.tableExists(name, self.database):
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
             self.spark.catalog.createTable(f"{self.database}.{name}", path=self.path(name), source="parquet",
@@ -97,7 +97,7 @@ class TableStore:
 
     def _reset(self, name: str, partition_by: str | None) -> None:
         qualified = f"`{self.database}`.`{name}`"
-        if self.spark.catalog.tableExists(name, self.database):
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
             self.spark.sql(f"DROP TABLE {qualified}")
         self._register(name, partition_by=partition_by)
 
