@@ -121,3 +121,37 @@ def approx_dau_5m(loadable: DataFrame, width: int = 300, rsd: float = 0.01) -> D
     return (with_bucket(loadable, width=width)
             .groupBy("bucket_5m")
             .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("dau_approx")))
+
+
+def hourly_payment_volume(payments: DataFrame, ts: str = "event_ts") -> DataFrame:
+    """Clean payments per UTC hour with successes and failures: the payment side of the load check."""
+    from paywatch.operators.drilldown import FAIL
+
+    return (payments.groupBy(truncate_hour(ts).alias("h"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 count_where(is_success()).alias("successes"),
+                 count_where(F.col("payment_status") == F.lit(FAIL)).alias("failures"))
+            .orderBy("h"))
+
+
+# Arrival-delay bands, in order: upper bound of received_ts - event_ts in seconds, and label.
+LAG_BANDS = ((0, "clock_ahead"), (300, "on_time"), (3600, "late_5m_1h"), (216000, "late_1h_60h"))
+LAST_LAG_BAND = "later"
+
+
+def arrival_lag_profile(payments: DataFrame) -> DataFrame:
+    """Rows per UTC event date and arrival-delay band.
+
+    Shows how far back late rows reach, which sizes the refresh lookback and
+    streaming watermarks. Bands: clock ahead of arrival, under 5 minutes,
+    5 minutes to 1 hour, 1 to 60 hours, and later.
+    """
+    from paywatch.functions.time import utc_date
+
+    lag = (F.unix_micros("received_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    band = F.lit(LAST_LAG_BAND)
+    for bound, label in reversed(LAG_BANDS):
+        band = F.when(lag < F.lit(float(bound)), F.lit(label)).otherwise(band)
+    return (payments.groupBy(utc_date("event_ts").alias("event_date"), band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.max(lag).alias("max_lag_seconds")))

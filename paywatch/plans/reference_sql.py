@@ -543,6 +543,24 @@ SELECT bucket_5m, 'pay_success_rate' AS metric, actual, baseline, std, z_score,
 FROM scored WHERE z_score < -3"""
 
 
+HOURLY_PAYMENT_VOLUME = _with(CLEAN) + f"""SELECT {_bucket("event_ts", 3600)} AS h, count(*) AS attempts,
+  count(*) FILTER (WHERE payment_status = 'success') AS successes,
+  count(*) FILTER (WHERE payment_status = 'fail') AS failures
+FROM clean GROUP BY 1 ORDER BY 1"""
+
+GAME_EVENT_QUARANTINE = """SELECT DISTINCT ON (event_id) event_id,
+  CASE WHEN event_ts IS NULL THEN 'missing_event_ts' ELSE 'missing_user_id' END AS reason,
+  event_ts, user_id, received_ts
+FROM game_events WHERE event_ts IS NULL OR user_id IS NULL"""
+
+ARRIVAL_LAG_PROFILE = _with(CLEAN) + """SELECT DATE '1970-01-01' + (epoch_us(event_ts) // 86400000000)::INTEGER AS event_date,
+  CASE WHEN lag < 0 THEN 'clock_ahead' WHEN lag < 300 THEN 'on_time' WHEN lag < 3600 THEN 'late_5m_1h'
+       WHEN lag < 216000 THEN 'late_1h_60h' ELSE 'later' END AS band,
+  count(*) AS attempts, max(lag) AS max_lag_seconds
+FROM (SELECT *, (epoch_us(received_ts) - epoch_us(event_ts)) / 1000000.0 AS lag FROM clean)
+GROUP BY 1, 2"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -603,4 +621,7 @@ def reference_queries() -> dict[str, str]:
         "incident_affected_users": INCIDENT_AFFECTED_USERS,
         "incident_device_slices": INCIDENT_DEVICE_SLICES,
         "incident_failure_samples": INCIDENT_FAILURE_SAMPLES,
+        "hourly_payment_volume": HOURLY_PAYMENT_VOLUME,
+        "game_event_quarantine": GAME_EVENT_QUARANTINE,
+        "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
     }

@@ -58,6 +58,14 @@ def ingest_game_events(spark: SparkSession, data_dir: str, store: TableStore | N
     return silver.select(*GAME_EVENTS.fieldNames())
 
 
+def game_event_quarantine(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace game_event_quarantine with the rejected game events, one per event_id, with the reason."""
+    store = _store(spark, store)
+    raw = Inputs(spark, data_dir).raw_game_events
+    return store.overwrite(landing.quarantine_rows(raw, "event_id"), "game_event_quarantine").select(
+        "event_id", "reason", "event_ts", "user_id", "received_ts")
+
+
 def _by_bucket_date(df: DataFrame) -> DataFrame:
     return df.withColumn("bucket_date", utc_date("bucket_5m"))
 

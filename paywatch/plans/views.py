@@ -19,6 +19,16 @@ def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.hourly_event_volume(Inputs(spark, data_dir).game_events)
 
 
+def hourly_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean payments per UTC hour: the payment side of the post-load volume check."""
+    return kpi.hourly_payment_volume(Inputs(spark, data_dir).payments)
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per event date and arrival-delay band, for sizing refresh lookback and watermarks."""
+    return kpi.arrival_lag_profile(Inputs(spark, data_dir).payments)
+
+
 def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cube totalled per bucket."""
     return Inputs(spark, data_dir).totals

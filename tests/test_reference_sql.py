@@ -68,6 +68,9 @@ JOBS = {
     "incident_affected_users": incidents.incident_affected_users,
     "incident_device_slices": incidents.incident_device_slices,
     "incident_failure_samples": incidents.incident_failure_samples,
+    "hourly_payment_volume": views.hourly_payment_volume,
+    "game_event_quarantine": tables.game_event_quarantine,
+    "arrival_lag_profile": views.arrival_lag_profile,
 }
 
 LANDING = ("payment_attempts", "game_events", "action_rules", "drill_requests")
