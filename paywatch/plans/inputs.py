@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from paywatch.functions.time import align_up, in_window, time_bucket
 from paywatch.operators import kpi as kpi_ops
 from paywatch.operators.scope import bounded_broadcast
+from paywatch.schemas import KPI_DIMENSIONS
 from paywatch.session import use_utc
 from paywatch.sources import landing
 
 
+# Columns each kind of job reads from the payments (the key is always added).
+CUBE_COLUMNS = ("event_ts", "user_id", "amount", "payment_status", *KPI_DIMENSIONS)
+DRILL_COLUMNS = ("event_ts", "user_id", "provider", "payment_status", "error_code", "amount")
+EVENT_COLUMNS = ("event_ts", "event_name", "device_model", "platform")
+
+
 class Inputs:
     """The landing tables under ``data_dir`` and the DataFrames derived from them.
 
@@ -37,9 +44,13 @@ class Inputs:
 
     @property
     def payments(self) -> DataFrame:
-        """Clean payments: time and user present, one row per attempt_id."""
+        """Clean payments with every column: time and user present, one row per attempt_id."""
         return landing.clean_payments(self.raw_payments)
 
+    def payments_with(self, *columns: str) -> DataFrame:
+        """Clean payments cut to ``attempt_id`` and ``columns`` (cheaper to deduplicate, see ``clean_rows``)."""
+        return landing.clean_payments(self.raw_payments, columns)
+
     def payments_between(self, start, end) -> DataFrame:
         """Clean payments with ``start <= event_ts < end``.
 
@@ -47,26 +58,27 @@ class Inputs:
         deduplication gives the same rows; this order lets the time range
         reach the Parquet scan and deduplicates only the rows in range.
         """
-        return landing.clean_payments(self.raw_payments.where(in_window("event_ts", start, end)))
+        return landing.clean_payments(self.raw_payments.where(in_window("event_ts", start, end)), DRILL_COLUMNS)
 
-    def payments_in_buckets(self, buckets: DataFrame, width: int = 300) -> DataFrame:
+    def payments_in_buckets(self, buckets: DataFrame, width: int = 300, columns=DRILL_COLUMNS) -> DataFrame:
         """Clean payments whose five-minute bucket is one of ``buckets`` (a ``bucket_5m`` column).
 
         The bucket set (a few per incident or request, and the same buckets
         on earlier days) is broadcast after a size check; the semi-join runs
         map-side, and only the matching rows are deduplicated.
         """
-        return landing.clean_payments(_in_buckets(self.raw_payments, buckets, width))
+        return landing.clean_payments(_in_buckets(self.raw_payments, buckets, width), columns)
 
     def kpi_between(self, start, end, width: int = 300) -> DataFrame:
         """Cube rows of the buckets that start in ``[start, end)``, built from those rows only."""
-        return kpi_ops.kpi_5m(self.payments_between(align_up(start, width), align_up(end, width)), width=width)
+        rows = self.raw_payments.where(in_window("event_ts", align_up(start, width), align_up(end, width)))
+        return kpi_ops.kpi_5m(landing.clean_payments(rows, CUBE_COLUMNS), width=width)
 
     def game_events_between(self, start, end) -> DataFrame:
-        return landing.clean_game_events(self.raw_game_events.where(in_window("event_ts", start, end)))
+        return landing.clean_game_events(self.raw_game_events.where(in_window("event_ts", start, end)), EVENT_COLUMNS)
 
     def game_events_in_buckets(self, buckets: DataFrame, width: int = 300) -> DataFrame:
-        return landing.clean_game_events(_in_buckets(self.raw_game_events, buckets, width))
+        return landing.clean_game_events(_in_buckets(self.raw_game_events, buckets, width), EVENT_COLUMNS)
 
     @property
     def loadable_payments(self) -> DataFrame:
@@ -85,9 +97,12 @@ class Inputs:
     def drill_requests(self) -> DataFrame:
         return self.raw("drill_requests")
 
+    def events_with(self, *columns: str) -> DataFrame:
+        return landing.clean_game_events(self.raw_game_events, columns)
+
     @property
     def kpi(self) -> DataFrame:
-        return kpi_ops.kpi_5m(self.payments)
+        return kpi_ops.kpi_5m(self.payments_with(*CUBE_COLUMNS))
 
     @property
     def totals(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywatch.operators import requests
 from paywatch.operators.kpi import kpi_5m
 from paywatch.operators.scope import window_buckets
-from paywatch.plans.inputs import Inputs
+from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
 from paywatch.session import checkpoint_dir
 
 
@@ -29,7 +29,8 @@ def drill_request_region_slices(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = Inputs(spark, data_dir)
     windows = _windows(inputs)
     buckets = window_buckets(requests.valid_windows(windows), "request_id", align="start")
-    return requests.request_region_slices(windows, kpi_5m(inputs.payments_in_buckets(buckets)))
+    cube = kpi_5m(inputs.payments_in_buckets(buckets, columns=CUBE_COLUMNS))
+    return requests.request_region_slices(windows, cube)
 
 
 def drill_request_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from paywatch.operators import anomaly
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.incidents import IncidentPipeline
-from paywatch.plans.inputs import Inputs
+from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
 from paywatch.schemas import GAME_EVENTS, GOLD_ANOMALY, GOLD_KPI_5M, PAYMENT_ATTEMPTS
 from paywatch.sources import landing
 from paywatch.sources.store import TableStore
@@ -73,7 +73,7 @@ def _by_bucket_date(df: DataFrame) -> DataFrame:
 def build_gold_kpi_5m(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rebuild gold_kpi_5m from the clean payments, stored by UTC date."""
     store = _store(spark, store)
-    kpi = kpi_ops.kpi_5m(Inputs(spark, data_dir).payments)
+    kpi = Inputs(spark, data_dir).kpi
     return store.overwrite(_by_bucket_date(kpi), "gold_kpi_5m", "bucket_date").select(*GOLD_KPI_5M.fieldNames())
 
 
@@ -106,7 +106,7 @@ def refresh_kpi_dates(store: TableStore, raw_payments: DataFrame, since, width:
     partition overwrite, so other dates keep their stored files. Recomputing
     is idempotent: a rerun after a stop, or with no new rows, gives the same table.
     """
-    fresh = landing.clean_payments(raw_payments.where(F.col("received_ts") >= F.lit(since)))
+    fresh = raw_payments.where(landing.loadable() & (F.col("received_ts") >= F.lit(since)))
     dates = [r["d"] for r in fresh.select(utc_date(time_bucket("event_ts", width)).alias("d")).distinct().collect()]
     if not dates:
         return store.read(table)
@@ -114,7 +114,7 @@ def refresh_kpi_dates(store: TableStore, raw_payments: DataFrame, since, width:
     for d in dates:
         lo = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
         in_dates = in_dates | ((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(lo + dt.timedelta(days=1))))
-    recomputed = kpi_ops.kpi_5m(landing.clean_payments(raw_payments.where(in_dates)), width=width)
+    recomputed = kpi_ops.kpi_5m(landing.clean_payments(raw_payments.where(in_dates), CUBE_COLUMNS), width=width)
     return store.overwrite_partitions(_by_bucket_date(recomputed), table, "bucket_date")
 
 
@@ -123,7 +123,7 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str, cutoff=defaults
     """Build gold_kpi_5m from rows that arrived before ``cutoff``, then refresh the dates that later rows touch."""
     store = _store(spark, store)
     raw = Inputs(spark, data_dir).raw_payments
-    earlier = kpi_ops.kpi_5m(landing.clean_payments(raw.where(F.col("received_ts") < F.lit(cutoff))))
+    earlier = kpi_ops.kpi_5m(landing.clean_payments(raw.where(F.col("received_ts") < F.lit(cutoff)), CUBE_COLUMNS))
     store.overwrite(_by_bucket_date(earlier), "gold_kpi_5m", "bucket_date")
     return refresh_kpi_dates(store, raw, cutoff).select(*GOLD_KPI_5M.fieldNames())
 

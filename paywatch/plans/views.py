@@ -11,22 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from paywatch.functions.time import day_before_window
 from paywatch.operators import anomaly, dashboard, drilldown, kpi
 from paywatch.plans import defaults
-from paywatch.plans.inputs import Inputs
+from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
 
 
 def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean game events per UTC hour: the post-load volume check."""
-    return kpi.hourly_event_volume(Inputs(spark, data_dir).game_events)
+    return kpi.hourly_event_volume(Inputs(spark, data_dir).events_with("event_ts"))
 
 
 def hourly_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payments per UTC hour: the payment side of the post-load volume check."""
-    return kpi.hourly_payment_volume(Inputs(spark, data_dir).payments)
+    return kpi.hourly_payment_volume(Inputs(spark, data_dir).payments_with("event_ts", "payment_status"))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event date and arrival-delay band, for sizing refresh lookback and watermarks."""
-    return kpi.arrival_lag_profile(Inputs(spark, data_dir).payments)
+    return kpi.arrival_lag_profile(Inputs(spark, data_dir).payments_with("event_ts", "received_ts"))
 
 
 def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def dashboard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_5m_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cube with revenue from successful attempts only."""
-    return kpi.kpi_5m(Inputs(spark, data_dir).payments, revenue="settled")
+    return kpi.kpi_5m(Inputs(spark, data_dir).payments_with(*CUBE_COLUMNS), revenue="settled")
 
 
 def kpi_5m_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cube with currency as a fifth dimension, so currencies are never added."""
     dims = ("platform", "app_version", "region", "provider", "currency")
-    return kpi.kpi_5m(Inputs(spark, data_dir).payments, dims=dims)
+    return kpi.kpi_5m(Inputs(spark, data_dir).payments_with(*CUBE_COLUMNS, "currency"), dims=dims)
 
 
 def exact_dau_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def rolling_median_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_anomaly_settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.rolling_settled_anomaly(Inputs(spark, data_dir).payments)
+    return anomaly.rolling_settled_anomaly(Inputs(spark, data_dir).payments_with("event_ts", "amount", "payment_status"))
 
 
 def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,14 +47,21 @@ def loadable() -> F.Column:
     return F.col("event_ts").isNotNull() & F.col("user_id").isNotNull()
 
 
-def clean_rows(raw: DataFrame, key: str) -> DataFrame:
+def clean_rows(raw: DataFrame, key: str, columns=None) -> DataFrame:
     """Rows with event time and user, one per ``key``.
 
-    Repeated deliveries are identical copies, so any copy serves; the
-    deduplication shuffles on the key, which spreads evenly however skewed the
-    users or dimensions are.
+    Repeated deliveries are identical copies, so any copy serves. With
+    ``columns`` the rows are cut to the key and those columns and made
+    distinct: a hash aggregation whose map-side step already drops copies
+    that share a task, which filters can pass and which reads only the named
+    columns. Without it every column is kept and rows are deduplicated on the
+    key alone (the full-row load into silver).
     """
-    return raw.where(loadable()).dropDuplicates([key])
+    rows = raw.where(loadable())
+    if columns is None:
+        return rows.dropDuplicates([key])
+    wanted = [key, *[c for c in dict.fromkeys(columns) if c != key]]
+    return rows.select(*wanted).distinct()
 
 
 def quarantine_rows(raw: DataFrame, key: str) -> DataFrame:
@@ -64,12 +71,12 @@ def quarantine_rows(raw: DataFrame, key: str) -> DataFrame:
             .dropDuplicates([key]))
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    return clean_rows(raw, "attempt_id")
+def clean_payments(raw: DataFrame, columns=None) -> DataFrame:
+    return clean_rows(raw, "attempt_id", columns)
 
 
-def clean_game_events(raw: DataFrame) -> DataFrame:
-    return clean_rows(raw, "event_id")
+def clean_game_events(raw: DataFrame, columns=None) -> DataFrame:
+    return clean_rows(raw, "event_id", columns)
 
 
 def loadable_rows(raw: DataFrame) -> DataFrame:
