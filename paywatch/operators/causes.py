@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paywatch.functions.numeric import safe_ratio
 from paywatch.functions.text import slice_label
-from paywatch.operators.scope import CURRENT, EARLIER, bounded_broadcast, comparison_scope
+from paywatch.operators.scope import CURRENT, EARLIER, bounded_broadcast, broadcast_if_small, comparison_scope, scope_stats
 from paywatch.functions.time import time_bucket
 
 SLICE_FAMILIES = ("region", "provider")
@@ -65,15 +65,11 @@ def error_code_spike(incidents: DataFrame, payments: DataFrame, days: int = 7, w
     scope's time span at the scan, then equi-joined to the broadcast scope.
     """
     scope = comparison_scope(incidents, "incident", days, width)
-    bounds = scope.agg(F.min("bucket_5m").alias("lo"), F.max("bucket_5m").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        narrowed = payments.where(F.lit(False))
-    else:
-        import datetime as dt
-        hi = bounds["hi"] + dt.timedelta(seconds=width)
-        narrowed = payments.where((F.col("event_ts") >= F.lit(bounds["lo"])) & (F.col("event_ts") < F.lit(hi)))
+    n, lo, hi = scope_stats(scope, width)
+    narrowed = payments.where(F.lit(False)) if lo is None else payments.where(
+        (F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
     rows = (narrowed.select(time_bucket("event_ts", width).alias("bucket_5m"), "error_code")
-            .join(bounded_broadcast(scope), "bucket_5m"))
+            .join(broadcast_if_small(scope, n), "bucket_5m"))
     counts = (rows.groupBy("incident", "error_code")
               .agg(F.sum(F.when(F.col("phase") == F.lit(CURRENT), 1).otherwise(0)).cast("long").alias("cnt"),
                    F.sum(F.when(F.col("phase") == F.lit(EARLIER), 1).otherwise(0)).cast("long").alias("earlier_cnt")))

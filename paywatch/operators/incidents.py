@@ -10,7 +10,7 @@ from paywatch.functions.time import MICROS_PER_SECOND, shift_seconds, utc_date
 from paywatch.operators import drilldown
 from paywatch.operators.anomaly import RATE, REVENUE
 from paywatch.operators.dashboard import flagged
-from paywatch.operators.scope import bounded_broadcast, facts_in_scope, window_buckets
+from paywatch.operators.scope import bounded_broadcast, broadcast_if_small, facts_in_scope, window_buckets
 
 INCIDENT_COLUMNS = ("incident", "window_start", "window_end", "n_buckets", "impact")
 
@@ -49,14 +49,14 @@ def affected_dau_share(incidents: DataFrame, payments: DataFrame) -> DataFrame:
         "incident", "window_start", "window_end",
         F.explode(F.sequence(utc_date("window_start"),
                              utc_date(F.timestamp_micros(F.unix_micros("window_end") - 1)))).alias("day"))
-    days = bounded_broadcast(days)
-    lo_hi = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if lo_hi is None or lo_hi["lo"] is None:
+    stats = days.agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if stats is None or stats["lo"] is None:
         return incidents.select("incident", F.lit(0).cast("long").alias("affected"),
                                 F.lit(0).cast("long").alias("dau"), F.lit(None).cast("double").alias("share")).limit(0)
+    days = broadcast_if_small(days, stats["n"])
     import datetime as dt
-    lo = dt.datetime(lo_hi["lo"].year, lo_hi["lo"].month, lo_hi["lo"].day, tzinfo=dt.timezone.utc)
-    hi = dt.datetime(lo_hi["hi"].year, lo_hi["hi"].month, lo_hi["hi"].day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    lo = dt.datetime(stats["lo"].year, stats["lo"].month, stats["lo"].day, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(stats["hi"].year, stats["hi"].month, stats["hi"].day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
     rows = (payments.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
             .select("user_id", "event_ts", utc_date("event_ts").alias("day"))
             .join(days, "day"))

@@ -67,13 +67,22 @@ def comparison_scope(windows: DataFrame, key: str, days: int = 7, width: int = 3
     return current.unionByName(shifted)
 
 
-def scope_bounds(scope: DataFrame, width: int = 300):
-    """Earliest bucket start and latest bucket end of a scope, for a pushed-down time filter."""
-    row = scope.agg(F.min("bucket_5m").alias("lo"), F.max("bucket_5m").alias("hi")).first()
+def scope_stats(scope: DataFrame, width: int = 300):
+    """Row count, earliest bucket start and latest bucket end of a scope, in one job.
+
+    The bounds become a range filter at the scan; the count decides the broadcast.
+    """
+    row = scope.agg(F.count(F.lit(1)).alias("n"), F.min("bucket_5m").alias("lo"),
+                    F.max("bucket_5m").alias("hi")).first()
     if row is None or row["lo"] is None:
-        return None
+        return 0, None, None
     import datetime as dt
-    return row["lo"], row["hi"] + dt.timedelta(seconds=width)
+    return row["n"], row["lo"], row["hi"] + dt.timedelta(seconds=width)
+
+
+def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast for a frame already known to hold ``rows`` rows."""
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def facts_in_scope(facts: DataFrame, scope: DataFrame, ts: str = "event_ts", width: int = 300,
@@ -84,13 +93,12 @@ def facts_in_scope(facts: DataFrame, scope: DataFrame, ts: str = "event_ts", wid
     to the scan as a range filter. With ``exact`` the rows are then kept only
     when ``window_start <= ts < window_end`` (the scope must carry both bounds).
     """
-    bounds = scope_bounds(scope, width)
-    if bounds is None:
+    rows, lo, hi = scope_stats(scope, width)
+    if lo is None:
         narrowed = facts.where(F.lit(False))
     else:
-        lo, hi = bounds
         narrowed = facts.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))
-    joined = narrowed.withColumn("bucket_5m", time_bucket(ts, width)).join(bounded_broadcast(scope), "bucket_5m")
+    joined = narrowed.withColumn("bucket_5m", time_bucket(ts, width)).join(broadcast_if_small(scope, rows), "bucket_5m")
     if exact:
         joined = joined.where((F.col(ts) >= F.col("window_start")) & (F.col(ts) < F.col("window_end")))
     return joined

@@ -1,9 +1,9 @@
 """Incident jobs: detection, impact, causes, evidence, prompts and reports.
 
-The cube is computed once per job and checkpointed to the shared checkpoint
+The cube is computed once per job and written to the shared checkpoint
 folder (it is small next to the raw payments, and several stages reuse it);
-the incidents are checkpointed too, so the size checks that decide broadcasts
-count a materialized frame.
+the incidents and their bucket scope are written too, so the size checks that
+decide broadcasts count a materialized frame.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from paywatch.operators.scope import comparison_scope
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.inputs import Inputs
-from paywatch.session import checkpoint_dir
+from paywatch.session import materialize
 
 
 class IncidentPipeline:
@@ -29,11 +29,10 @@ class IncidentPipeline:
         self.max_gap = max_gap
         self.days = days
         self.top_n = top_n
-        checkpoint_dir(spark)
 
     @cached_property
     def kpi(self) -> DataFrame:
-        return self.inputs.kpi.checkpoint(eager=True)
+        return materialize(self.inputs.kpi, "kpi")
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -45,13 +44,13 @@ class IncidentPipeline:
 
     @cached_property
     def incidents(self) -> DataFrame:
-        return incidents.anomaly_intervals(self.rolling, max_gap=self.max_gap).checkpoint(eager=True)
+        return materialize(incidents.anomaly_intervals(self.rolling, max_gap=self.max_gap), "incidents")
 
     @cached_property
     def scope_buckets(self) -> DataFrame:
         """Every bucket an incident covers or compares against (B and C), materialized once."""
-        return (comparison_scope(self.incidents, "incident", self.days).select("bucket_5m").distinct()
-                .checkpoint(eager=True))
+        return materialize(comparison_scope(self.incidents, "incident", self.days).select("bucket_5m").distinct(),
+                           "scope")
 
     @property
     def payments(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paywatch.functions.time import align_up, in_window, time_bucket
 from paywatch.operators import kpi as kpi_ops
-from paywatch.operators.scope import bounded_broadcast
+from paywatch.operators.scope import broadcast_if_small, scope_stats
 from paywatch.schemas import KPI_DIMENSIONS
 from paywatch.session import use_utc
 from paywatch.sources import landing
@@ -111,12 +111,11 @@ class Inputs:
 
 def _in_buckets(raw: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     wanted = buckets.select("bucket_5m").distinct()
-    bounds = wanted.agg(F.min("bucket_5m").alias("lo"), F.max("bucket_5m").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    rows, lo, hi = scope_stats(wanted, width)
+    if lo is None:
         return raw.where(F.lit(False))
-    import datetime as dt
-    narrowed = raw.where((F.col("event_ts") >= F.lit(bounds["lo"]))
-                         & (F.col("event_ts") < F.lit(bounds["hi"] + dt.timedelta(seconds=width))))
+    narrowed = raw.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
     keyed = narrowed.withColumn("_bucket", time_bucket("event_ts", width))
-    return (keyed.join(bounded_broadcast(wanted.withColumnRenamed("bucket_5m", "_bucket")), "_bucket", "left_semi")
+    return (keyed.join(broadcast_if_small(wanted.withColumnRenamed("bucket_5m", "_bucket"), rows), "_bucket",
+                       "left_semi")
             .drop("_bucket"))

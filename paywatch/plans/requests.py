@@ -8,12 +8,11 @@ from paywatch.operators import requests
 from paywatch.operators.kpi import kpi_5m
 from paywatch.operators.scope import window_buckets
 from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
-from paywatch.session import checkpoint_dir
+from paywatch.session import materialize
 
 
 def _windows(inputs: Inputs) -> DataFrame:
-    checkpoint_dir(inputs.spark)
-    return requests.drill_request_windows(inputs.drill_requests).checkpoint(eager=True)
+    return materialize(requests.drill_request_windows(inputs.drill_requests), "request_windows")
 
 
 def _request_payments(inputs: Inputs, windows: DataFrame) -> DataFrame:

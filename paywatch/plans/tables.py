@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.functions.time import time_bucket, utc_date
-from paywatch.operators import anomaly
+from paywatch.operators import anomaly, causes
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.incidents import IncidentPipeline
@@ -144,7 +144,7 @@ def incident_triage(spark: SparkSession, data_dir: str, store: TableStore | None
     p = IncidentPipeline(spark, data_dir)
     incidents = store.overwrite(p.incidents, "incidents")
     cards = store.overwrite(p.cards, "root_cause_cards")
-    actions = store.overwrite(p.actions, "recommended_actions")
+    actions = store.overwrite(causes.recommended_actions(cards, p.inputs.action_rules), "recommended_actions")
     return (incidents.join(cards, "incident")
             .join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"], "left")
             .select("incident", "window_start", "window_end", "impact", "rank", "family", "cause",

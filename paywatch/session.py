@@ -56,3 +56,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
+
+    Cuts the lineage (a lost executor re-reads files instead of recomputing
+    the stage), computes the stage once, and gives the optimizer the real
+    file size for its join choices. Each call writes a new folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/paywatch-stages/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

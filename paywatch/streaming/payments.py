@@ -40,9 +40,28 @@ DEDUP_DELAY = "1 hour"
 
 
 def stream_location(spark: SparkSession, name: str, source: str, store: TableStore) -> str:
-    """Checkpoint folder of one streaming job, unique per source and sink."""
+    """Checkpoint folder of one streaming job, unique per source, sink and sink generation.
+
+    The generation is an id stored beside the sink tables when they are first
+    created. If the sink is removed, a new generation starts a fresh
+    checkpoint, so the stream replays the landing folder instead of resuming
+    offsets whose output no longer exists.
+    """
     digest = hashlib.sha1(f"{source}|{store.root}".encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/paywatch/{name}-{digest}"
+    return f"{checkpoint_dir(spark)}/paywatch/{name}-{digest}-{sink_generation(store)}"
+
+
+def sink_generation(store: TableStore) -> str:
+    import uuid
+
+    if store.exists("_generation"):
+        row = store.read("_generation").first()
+        if row is not None:
+            return row["generation"]
+    generation = uuid.uuid4().hex[:12]
+    store.spark.createDataFrame([(generation,)], "generation string").coalesce(1).write.mode(
+        "overwrite").parquet(store.path("_generation"))
+    return generation
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
