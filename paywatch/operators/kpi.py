@@ -13,6 +13,9 @@ from paywatch.schemas import KPI_DIMENSIONS
 
 SUCCESS = "success"
 
+# Payment columns the cube reads.
+CUBE_COLUMNS = ("event_ts", "user_id", "amount", "payment_status", *KPI_DIMENSIONS)
+
 
 def is_success() -> F.Column:
     """Success means the stored status is exactly ``success``; null is not a success."""

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from paywatch.functions.time import align_up, in_window, time_bucket
 from paywatch.operators import kpi as kpi_ops
 from paywatch.operators.scope import broadcast_if_small, scope_stats
-from paywatch.schemas import KPI_DIMENSIONS
 from paywatch.session import use_utc
 from paywatch.sources import landing
 
 
 # Columns each kind of job reads from the payments (the key is always added).
-CUBE_COLUMNS = ("event_ts", "user_id", "amount", "payment_status", *KPI_DIMENSIONS)
+CUBE_COLUMNS = kpi_ops.CUBE_COLUMNS
 DRILL_COLUMNS = ("event_ts", "user_id", "provider", "payment_status", "error_code", "amount")
 EVENT_COLUMNS = ("event_ts", "event_name", "device_model", "platform")
 

@@ -50,16 +50,16 @@ def loadable() -> F.Column:
 def clean_rows(raw: DataFrame, key: str, columns=None) -> DataFrame:
     """Rows with event time and user, one per ``key``.
 
-    Repeated deliveries are identical copies, so any copy serves. With
-    ``columns`` the rows are cut to the key and those columns and made
-    distinct: a hash aggregation whose map-side step already drops copies
-    that share a task, which filters can pass and which reads only the named
-    columns. Without it every column is kept and rows are deduplicated on the
-    key alone (the full-row load into silver).
+    Repeated deliveries are identical copies, so dropping repeated rows
+    leaves one per key. The rows are cut to the key and ``columns`` (all
+    columns when omitted) and made distinct: a hash aggregation whose
+    map-side step already drops copies that share a task, which filters can
+    pass and which reads only the named columns. (Deduplicating on the key
+    alone plans a sort-based aggregate over every row.)
     """
     rows = raw.where(loadable())
     if columns is None:
-        return rows.dropDuplicates([key])
+        return rows.distinct()
     wanted = [key, *[c for c in dict.fromkeys(columns) if c != key]]
     return rows.select(*wanted).distinct()
 
@@ -68,7 +68,7 @@ def quarantine_rows(raw: DataFrame, key: str) -> DataFrame:
     """Rows that cannot be loaded, one per ``key``, with the reason."""
     return (raw.where(~loadable())
             .select(key, quarantine_reason().alias("reason"), "event_ts", "user_id", "received_ts")
-            .dropDuplicates([key]))
+            .distinct())
 
 
 def clean_payments(raw: DataFrame, columns=None) -> DataFrame:

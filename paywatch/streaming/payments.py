@@ -135,7 +135,7 @@ def refresh_cube_dates(store: TableStore, dates: list[dt.date], width: int = 300
     if not dates:
         return
     silver = read_silver(store).where(F.col("event_date").isin(*dates))
-    cube = kpi_ops.kpi_5m(silver.dropDuplicates(["attempt_id"]), width=width)
+    cube = kpi_ops.kpi_5m(landing.clean_payments(silver, kpi_ops.CUBE_COLUMNS), width=width)
     (cube.withColumn("bucket_date", utc_date("bucket_5m"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(store.path("gold_kpi_5m")))
