@@ -12,9 +12,10 @@ with the checkpointed offsets and dedup state every row lands once.
 
 * :func:`ingest_stream` appends clean rows to silver_payments and rejects to
   payment_quarantine.
-* :func:`kpi_stream` also recomputes the cube for the UTC dates the batch
-  touched, from silver, so a row arriving days late still lands in its bucket
-  and distinct payers stay exact.
+* :func:`kpi_stream` also folds each batch into the cube through per
+  (cell, payer) partial sums, so a row arriving days late still lands in its
+  bucket and distinct payers stay exact, while a batch reads only the cells
+  it touches.
 * :func:`alert_stream` scores each bucket once, when the arrival clock passes
   ``bucket + close_after``, from per-batch partial counts of the rows that
   arrived before that moment.
@@ -130,21 +131,84 @@ def ingest_stream(spark: SparkSession, source: str, store: TableStore, max_files
     return query
 
 
-def refresh_cube_dates(store: TableStore, dates: list[dt.date], width: int = 300) -> None:
-    """Recompute gold_kpi_5m for ``dates`` from silver; other dates keep their files."""
-    if not dates:
+PAIR_KEYS = ("bucket_5m", *kpi_ops.KPI_DIMENSIONS, "user_id")
+CELL_KEYS = ("bucket_5m", *kpi_ops.KPI_DIMENSIONS)
+
+
+def batch_pairs(clean: DataFrame, width: int = 300) -> DataFrame:
+    """Per (cell, payer) partial sums of one batch: attempts, successes, amount sum and non-null amount count."""
+    return (kpi_ops.with_bucket(clean, width=width)
+            .groupBy(*PAIR_KEYS)
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.sum(F.when(is_success(), 1).otherwise(0)).cast("long").alias("successes"),
+                 F.sum("amount").alias("amount_sum"),
+                 F.count("amount").alias("amount_n"))
+            .withColumn("bucket_date", utc_date("bucket_5m")))
+
+
+def cells_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Cube rows from (cell, payer) partial sums; a payer counts once per cell."""
+    per_pair = pairs.groupBy(*PAIR_KEYS).agg(F.sum("attempts").alias("attempts"),
+                                             F.sum("successes").alias("successes"),
+                                             F.sum("amount_sum").alias("amount_sum"),
+                                             F.sum("amount_n").alias("amount_n"))
+    cells = per_pair.groupBy(*CELL_KEYS).agg(
+        F.when(F.sum("amount_n") > 0, F.sum("amount_sum")).cast("double").alias("revenue"),
+        F.sum("attempts").cast("long").alias("pay_attempts"),
+        F.sum("successes").cast("long").alias("pay_success"),
+        F.count(F.lit(1)).alias("dau_5m"))
+    from paywatch.functions.numeric import ratio_half_up
+
+    return cells.select(*CELL_KEYS, "revenue", "pay_attempts", "pay_success",
+                        ratio_half_up(F.col("pay_success"), F.col("pay_attempts")).alias("pay_success_rate"),
+                        "dau_5m")
+
+
+def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width: int = 300) -> None:
+    """Fold one batch into gold_kpi_5m, reading only the cells it touches.
+
+    The batch's (cell, payer) partial sums are written to cube_pairs under
+    its batch id. For every touched cell, the pairs of earlier batches are
+    read back (pruned by date and bucket), combined with the batch's own, and
+    the cell is recomputed exactly, distinct payers included. The touched
+    dates of the gold table are rewritten with those cells replaced. A
+    replayed batch ignores its own earlier output, so the merge is idempotent;
+    the work per batch follows the batch and the cells it touches, however
+    late its rows are.
+    """
+    pairs = batch_pairs(clean, width)
+    _write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"])
+    mine = store.read("cube_pairs").where(F.col("batch_id") == F.lit(int(batch_id)))
+    touched = mine.select(*CELL_KEYS, "bucket_date").distinct()
+    stats = touched.agg(F.count(F.lit(1)).alias("n")).first()
+    if not stats or not stats["n"]:
         return
-    silver = read_silver(store).where(F.col("event_date").isin(*dates))
-    cube = kpi_ops.kpi_5m(landing.clean_payments(silver, kpi_ops.CUBE_COLUMNS), width=width)
-    (cube.withColumn("bucket_date", utc_date("bucket_5m"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dates = [r["bucket_date"] for r in touched.select("bucket_date").distinct().collect()]
+    buckets = touched.select("bucket_5m").distinct()
+    earlier = (store.read("cube_pairs")
+               .where(F.col("bucket_date").isin(*dates) & (F.col("batch_id") < F.lit(int(batch_id))))
+               .join(F.broadcast(buckets), "bucket_5m", "left_semi"))
+    null_safe = [F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) for k in CELL_KEYS]
+    earlier = earlier.alias("p").join(F.broadcast(touched.alias("t")), null_safe, "left_semi")
+    fresh_cells = cells_from_pairs(earlier.unionByName(mine))
+
+    if store.exists("gold_kpi_5m"):
+        stored = store.read("gold_kpi_5m").where(F.col("bucket_date").isin(*dates)).select(*GOLD_KPI_5M.fieldNames())
+        kept = stored.alias("g").join(F.broadcast(touched.alias("t")),
+                                      [F.col(f"g.{k}").eqNullSafe(F.col(f"t.{k}")) for k in CELL_KEYS], "left_anti")
+        merged = kept.unionByName(fresh_cells)
+    else:
+        merged = fresh_cells
+    from paywatch.session import materialize
+
+    staged = materialize(merged.withColumn("bucket_date", utc_date("bucket_5m")), "cube_merge")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(store.path("gold_kpi_5m")))
 
 
 def kpi_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     clean = ingest_batch(store, batch, batch_id)
-    dates = [r["event_date"] for r in clean.select("event_date").distinct().collect()]
-    refresh_cube_dates(store, dates)
+    merge_cube_batch(store, clean, batch_id)
 
 
 def kpi_stream(spark: SparkSession, source: str, store: TableStore, max_files_per_trigger: int | None = None,
