@@ -23,8 +23,11 @@ from paywatch.session import materialize
 class IncidentPipeline:
     """Trailing detector -> incidents -> causes -> actions over one landing folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_gap: int = 1, days: int = 7, top_n: int = 5):
+    def __init__(self, spark: SparkSession, data_dir: str, max_gap: int = 1, days: int = 7, top_n: int = 5,
+                 cube: DataFrame | None = None):
+        """``cube`` is a stored gold_kpi_5m to start from; by default the cube is built from the landing data."""
         self.inputs = Inputs(spark, data_dir)
+        self._cube = cube
         self.spark = spark
         self.max_gap = max_gap
         self.days = days
@@ -32,6 +35,8 @@ class IncidentPipeline:
 
     @cached_property
     def kpi(self) -> DataFrame:
+        if self._cube is not None:
+            return self._cube
         return materialize(self.inputs.kpi, "kpi")
 
     @cached_property

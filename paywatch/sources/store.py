@@ -72,8 +72,13 @@ class TableStore:
         """Replace a table's data and schema with ``df``; returns the table as stored.
 
         With ``partition_by`` the table is stored in one folder per value (a UTC
-        date), so later reads and refreshes prune to the dates they need.
+        date), so later reads and refreshes prune to the dates they need. Rows
+        are first rebalanced on that column: adaptive execution cuts each date
+        into evenly sized tasks, so every task writes one file of one date
+        instead of one small file per date.
         """
+        if partition_by:
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -83,7 +88,7 @@ class TableStore:
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> DataFrame:
         """Replace only the partitions that ``df`` holds rows for; others stay as stored."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(self.path(name)))
         self._reset(name, partition_by)
         return self.read(name)

@@ -96,6 +96,8 @@ def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str]) -> None:
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(store.path(name)))
 

@@ -166,3 +166,41 @@ def test_failure_samples_ignore_partitioning(spark):
         again = [r["user_id"] for r in drilldown.failure_samples(df.repartition(n), at(10, 0), at(11, 0)).collect()]
         assert again == base
     assert len(base) == 20 and base[0] == "u24"
+
+
+def test_hot_account_and_copies_against_brute_force(spark):
+    # Made-up traffic: one account holds a third of all attempts, and one attempt is delivered many times.
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        hot = i % 3 == 0
+        rows.append({"attempt_id": i, "event_ts": at(10, rng.randrange(0, 15), rng.randrange(0, 60)),
+                     "user_id": "reseller" if hot else f"u{rng.randrange(40)}",
+                     "amount": None if i % 17 == 0 else rng.choice([0.99, 1.99, 4.99]),
+                     "payment_status": rng.choice(["success", "success", "fail", "SUCCESS", None]),
+                     "platform": rng.choice(["iOS", "Android", None]), "provider": rng.choice(["p1", "p2"])})
+    rows += [dict(rows[5]) for _ in range(200)]
+    df = payments(spark, rows).repartition(5)
+    from paywatch.sources.landing import clean_payments
+    got = {(r["bucket_5m"], r["platform"], r["provider"]): r
+           for r in kpi.kpi_5m(clean_payments(df, kpi.CUBE_COLUMNS)).collect()}
+    unique = {r["attempt_id"]: r for r in rows}.values()
+    expect = {}
+    for r in unique:
+        ts = r["event_ts"].replace(tzinfo=None)
+        key = (ts.replace(minute=ts.minute - ts.minute % 5, second=0), r["platform"], r["provider"])
+        cell = expect.setdefault(key, {"n": 0, "s": 0, "amounts": [], "users": set()})
+        cell["n"] += 1
+        cell["s"] += r["payment_status"] == "success"
+        if r["amount"] is not None:
+            cell["amounts"].append(r["amount"])
+        cell["users"].add(r["user_id"])
+    assert set(got) == set(expect)
+    for key, cell in expect.items():
+        row = got[key]
+        assert (row["pay_attempts"], row["pay_success"], row["dau_5m"]) == (cell["n"], cell["s"], len(cell["users"]))
+        assert (row["revenue"] is None) == (not cell["amounts"])
+        if cell["amounts"]:
+            assert math.isclose(row["revenue"], sum(cell["amounts"]), rel_tol=1e-9)
