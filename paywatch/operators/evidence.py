@@ -8,13 +8,12 @@ not depend on partitioning.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.functions.text import fixed4, null_label, slice_label
-from paywatch.functions.time import format_utc, time_bucket
+from paywatch.functions.time import format_utc, ts_lit
 from paywatch.operators import drilldown
 from paywatch.operators.dashboard import flagged
 from paywatch.operators.scope import bounded_broadcast, facts_in_scope, window_buckets
@@ -176,8 +175,6 @@ def incident_report(incidents: DataFrame, share: DataFrame, cards: DataFrame, ac
     An incident without causes says so in the cause, mitigation and follow-up
     sections. ``report_ts`` is a UTC instant given by the caller; the clock is never read.
     """
-    from paywatch.functions.time import ts_lit
-
     card_rows = cards.join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"], "left")
     cause_line = F.format_string("- **#%d %s**: %s, %s excess failures (evidence: %s)", F.col("rank"), F.col("family"),
                                  null_label(F.col("cause")), fixed4(F.col("excess_failures")), F.col("source_table"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywatch.functions.numeric import count_where, ratio_half_up, safe_ratio
-from paywatch.functions.time import time_bucket, truncate_hour
+from paywatch.functions.time import in_window, time_bucket, truncate_hour, utc_date
 from paywatch.schemas import KPI_DIMENSIONS
 
 SUCCESS = "success"
@@ -85,8 +85,6 @@ def slice_trend(kpi: DataFrame, slice_values: dict, start, end) -> DataFrame:
 
     A null never matches; buckets are kept when ``start <= bucket_5m < end``.
     """
-    from paywatch.functions.time import in_window
-
     cond = in_window("bucket_5m", start, end)
     for col, value in slice_values.items():
         cond = cond & (F.col(col) == F.lit(value))
@@ -128,12 +126,10 @@ def approx_dau_5m(loadable: DataFrame, width: int = 300, rsd: float = 0.01) -> D
 
 def hourly_payment_volume(payments: DataFrame, ts: str = "event_ts") -> DataFrame:
     """Clean payments per UTC hour with successes and failures: the payment side of the load check."""
-    from paywatch.operators.drilldown import FAIL
-
     return (payments.groupBy(truncate_hour(ts).alias("h"))
             .agg(F.count(F.lit(1)).alias("attempts"),
                  count_where(is_success()).alias("successes"),
-                 count_where(F.col("payment_status") == F.lit(FAIL)).alias("failures"))
+                 count_where(F.col("payment_status") == F.lit("fail")).alias("failures"))
             .orderBy("h"))
 
 
@@ -149,8 +145,6 @@ def arrival_lag_profile(payments: DataFrame) -> DataFrame:
     streaming watermarks. Bands: clock ahead of arrival, under 5 minutes,
     5 minutes to 1 hour, 1 to 60 hours, and later.
     """
-    from paywatch.functions.time import utc_date
-
     lag = (F.unix_micros("received_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
     band = F.lit(LAST_LAG_BAND)
     for bound, label in reversed(LAG_BANDS):

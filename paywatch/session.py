@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "paywatch",
@@ -58,15 +60,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def materialize(df, label: str = "stage"):
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
 
     Cuts the lineage (a lost executor re-reads files instead of recomputing
     the stage), computes the stage once, and gives the optimizer the real
     file size for its join choices. Each call writes a new folder.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/paywatch-stages/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)

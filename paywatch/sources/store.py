@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paywatch.schemas import GOLD_ANOMALY, GOLD_KPI_5M, GAME_EVENTS, PAYMENT_ATTEMPTS, ddl
+from paywatch.schemas import GOLD_ANOMALY, GOLD_KPI_5M, GAME_EVENTS, PAYMENT_ATTEMPTS
 
 
 class TableStore:

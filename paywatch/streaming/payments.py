@@ -23,17 +23,18 @@ with the checkpointed offsets and dedup state every row lands once.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paywatch.functions.numeric import ratio_half_up
 from paywatch.functions.time import shift_seconds, time_bucket, utc_date, utc_hour, utc_minute
 from paywatch.operators import kpi as kpi_ops
 from paywatch.operators.kpi import is_success
 from paywatch.schemas import GOLD_KPI_5M, PAYMENT_ATTEMPTS
-from paywatch.session import checkpoint_dir, use_utc
+from paywatch.session import checkpoint_dir, materialize, use_utc
 from paywatch.sources import landing
 from paywatch.sources.store import TableStore
 
@@ -53,8 +54,6 @@ def stream_location(spark: SparkSession, name: str, source: str, store: TableSto
 
 
 def sink_generation(store: TableStore) -> str:
-    import uuid
-
     if store.exists("_generation"):
         row = store.read("_generation").first()
         if row is not None:
@@ -159,8 +158,6 @@ def cells_from_pairs(pairs: DataFrame) -> DataFrame:
         F.sum("attempts").cast("long").alias("pay_attempts"),
         F.sum("successes").cast("long").alias("pay_success"),
         F.count(F.lit(1)).alias("dau_5m"))
-    from paywatch.functions.numeric import ratio_half_up
-
     return cells.select(*CELL_KEYS, "revenue", "pay_attempts", "pay_success",
                         ratio_half_up(F.col("pay_success"), F.col("pay_attempts")).alias("pay_success_rate"),
                         "dau_5m")
@@ -201,8 +198,6 @@ def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width:
         merged = kept.unionByName(fresh_cells)
     else:
         merged = fresh_cells
-    from paywatch.session import materialize
-
     staged = materialize(merged.withColumn("bucket_date", utc_date("bucket_5m")), "cube_merge")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(store.path("gold_kpi_5m")))

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import DAY, UTC, at, payments, totals
+from helpers import UTC, at, payments, totals
 from paywatch.functions.numeric import ratio_half_up
 from paywatch.operators import anomaly, dashboard, drilldown, incidents, kpi
 

@@ -69,11 +69,10 @@ def test_settled_revenue_never_exceeds_attempted(inputs):
     attempted = kpi.kpi_5m(inputs.payments)
     settled = kpi.kpi_5m(inputs.payments, revenue="settled").withColumnRenamed("revenue", "settled")
     keys = ["bucket_5m", "platform", "app_version", "region", "provider"]
-    joined = attempted.join(settled.select(*keys, "settled"), keys, "inner", ) if False else None
     both = attempted.alias("a").join(settled.alias("s"),
                                      [F.col(f"a.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
     bad = both.where((F.col("a.revenue") < F.col("s.settled") - 1e-9) & (F.col("a.revenue").isNotNull()))
-    assert joined is None and bad.count() == 0
+    assert bad.count() == 0
 
 
 def test_currency_cube_adds_up(inputs):
