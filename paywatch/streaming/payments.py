@@ -23,6 +23,7 @@ with the checkpointed offsets and dedup state every row lands once.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -93,10 +94,14 @@ def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return stream.withWatermark("received_ts", delay).dropDuplicatesWithinWatermark(["attempt_id"])
 
 
-def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str]) -> None:
+def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str],
+                 sort_by: str | None = None) -> None:
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     if partition_by:
         out = out.hint("rebalance", *partition_by)
+    if sort_by:
+        # Sorted files let later reads skip row groups by their min/max statistics.
+        out = out.sortWithinPartitions(sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(store.path(name)))
 
@@ -176,7 +181,7 @@ def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width:
     late its rows are.
     """
     pairs = batch_pairs(clean, width)
-    _write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"])
+    _write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"], sort_by="bucket_5m")
     mine = store.read("cube_pairs").where(F.col("batch_id") == F.lit(int(batch_id)))
     touched = mine.select(*CELL_KEYS, "bucket_date").distinct()
     stats = touched.agg(F.count(F.lit(1)).alias("n")).first()
@@ -242,23 +247,22 @@ def alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch_
                .agg(F.count(F.lit(1)).alias("attempts"),
                     F.sum(F.when(is_success(), 1).otherwise(0)).cast("long").alias("successes"))
                .withColumn("bucket_date", utc_date("bucket_5m")))
-    _write_batch(store, partial, "alert_partials", batch_id, [])
+    _write_batch(store, partial, "alert_partials", batch_id, ["bucket_date"])
 
     clock = batch.agg(F.max("received_ts").alias("p")).first()["p"]
-    previous = None
-    if store.exists("alert_progress"):
-        prior = (store.read("alert_progress").where(F.col("batch_id") < F.lit(int(batch_id)))
-                 .agg(F.max("clock").alias("p")).first())
-        previous = prior["p"] if prior else None
+    previous = _previous_clock(store, batch_id)
     now = max([c for c in (clock, previous) if c is not None], default=None)
     progress = spark.createDataFrame([(now,)], "clock timestamp")
     _write_batch(store, progress, "alert_progress", batch_id, [])
     if now is None:
         return
     closing = F.col("close_ts") <= F.lit(now)
+    partials = store.read("alert_partials").where(F.col("batch_id") <= F.lit(int(batch_id)))
     if previous is not None:
         closing = closing & (F.col("close_ts") > F.lit(previous))
-    partials = store.read("alert_partials").where(F.col("batch_id") <= F.lit(int(batch_id)))
+        # Only buckets closing in (previous, now] can be scored: prune to their dates.
+        first_day = (previous - dt.timedelta(seconds=close_after)).date()
+        partials = partials.where(F.col("bucket_date") >= F.lit(first_day))
     closed = (partials.where(closing).groupBy("bucket_5m", "close_ts")
               .agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes")))
     scored = (closed.withColumn("day", utc_date("bucket_5m")).withColumn("h", utc_hour("bucket_5m"))
@@ -277,6 +281,17 @@ def alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch_
     _write_batch(store, alerts, "alerts", batch_id, [])
 
 
+def _previous_clock(store: TableStore, batch_id: int):
+    """Arrival clock after the previous batch (micro-batch ids are consecutive)."""
+    if batch_id == 0 or not store.exists("alert_progress"):
+        return None
+    progress = store.read("alert_progress")
+    row = progress.where(F.col("batch_id") == F.lit(int(batch_id) - 1)).agg(F.max("clock").alias("p")).first()
+    if row is None or row["p"] is None:
+        row = progress.where(F.col("batch_id") < F.lit(int(batch_id))).agg(F.max("clock").alias("p")).first()
+    return row["p"] if row else None
+
+
 def alert_stream(spark: SparkSession, source: str, store: TableStore, baseline: DataFrame,
                  max_files_per_trigger: int | None = None, wait: bool = True, close_after: int = 900):
     """Alert on success-rate drops ``close_after`` seconds after each bucket starts.
