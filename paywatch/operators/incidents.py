@@ -101,6 +101,27 @@ def metric_drop(incidents: DataFrame, rolling: DataFrame, totals: DataFrame, wid
     return out.select("incident", "metric", "actual", "baseline", change.alias("change_pct"))
 
 
+def incident_metric_series(incidents: DataFrame, rolling: DataFrame, context: int = 3600,
+                           width: int = 300) -> DataFrame:
+    """Per incident, the trailing-score rows of every bucket from ``context`` seconds before to after it.
+
+    Feeds the incident chart: actual beside baseline for both metrics, with
+    the flag and whether the bucket lies inside the incident. Buckets without
+    payments have no row.
+    """
+    widened = incidents.select("incident", shift_seconds("window_start", -int(context)).alias("window_start"),
+                               shift_seconds("window_end", int(context)).alias("window_end"),
+                               F.col("window_start").alias("incident_start"),
+                               F.col("window_end").alias("incident_end"))
+    buckets = window_buckets(widened, "incident", width)
+    buckets = buckets.join(widened.select("incident", "incident_start", "incident_end"), "incident")
+    joined = rolling.join(bounded_broadcast(buckets.select("incident", "bucket_5m", "incident_start", "incident_end")),
+                          "bucket_5m")
+    inside = (F.col("bucket_5m") >= F.col("incident_start")) & (F.col("bucket_5m") < F.col("incident_end"))
+    return joined.select("incident", "bucket_5m", "metric", "actual", "baseline", "z_score", "is_anomaly",
+                         inside.alias("in_incident"))
+
+
 def incident_payments(incidents: DataFrame, payments: DataFrame, width: int = 300) -> DataFrame:
     """Payments inside each incident's window, tagged with the incident."""
     scope = window_buckets(incidents, "incident", width, align="overlap")

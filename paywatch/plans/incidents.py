@@ -130,6 +130,12 @@ def incident_report(spark: SparkSession, data_dir: str, report_ts=defaults.REPOR
     return evidence.incident_report(p.incidents, p.share, p.cards, p.actions, report_ts)
 
 
+def incident_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate and revenue series with trailing baselines around each incident, for the incident chart."""
+    p = IncidentPipeline(spark, data_dir)
+    return incidents.incident_metric_series(p.incidents, p.rolling)
+
+
 def incident_affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
     p = IncidentPipeline(spark, data_dir)
     return incidents.incident_affected_users(p.incidents, p.payments)

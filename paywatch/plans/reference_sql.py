@@ -561,6 +561,13 @@ FROM (SELECT *, (epoch_us(received_ts) - epoch_us(event_ts)) / 1000000.0 AS lag
 GROUP BY 1, 2"""
 
 
+INCIDENT_METRIC_SERIES = _with(*DETECT) + """SELECT i.incident, r.bucket_5m, r.metric, r.actual, r.baseline, r.z_score, r.is_anomaly,
+  r.bucket_5m >= i.window_start AND r.bucket_5m < i.window_end AS in_incident
+FROM incidents i JOIN rolling r
+  ON epoch_us(r.bucket_5m) >= epoch_us(i.window_start) - 3600000000
+ AND epoch_us(r.bucket_5m) < epoch_us(i.window_end) + 3600000000"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -624,4 +631,5 @@ def reference_queries() -> dict[str, str]:
         "hourly_payment_volume": HOURLY_PAYMENT_VOLUME,
         "game_event_quarantine": GAME_EVENT_QUARANTINE,
         "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
+        "incident_metric_series": INCIDENT_METRIC_SERIES,
     }

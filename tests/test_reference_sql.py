@@ -71,6 +71,7 @@ JOBS = {
     "hourly_payment_volume": views.hourly_payment_volume,
     "game_event_quarantine": tables.game_event_quarantine,
     "arrival_lag_profile": views.arrival_lag_profile,
+    "incident_metric_series": incidents.incident_metric_series,
 }
 
 LANDING = ("payment_attempts", "game_events", "action_rules", "drill_requests")
