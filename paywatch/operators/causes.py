@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paywatch.functions.numeric import safe_ratio
 from paywatch.functions.text import slice_label
-from paywatch.operators.scope import CURRENT, EARLIER, bounded_broadcast, broadcast_if_small, comparison_scope, scope_stats
+from paywatch.operators.scope import (CURRENT, EARLIER, bounded_broadcast, broadcast_if_small, comparison_scope,
+                                      scope_stats)
 from paywatch.functions.time import time_bucket
 
 SLICE_FAMILIES = ("region", "provider")

@@ -175,12 +175,15 @@ def incident_report(incidents: DataFrame, share: DataFrame, cards: DataFrame, ac
     An incident without causes says so in the cause, mitigation and follow-up
     sections. ``report_ts`` is a UTC instant given by the caller; the clock is never read.
     """
-    card_rows = cards.join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"], "left")
-    cause_line = F.format_string("- **#%d %s**: %s, %s excess failures (evidence: %s)", F.col("rank"), F.col("family"),
-                                 null_label(F.col("cause")), fixed4(F.col("excess_failures")), F.col("source_table"))
+    card_rows = cards.join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"],
+                           "left")
+    cause_line = F.format_string("- **#%d %s**: %s, %s excess failures (evidence: %s)", F.col("rank"),
+                                 F.col("family"), null_label(F.col("cause")), fixed4(F.col("excess_failures")),
+                                 F.col("source_table"))
     mitigation_line = F.format_string("- #%d: %s", F.col("rank"),
                                       F.coalesce(F.col("mitigation"), F.lit("no matching rule; investigate manually")))
-    follow_line = F.format_string("- #%d: %s", F.col("rank"), F.coalesce(F.col("follow_up"), F.lit("none recorded")))
+    follow_line = F.format_string("- #%d: %s", F.col("rank"),
+                                  F.coalesce(F.col("follow_up"), F.lit("none recorded")))
     per_incident = card_rows.groupBy("incident").agg(
         F.collect_list(F.struct("rank", cause_line.alias("text"))).alias("causes"),
         F.collect_list(F.struct("rank", mitigation_line.alias("text"))).alias("mitigations"),

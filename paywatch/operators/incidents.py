@@ -57,7 +57,8 @@ def affected_dau_share(incidents: DataFrame, payments: DataFrame) -> DataFrame:
                                 F.lit(0).cast("long").alias("dau"), F.lit(None).cast("double").alias("share")).limit(0)
     days = broadcast_if_small(days, stats["n"])
     lo = dt.datetime(stats["lo"].year, stats["lo"].month, stats["lo"].day, tzinfo=dt.timezone.utc)
-    hi = dt.datetime(stats["hi"].year, stats["hi"].month, stats["hi"].day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    hi = (dt.datetime(stats["hi"].year, stats["hi"].month, stats["hi"].day, tzinfo=dt.timezone.utc)
+          + dt.timedelta(days=1))
     rows = (payments.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
             .select("user_id", "event_ts", utc_date("event_ts").alias("day"))
             .join(days, "day"))

@@ -113,7 +113,8 @@ def refresh_kpi_dates(store: TableStore, raw_payments: DataFrame, since, width:
     in_dates = F.lit(False)
     for d in dates:
         lo = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-        in_dates = in_dates | ((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(lo + dt.timedelta(days=1))))
+        next_day = lo + dt.timedelta(days=1)
+        in_dates = in_dates | ((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(next_day)))
     recomputed = kpi_ops.kpi_5m(landing.clean_payments(raw_payments.where(in_dates), CUBE_COLUMNS), width=width)
     return store.overwrite_partitions(_by_bucket_date(recomputed), table, "bucket_date")
 
@@ -123,7 +124,8 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str, cutoff=defaults
     """Build gold_kpi_5m from rows that arrived before ``cutoff``, then refresh the dates that later rows touch."""
     store = _store(spark, store)
     raw = Inputs(spark, data_dir).raw_payments
-    earlier = kpi_ops.kpi_5m(landing.clean_payments(raw.where(F.col("received_ts") < F.lit(cutoff)), CUBE_COLUMNS))
+    arrived = raw.where(F.col("received_ts") < F.lit(cutoff))
+    earlier = kpi_ops.kpi_5m(landing.clean_payments(arrived, CUBE_COLUMNS))
     store.overwrite(_by_bucket_date(earlier), "gold_kpi_5m", "bucket_date")
     return refresh_kpi_dates(store, raw, cutoff).select(*GOLD_KPI_5M.fieldNames())
 

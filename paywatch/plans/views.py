@@ -94,7 +94,8 @@ def rolling_median_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_anomaly_settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.rolling_settled_anomaly(Inputs(spark, data_dir).payments_with("event_ts", "amount", "payment_status"))
+    payments = Inputs(spark, data_dir).payments_with("event_ts", "amount", "payment_status")
+    return anomaly.rolling_settled_anomaly(payments)
 
 
 def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,17 +120,20 @@ def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_slices(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                 end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.rate_slices(Inputs(spark, data_dir).kpi_between(start, end), drilldown.PLATFORM_VERSION, start, end)
+    cube = Inputs(spark, data_dir).kpi_between(start, end)
+    return drilldown.rate_slices(cube, drilldown.PLATFORM_VERSION, start, end)
 
 
 def rate_slices_region(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                        end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.rate_slices(Inputs(spark, data_dir).kpi_between(start, end), drilldown.REGION_PLATFORM_VERSION, start, end)
+    cube = Inputs(spark, data_dir).kpi_between(start, end)
+    return drilldown.rate_slices(cube, drilldown.REGION_PLATFORM_VERSION, start, end)
 
 
 def rate_slices_provider(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
                          end=defaults.WINDOW_END) -> DataFrame:
-    return drilldown.rate_slices(Inputs(spark, data_dir).kpi_between(start, end), drilldown.PROVIDER_PLATFORM_VERSION, start, end)
+    cube = Inputs(spark, data_dir).kpi_between(start, end)
+    return drilldown.rate_slices(cube, drilldown.PROVIDER_PLATFORM_VERSION, start, end)
 
 
 def error_code_ranking(spark: SparkSession, data_dir: str, start=defaults.WINDOW_START,
