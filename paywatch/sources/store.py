@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paywatch.schemas import GOLD_ANOMALY, GOLD_KPI_5M, GAME_EVENTS, PAYMENT_ATTEMPTS
+from paywatch.schemas import GOLD_ANOMALY, GOLD_KPI_5M, GAME_EVENTS, PAYMENT_ATTEMPTS, ddl
 
 
 class TableStore:
@@ -106,5 +106,35 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {qualified}")
         self._register(name, partition_by=partition_by)
 
+    def publish(self, name: str, partition_by: str | list[str] | None = None,
+                schema: T.StructType | None = None, new_partitions: list[dict] | None = None) -> None:
+        """Make data written under ``path(name)`` queryable as ``database.name``.
+
+        Registers the table on first use (with ``schema`` when given, so an
+        empty folder can be registered too) and refreshes it afterwards. With
+        ``new_partitions`` only those partitions are added (a streaming batch
+        knows what it wrote); otherwise all partition folders are recovered.
+        """
+        qualified = f"`{self.database}`.`{name}`"
+        parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+            if schema is None:
+                self._register(name)
+            else:
+                partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(schema)}) USING parquet{partitioned} "
+                               f"LOCATION '{self.path(name)}'")
+        else:
+            self.spark.sql(f"REFRESH TABLE {qualified}")
+        if not parts:
+            return
+        if new_partitions is None:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            return
+        for values in new_partitions:
+            spec = ", ".join(f"`{k}` = '{v}'" for k, v in values.items())
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION ({spec})")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

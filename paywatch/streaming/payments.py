@@ -96,6 +96,7 @@ def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str],
                  sort_by: str | None = None) -> None:
+    """Overwrite this batch's partitions of a sink table, then publish the table in the catalog."""
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     if partition_by:
         out = out.hint("rebalance", *partition_by)
@@ -104,6 +105,11 @@ def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, par
         out = out.sortWithinPartitions(sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(store.path(name)))
+    if partition_by:
+        written = [{**r.asDict(), "batch_id": int(batch_id)} for r in df.select(*partition_by).distinct().collect()]
+    else:
+        written = [{"batch_id": int(batch_id)}]
+    store.publish(name, [*partition_by, "batch_id"], out.schema, written)
 
 
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -130,7 +136,7 @@ def ingest_stream(spark: SparkSession, source: str, store: TableStore, max_files
     """Continuously load clean, deduplicated payments into silver_payments (and rejects into the quarantine)."""
     use_utc(spark)
     stream = deduplicated(payment_stream(spark, source, max_files_per_trigger))
-    query = _run(stream, lambda df, bid: ingest_batch(store, df, bid),
+    query = _run(stream, lambda df, bid: ingest_only_batch(store, df, bid),
                  stream_location(spark, "ingest", source, store), trigger_once=wait)
     if wait:
         query.awaitTermination()
@@ -206,11 +212,24 @@ def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width:
     staged = materialize(merged.withColumn("bucket_date", utc_date("bucket_5m")), "cube_merge")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(store.path("gold_kpi_5m")))
+    store.publish("gold_kpi_5m", "bucket_date")
 
 
 def kpi_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    clean = ingest_batch(store, batch, batch_id)
-    merge_cube_batch(store, clean, batch_id)
+    batch.persist()
+    try:
+        clean = ingest_batch(store, batch, batch_id)
+        merge_cube_batch(store, clean, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def ingest_only_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    batch.persist()
+    try:
+        ingest_batch(store, batch, batch_id)
+    finally:
+        batch.unpersist()
 
 
 def kpi_stream(spark: SparkSession, source: str, store: TableStore, max_files_per_trigger: int | None = None,
@@ -238,6 +257,15 @@ def alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch_
                 close_after: int = 900, width: int = 300, min_history: int = 5, floor: float = 0.03,
                 threshold: float = 3.0, unit_value: float = 50.0) -> None:
     """Partial counts of rows that arrived before their bucket closed, then alerts for newly closed buckets."""
+    batch.persist()
+    try:
+        _alert_batch(store, baseline, batch, batch_id, close_after, width, min_history, floor, threshold, unit_value)
+    finally:
+        batch.unpersist()
+
+
+def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch_id: int, close_after: int,
+                 width: int, min_history: int, floor: float, threshold: float, unit_value: float) -> None:
     spark = batch.sparkSession
     rows = (batch.where(landing.loadable())
             .withColumn("bucket_5m", time_bucket("event_ts", width))

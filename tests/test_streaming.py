@@ -119,3 +119,16 @@ def test_alert_stream_matches_batch_and_emits_once(spark, inputs, frames, scratc
                 .withColumn("z", (F.col("s") / F.col("a") - F.col("baseline")) / F.greatest("std", F.lit(0.03)))
                 .where(F.col("z") < -3))
     assert sorted(r["bucket_5m"] for r in alerts) == sorted(r["bucket_5m"] for r in expected.collect())
+
+
+def test_stream_sinks_are_catalog_tables(spark, scratch_dir):
+    source = f"{scratch_dir}/landing"
+    store = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_stream_catalog")
+    payments(spark, [{"attempt_id": 1, "event_ts": at(10, 1), "received_ts": at(10, 2)}]).write.parquet(source)
+    stream_ops.kpi_stream(spark, source, store)
+    late = at(10, 3) + dt.timedelta(days=2)
+    payments(spark, [{"attempt_id": 2, "event_ts": at(10, 2) + dt.timedelta(days=1), "received_ts": late}]).write.mode(
+        "append").parquet(source)
+    stream_ops.kpi_stream(spark, source, store)
+    assert spark.table("pw_stream_catalog.gold_kpi_5m").count() == 2
+    assert spark.table("pw_stream_catalog.silver_payments").count() == 2
