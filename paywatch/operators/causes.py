@@ -58,23 +58,27 @@ def slice_comparison(incidents: DataFrame, kpi: DataFrame, days: int = 7, width:
                       "fail_rate", "earlier_attempts", "earlier_failures", "earlier_fail_rate", "excess_failures")
 
 
-def error_code_spike(incidents: DataFrame, payments: DataFrame, days: int = 7, width: int = 300) -> DataFrame:
+def error_code_spike(incidents: DataFrame, payments: DataFrame, days: int = 7, width: int = 300,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Each error code's share of attempts during an incident against the same clock times before.
 
     ``lift = share / earlier_share``; ``excess_failures = cnt - attempts * earlier_share``,
-    an unseen code counting as all excess. Payments are filtered to the
-    scope's time span at the scan, then equi-joined to the broadcast scope.
+    an unseen code counting as all excess. With ``by`` (such as ``("provider",)``)
+    shares are taken within each value of those columns (nulls form their own
+    group). Payments are filtered to the scope's time span at the scan, then
+    equi-joined to the broadcast scope.
     """
+    by = tuple(by)
     scope = comparison_scope(incidents, "incident", days, width)
     n, lo, hi = scope_stats(scope, width)
     narrowed = payments.where(F.lit(False)) if lo is None else payments.where(
         (F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
-    rows = (narrowed.select(time_bucket("event_ts", width).alias("bucket_5m"), "error_code")
+    rows = (narrowed.select(time_bucket("event_ts", width).alias("bucket_5m"), *by, "error_code")
             .join(broadcast_if_small(scope, n), "bucket_5m"))
-    counts = (rows.groupBy("incident", "error_code")
+    counts = (rows.groupBy("incident", *by, "error_code")
               .agg(F.sum(F.when(F.col("phase") == F.lit(CURRENT), 1).otherwise(0)).cast("long").alias("cnt"),
                    F.sum(F.when(F.col("phase") == F.lit(EARLIER), 1).otherwise(0)).cast("long").alias("earlier_cnt")))
-    per_incident = Window.partitionBy("incident")
+    per_incident = Window.partitionBy("incident", *by)
     out = (counts.withColumn("attempts", F.sum("cnt").over(per_incident))
            .withColumn("earlier_attempts", F.sum("earlier_cnt").over(per_incident))
            .where(F.col("error_code").isNotNull() & (F.col("cnt") > 0))
@@ -83,7 +87,7 @@ def error_code_spike(incidents: DataFrame, payments: DataFrame, days: int = 7, w
            .withColumn("lift", F.when(F.col("earlier_share") != 0, F.col("share") / F.col("earlier_share")))
            .withColumn("excess_failures",
                        F.col("cnt") - F.col("attempts") * F.coalesce(F.col("earlier_share"), F.lit(0.0))))
-    return out.select("incident", "error_code", "cnt", "share", "earlier_cnt", "earlier_share", "lift",
+    return out.select("incident", *by, "error_code", "cnt", "share", "earlier_cnt", "earlier_share", "lift",
                       "excess_failures")
 
 

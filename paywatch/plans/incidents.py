@@ -108,6 +108,12 @@ def error_code_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     return IncidentPipeline(spark, data_dir).spikes
 
 
+def provider_error_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error-code spikes within each payment provider, per incident."""
+    p = IncidentPipeline(spark, data_dir)
+    return causes.error_code_spike(p.incidents, p.payments, p.days, by=("provider",))
+
+
 def root_cause_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return IncidentPipeline(spark, data_dir).cards
 

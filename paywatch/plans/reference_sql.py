@@ -568,6 +568,31 @@ FROM incidents i JOIN rolling r
  AND epoch_us(r.bucket_5m) < epoch_us(i.window_end) + 3600000000"""
 
 
+PROVIDER_PHASES = f"""pb AS (SELECT i.incident, c.provider, c.error_code FROM incidents i
+               JOIN clean c ON c.event_ts >= i.window_start AND c.event_ts < i.window_end),
+pc AS (SELECT e.incident, c.provider, c.error_code FROM earlier e
+       JOIN clean c ON epoch_us({_bucket("c.event_ts")}) = e.us)"""
+
+PROVIDER_SPIKES = """base AS (
+  SELECT n.incident, n.provider, n.error_code, n.cnt, n.cnt::DOUBLE / tb.attempts AS share, tb.attempts,
+    coalesce(e.cnt, 0) AS earlier_cnt,
+    CASE WHEN coalesce(tc.n, 0) > 0 THEN coalesce(e.cnt, 0)::DOUBLE / tc.n END AS earlier_share
+  FROM (SELECT incident, provider, error_code, count(*) AS cnt FROM pb WHERE error_code IS NOT NULL GROUP BY 1, 2, 3) n
+  JOIN (SELECT incident, provider, count(*) AS attempts FROM pb GROUP BY 1, 2) tb
+    ON tb.incident = n.incident AND tb.provider IS NOT DISTINCT FROM n.provider
+  LEFT JOIN (SELECT incident, provider, error_code, count(*) AS cnt FROM pc GROUP BY 1, 2, 3) e
+    ON e.incident = n.incident AND e.provider IS NOT DISTINCT FROM n.provider AND e.error_code = n.error_code
+  LEFT JOIN (SELECT incident, provider, count(*) AS n FROM pc GROUP BY 1, 2) tc
+    ON tc.incident = n.incident AND tc.provider IS NOT DISTINCT FROM n.provider
+)"""
+
+PROVIDER_ERROR_MATRIX = _with(*DETECT, EARLIER_BUCKETS, PROVIDER_PHASES, PROVIDER_SPIKES) + """SELECT incident, provider,
+  error_code, cnt, share, earlier_cnt, earlier_share,
+  CASE WHEN earlier_share <> 0 THEN share / earlier_share END AS lift,
+  cnt - attempts * coalesce(earlier_share, 0) AS excess_failures
+FROM base"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -632,4 +657,5 @@ def reference_queries() -> dict[str, str]:
         "game_event_quarantine": GAME_EVENT_QUARANTINE,
         "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
         "incident_metric_series": INCIDENT_METRIC_SERIES,
+        "provider_error_matrix": PROVIDER_ERROR_MATRIX,
     }

@@ -72,6 +72,7 @@ JOBS = {
     "game_event_quarantine": tables.game_event_quarantine,
     "arrival_lag_profile": views.arrival_lag_profile,
     "incident_metric_series": incidents.incident_metric_series,
+    "provider_error_matrix": incidents.provider_error_matrix,
 }
 
 LANDING = ("payment_attempts", "game_events", "action_rules", "drill_requests")
