@@ -110,17 +110,19 @@ class TableStore:
                 schema: T.StructType | None = None, new_partitions: list[dict] | None = None) -> None:
         """Make data written under ``path(name)`` queryable as ``database.name``.
 
-        Registers the table on first use (with ``schema`` when given, so an
-        empty folder can be registered too) and refreshes it afterwards. With
-        ``new_partitions`` only those partitions are added (a streaming batch
-        knows what it wrote); otherwise all partition folders are recovered.
+        The first call in a session registers the table (with ``schema`` when
+        given, so an empty folder can be registered too) and recovers every
+        partition folder once, so a restarted job sees what earlier runs wrote.
+        Later calls refresh the table and add only ``new_partitions`` (a
+        streaming batch knows what it wrote), or recover all when none are named.
         """
         qualified = f"`{self.database}`.`{name}`"
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        registered = self.spark.catalog.tableExists(f"{self.database}.{name}")
+        if not registered:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
             if schema is None:
-                self._register(name)
+                self.spark.catalog.createTable(f"{self.database}.{name}", path=self.path(name), source="parquet")
             else:
                 partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(schema)}) USING parquet{partitioned} "
@@ -129,12 +131,27 @@ class TableStore:
             self.spark.sql(f"REFRESH TABLE {qualified}")
         if not parts:
             return
-        if new_partitions is None:
+        if not registered or new_partitions is None:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
             return
         for values in new_partitions:
             spec = ", ".join(f"`{k}` = '{v}'" for k, v in values.items())
             self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION ({spec})")
 
+    def open(self, name: str, partition_by: str | list[str] | None = None) -> DataFrame | None:
+        """The catalog table ``name`` if its folder exists (registering it in this session if needed), else None."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            if not self.exists(name):
+                return None
+            self.publish(name, partition_by)
+        return self.table(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def table(self, name: str) -> DataFrame:
+        """The catalog table: partition filters are resolved against the catalog's partition list
+        before any folder is listed, so a read of a few dates stays cheap however many partitions exist."""
+        return self.spark.table(f"`{self.database}`.`{name}`")
+
+

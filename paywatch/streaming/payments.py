@@ -188,22 +188,23 @@ def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width:
     """
     pairs = batch_pairs(clean, width)
     _write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"], sort_by="bucket_5m")
-    mine = store.read("cube_pairs").where(F.col("batch_id") == F.lit(int(batch_id)))
+    mine = store.table("cube_pairs").where(F.col("batch_id") == F.lit(int(batch_id)))
     touched = mine.select(*CELL_KEYS, "bucket_date").distinct()
     stats = touched.agg(F.count(F.lit(1)).alias("n")).first()
     if not stats or not stats["n"]:
         return
     dates = [r["bucket_date"] for r in touched.select("bucket_date").distinct().collect()]
     buckets = touched.select("bucket_5m").distinct()
-    earlier = (store.read("cube_pairs")
+    earlier = (store.table("cube_pairs")
                .where(F.col("bucket_date").isin(*dates) & (F.col("batch_id") < F.lit(int(batch_id))))
                .join(F.broadcast(buckets), "bucket_5m", "left_semi"))
     null_safe = [F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) for k in CELL_KEYS]
     earlier = earlier.alias("p").join(F.broadcast(touched.alias("t")), null_safe, "left_semi")
     fresh_cells = cells_from_pairs(earlier.unionByName(mine))
 
-    if store.exists("gold_kpi_5m"):
-        stored = store.read("gold_kpi_5m").where(F.col("bucket_date").isin(*dates)).select(*GOLD_KPI_5M.fieldNames())
+    stored = store.open("gold_kpi_5m", "bucket_date")
+    if stored is not None:
+        stored = stored.where(F.col("bucket_date").isin(*dates)).select(*GOLD_KPI_5M.fieldNames())
         kept = stored.alias("g").join(F.broadcast(touched.alias("t")),
                                       [F.col(f"g.{k}").eqNullSafe(F.col(f"t.{k}")) for k in CELL_KEYS], "left_anti")
         merged = kept.unionByName(fresh_cells)
@@ -212,7 +213,7 @@ def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width:
     staged = materialize(merged.withColumn("bucket_date", utc_date("bucket_5m")), "cube_merge")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(store.path("gold_kpi_5m")))
-    store.publish("gold_kpi_5m", "bucket_date")
+    store.publish("gold_kpi_5m", "bucket_date", new_partitions=[{"bucket_date": d} for d in dates])
 
 
 def kpi_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -285,7 +286,7 @@ def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch
     if now is None:
         return
     closing = F.col("close_ts") <= F.lit(now)
-    partials = store.read("alert_partials").where(F.col("batch_id") <= F.lit(int(batch_id)))
+    partials = store.table("alert_partials").where(F.col("batch_id") <= F.lit(int(batch_id)))
     if previous is not None:
         closing = closing & (F.col("close_ts") > F.lit(previous))
         # Only buckets closing in (previous, now] can be scored: prune to their dates.
@@ -311,9 +312,9 @@ def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch
 
 def _previous_clock(store: TableStore, batch_id: int):
     """Arrival clock after the previous batch (micro-batch ids are consecutive)."""
-    if batch_id == 0 or not store.exists("alert_progress"):
+    progress = store.open("alert_progress", "batch_id") if batch_id else None
+    if progress is None:
         return None
-    progress = store.read("alert_progress")
     row = progress.where(F.col("batch_id") == F.lit(int(batch_id) - 1)).agg(F.max("clock").alias("p")).first()
     if row is None or row["p"] is None:
         row = progress.where(F.col("batch_id") < F.lit(int(batch_id))).agg(F.max("clock").alias("p")).first()

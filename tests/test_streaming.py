@@ -132,3 +132,16 @@ def test_stream_sinks_are_catalog_tables(spark, scratch_dir):
     stream_ops.kpi_stream(spark, source, store)
     assert spark.table("pw_stream_catalog.gold_kpi_5m").count() == 2
     assert spark.table("pw_stream_catalog.silver_payments").count() == 2
+
+
+def test_resume_after_the_catalog_is_lost(spark, inputs, frames, scratch_dir):
+    landing_dir = f"{scratch_dir}/landing"
+    store = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_stream_forget")
+    _deliver(frames, landing_dir, 0, 2)
+    stream_ops.kpi_stream(spark, landing_dir, store, max_files_per_trigger=1)
+    # A new session with an empty catalog sees only the files: drop the (external) table entries.
+    for row in spark.sql("SHOW TABLES IN pw_stream_forget").collect():
+        spark.sql(f"DROP TABLE pw_stream_forget.{row['tableName']}")
+    _deliver(frames, landing_dir, 2, 4)
+    stream_ops.kpi_stream(spark, landing_dir, store, max_files_per_trigger=1)
+    assert diff(stream_ops.read_cube(store).collect(), inputs.kpi.collect()) == []
