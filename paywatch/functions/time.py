@@ -96,5 +96,18 @@ def in_window(ts: Column | str, start, end) -> Column:
 
 
 def format_utc(ts: Column | str, pattern: str) -> Column:
-    """``date_format`` in UTC; callers pin the session zone to UTC (see ``session.use_utc``)."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, pattern)
+    """Render a timestamp as UTC text, ``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd HH:mm:ss``, whatever the session zone.
+
+    Built from the UTC date and the time of day in epoch arithmetic, so the
+    text never shifts with ``spark.sql.session.timeZone``.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.unix_micros(col)
+    parts = [utc_date(col).cast("string"), F.lit(" "), F.lpad(utc_hour(col).cast("string"), 2, "0"), F.lit(":"),
+             F.lpad(utc_minute(col).cast("string"), 2, "0")]
+    if pattern == "yyyy-MM-dd HH:mm:ss":
+        second = F.pmod(_floor_div(micros, MICROS_PER_SECOND), F.lit(60))
+        parts += [F.lit(":"), F.lpad(second.cast("string"), 2, "0")]
+    elif pattern != "yyyy-MM-dd HH:mm":
+        raise ValueError(f"unsupported pattern {pattern!r}")
+    return F.when(col.isNotNull(), F.concat(*parts))

@@ -75,3 +75,21 @@ def test_report_sections(spark):
     assert causes[0].startswith("- **#1 error_code**: TOKEN_EXPIRED") and causes[1].startswith("- **#2 region**")
     assert "- #1: Force a token refresh" in report and "- #2: no matching rule" in report
     assert "Report generated: 2026-02-11 08:30 UTC" in report
+
+
+def test_text_times_ignore_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from paywatch.functions.time import format_utc
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 2, 10, 23, 55, 7, tzinfo=UTC),),
+                                    (dt.datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),), (None,)], "t timestamp")
+        got = [tuple(r) for r in df.select(format_utc(F.col("t"), "yyyy-MM-dd HH:mm:ss"),
+                                           format_utc("t", "yyyy-MM-dd HH:mm")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [("2026-02-10 23:55:07", "2026-02-10 23:55"), ("1969-12-31 23:59:59", "1969-12-31 23:59"),
+                   (None, None)]
