@@ -118,7 +118,7 @@ class TableStore:
         """
         qualified = f"`{self.database}`.`{name}`"
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-        registered = self.spark.catalog.tableExists(f"{self.database}.{name}")
+        registered = self._registered_here(name)
         if not registered:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
             if schema is None:
@@ -140,12 +140,24 @@ class TableStore:
 
     def open(self, name: str, partition_by: str | list[str] | None = None) -> DataFrame | None:
         """The catalog table ``name`` if its folder exists (registering it in this session if needed), else None."""
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        if not self._registered_here(name):
             if not self.exists(name):
                 return None
             self.publish(name, partition_by)
         return self.table(name)
 
+    def _registered_here(self, name: str) -> bool:
+        """Whether the catalog holds ``name`` at this store's folder; an entry elsewhere is dropped (external, no data loss)."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return False
+        qualified = f"`{self.database}`.`{name}`"
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
+        location = rows[0]["data_type"].rstrip("/") if rows else ""
+        if location.replace("file:", "") == self.path(name).replace("file:", ""):
+            return True
+        self.spark.sql(f"DROP TABLE {qualified}")
+        return False
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

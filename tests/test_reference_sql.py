@@ -100,7 +100,7 @@ def test_job_matches_reference_sql(spark, data_root, name, folder, scratch_dir):
     job = JOBS[name]
     kwargs = {}
     if "store" in job.__code__.co_varnames:
-        kwargs["store"] = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_" + name[:40])
+        kwargs["store"] = TableStore(spark, root=f"{scratch_dir}/tables", database=f"pw_{folder}_{name}"[:60].replace(".", "_"))
     got = job(spark, str(path), **kwargs).collect()
     expected = duck(path).sql(reference_queries()[name]).fetchall()
     assert diff(got, expected) == []

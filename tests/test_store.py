@@ -33,3 +33,14 @@ def test_overwrite_is_repeatable_and_partition_overwrite_keeps_other_dates(spark
     after = {r["day"]: r["v"] for r in store.overwrite_partitions(patch, "t", "day").collect()}
     assert after == {dt.date(2026, 2, 1): 1.0, dt.date(2026, 2, 2): 20.0, dt.date(2026, 2, 3): 3.0}
     assert spark.table("pw_dates.t").where(F.col("day") == F.lit(dt.date(2026, 2, 2))).first()["v"] == 20.0
+
+
+def test_same_namespace_at_two_roots_reads_its_own_data(spark, scratch_dir):
+    first = TableStore(spark, root=f"{scratch_dir}/a", database="pw_shared")
+    second = TableStore(spark, root=f"{scratch_dir}/b", database="pw_shared")
+    first.overwrite(spark.createDataFrame([(1,)], "k int"), "t", None)
+    first.publish("t")
+    second.overwrite(spark.createDataFrame([(2,), (3,)], "k int"), "t", None)
+    second.publish("t")
+    assert sorted(r["k"] for r in second.open("t").collect()) == [2, 3]
+    assert sorted(r["k"] for r in first.open("t").collect()) == [1]
