@@ -13,10 +13,15 @@ from paywatch.sources.store import TableStore
 from paywatch.streaming import payments as stream_ops
 
 
-def stream_store(spark: SparkSession, source: str, root: str | None = None) -> TableStore:
-    """The namespace a stream over ``source`` writes to; one per source, so restarts resume it."""
+def stream_store(spark: SparkSession, source: str, job: str, root: str | None = None) -> TableStore:
+    """The namespace one streaming job over ``source`` writes to.
+
+    One per job and source: each job numbers its micro-batches from zero and
+    keys its output partitions by batch id, so two jobs must never share a
+    sink table. A restart of the same job resumes the same namespace.
+    """
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return TableStore(spark, root=root, database=f"paywatch_stream_{digest}")
+    return TableStore(spark, root=root, database=f"paywatch_{job}_{digest}")
 
 
 def _source(data_dir: str) -> str:
@@ -26,7 +31,7 @@ def _source(data_dir: str) -> str:
 def stream_ingest_payments(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the ingest stream until the landing data is consumed; returns silver_payments."""
     source = _source(data_dir)
-    store = store or stream_store(spark, source)
+    store = store or stream_store(spark, source, "ingest")
     stream_ops.ingest_stream(spark, source, store)
     return stream_ops.read_silver(store).select(*PAYMENT_ATTEMPTS.fieldNames())
 
@@ -34,7 +39,7 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str, store: TableStore
 def stream_kpi_5m(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the KPI stream until the landing data is consumed; returns the maintained cube."""
     source = _source(data_dir)
-    store = store or stream_store(spark, source)
+    store = store or stream_store(spark, source, "kpi")
     stream_ops.kpi_stream(spark, source, store)
     return stream_ops.read_cube(store)
 
@@ -42,7 +47,7 @@ def stream_kpi_5m(spark: SparkSession, data_dir: str, store: TableStore | None =
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Prepare the trailing baseline in batch, run the alert stream, return the alert table."""
     source = _source(data_dir)
-    store = store or stream_store(spark, source)
+    store = store or stream_store(spark, source, "alerts")
     baseline = store.overwrite(anomaly.alert_baseline(Inputs(spark, data_dir).totals), "alert_baseline")
     stream_ops.alert_stream(spark, source, store, baseline)
     return stream_ops.read_alerts(store)

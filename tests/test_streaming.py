@@ -145,3 +145,17 @@ def test_resume_after_the_catalog_is_lost(spark, inputs, frames, scratch_dir):
     _deliver(frames, landing_dir, 2, 4)
     stream_ops.kpi_stream(spark, landing_dir, store, max_files_per_trigger=1)
     assert diff(stream_ops.read_cube(store).collect(), inputs.kpi.collect()) == []
+
+
+def test_two_stream_jobs_on_one_landing_folder_do_not_collide(spark, inputs, frames, scratch_dir):
+    from paywatch.plans import streams
+
+    data_dir = f"{scratch_dir}/land"
+    landing_table = f"{data_dir}/payment_attempts.parquet"
+    _deliver(frames, landing_table, 0, 2)
+    streams.stream_ingest_payments(spark, data_dir)
+    _deliver(frames, landing_table, 2, 4)
+    cube = streams.stream_kpi_5m(spark, data_dir)
+    silver = streams.stream_ingest_payments(spark, data_dir)
+    assert diff(silver.collect(), inputs.payments.collect()) == []
+    assert diff(cube.collect(), inputs.kpi.collect()) == []
