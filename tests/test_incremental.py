@@ -44,3 +44,15 @@ def test_refresh_touches_only_affected_dates(spark, data_root, scratch_dir):
         else:
             assert after[day] == files
     assert diff(again.drop("bucket_date").collect(), Inputs(spark, data).kpi.collect()) == []
+
+
+def test_incident_jobs_can_start_from_the_stored_cube(spark, data_root, scratch_dir):
+    from paywatch.plans.incidents import IncidentPipeline
+
+    data = str(data_root / "sf0.01")
+    store = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_stored_cube")
+    cube = tables.build_gold_kpi_5m(spark, data, store=store)
+    stored = IncidentPipeline(spark, data, cube=cube)
+    rebuilt = IncidentPipeline(spark, data)
+    assert diff(stored.cards.collect(), rebuilt.cards.collect()) == []
+    assert diff(stored.incidents.collect(), rebuilt.incidents.collect()) == []
