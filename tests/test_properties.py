@@ -106,3 +106,18 @@ def test_hourly_volume_adds_up(inputs):
 
 def test_landing_schema_matches_declared(inputs):
     assert [f.name for f in inputs.raw_payments.schema.fields] == PAYMENT_ATTEMPTS.fieldNames()
+
+
+@pytest.mark.parametrize("start,end", [("2026-02-11 13:02", "2026-02-11 13:58"), ("2026-02-11T12:59:59", "2026-02-11 14:00:01"),
+                                       ("2026-02-11 13:05:00", "2026-02-11 13:05:00")])
+def test_window_views_built_from_the_range_equal_the_full_cube(spark, data_root, inputs, start, end):
+    from paywatch.operators import drilldown
+    from paywatch.plans import views
+
+    data = str(data_root / "sf0.01")
+    narrowed = views.rate_slices_region(spark, data, start, end).collect()
+    full = drilldown.rate_slices(inputs.kpi, drilldown.REGION_PLATFORM_VERSION, start, end).collect()
+    assert diff(narrowed, full) == []
+    trend = views.slice_trend(spark, data, {"platform": "iOS", "app_version": "1.3.0", "region": "SG"}, start, end)
+    full_trend = kpi.slice_trend(inputs.kpi, {"platform": "iOS", "app_version": "1.3.0", "region": "SG"}, start, end)
+    assert diff(trend.collect(), full_trend.collect()) == []
