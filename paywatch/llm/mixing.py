@@ -3,8 +3,8 @@
 A source that is to give more words than it has gives whole copies of all its
 documents first. For the rest, every document draws a random number and is
 ranked by the odds of that number divided by the odds of its inclusion; the
-first documents in this order are taken until their words meet what is left
-of the target. The drawn numbers are hashes of the document's id, so reruns agree.
+first documents in this order are taken while their words fit into what is left
+of the target, and one more that fills the gap best. The drawn numbers are hashes of the document's id, so reruns agree.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Return ``(id, source, size, source_size, target, copies, taken)`` of every row of ``documents``.
 
     ``size`` is the document's number of words, ``copies`` how often the mix
-    holds it, ``taken`` the words it gives. A source's taken words differ from
-    its ``target`` by half a document at most. ``odds_col`` names a positive
+    holds it, ``taken`` the words it gives. A source's taken words come as near
+    its ``target`` as one document more or less allows. ``odds_col`` names a positive
     number that multiplies a document's odds of inclusion; without it all
     documents of a source have the same.
 
@@ -89,14 +89,25 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     last = materialize(last.select(F.col("of").alias("last_of"), F.col("last.step").alias("last_step"), F.col("last.before").alias("before")), "last")
     ranked = ranked.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left")
 
-    columns = ["id", "source", "size", "source_size", "target"]
+    # Within that step single documents are ordered, and taken while they fit as a whole.
     split = F.coalesce(F.col("step") == F.col("last_step"), F.lit(False))
-    sure = ranked.where(~split).select(
-        *columns, (F.col("whole") + F.coalesce(F.col("step") < F.col("last_step"), F.lit(False)).cast("long")).alias("copies"))
-    ahead = F.sum("size").over(Window.partitionBy("of").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    fits = F.col("before") + ahead - F.col("size") / 2 <= F.col("rest")
-    close = ranked.where(split).select(*columns, (F.col("whole") + fits.cast("long")).alias("copies"))
-    return sure.unionByName(close).withColumn("taken", F.col("copies") * F.col("size"))
+    running = F.sum("size").over(Window.partitionBy("of").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sure = ranked.where(~split).withColumn("drawn", F.coalesce(F.col("step") < F.col("last_step"), F.lit(False)))
+    close = ranked.where(split).withColumn("drawn", F.col("before") + running <= F.col("rest"))
+    drawn = materialize(sure.unionByName(close).drop("of", "last_of", "last_step", "before", "step", "odds"), "drawn")
+
+    # One more place goes to the document, of those not drawn, that fills best what is still missing.
+    missing = materialize(drawn.where("part > 0").groupBy("source").agg(
+        (F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing")), "missing").select(
+        F.col("source").alias("of"), "missing")
+    off = F.abs(F.col("size") - F.col("missing"))
+    last = drawn.where("part > 0 and not drawn").join(missing, F.col("source").eqNullSafe(F.col("of"))).where(
+        off < F.col("missing")).groupBy("source").agg(F.min(F.struct(off, "rank", "id")).alias("best"))
+    last = materialize(last.select(F.col("source").alias("of"), F.col("best.id").alias("last_id")), "last")
+    added = F.coalesce(F.col("id") == F.col("last_id"), F.lit(False)) & ~F.col("drawn")
+    return drawn.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "id", "source", "size", "source_size", "target",
+        (F.col("whole") + (F.col("drawn") | added).cast("long")).alias("copies")).withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def repeat_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

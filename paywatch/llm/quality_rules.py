@@ -27,11 +27,12 @@ MAX_REPEATED = 30
 SYMBOLS = "#*$%&|<>"
 
 #: Rule: the trait, the value up to which (or from which) it votes good, the value at which it votes bad.
-#: Between the two a rule abstains, as it does for texts without words.
+#: Between the two a rule abstains, as it does for texts without words (and the one on lines for under eight lines).
 RULES = {
     "symbols": ("symbol_share", 0.01, 0.05),
-    "repetition": ("repeat_share", 0.05, 0.20),
-    "repeated_lines": ("dup_line_share", 0.05, 0.25),
+    "marks": ("mark_share", 0.07, 0.12),
+    "repetition": ("repeat_share", 0.10, 0.30),
+    "repeated_lines": ("dup_line_share", 0.10, 0.30),
     "capitals": ("capital_share", 0.15, 0.40),
     "exclamations": ("exclamation_share", 0.02, 0.15),
     "word_length": ("word_length_gap", 2.5, 5.0),
@@ -87,7 +88,8 @@ def text_traits(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"), F.size(F.array_distinct("words")).alias("n_distinct"),
-        without(r"\p{Lu}+").alias("n_capitals"), without("!+").alias("n_exclamations"))
+        without(r"\p{Lu}+").alias("n_capitals"), without("!+").alias("n_exclamations"),
+        (F.length(F.regexp_replace("text", r"[\p{L}\p{N} \t-\r]+", ""))).alias("n_marks"))
 
 
 def _votes(traits: DataFrame) -> DataFrame:
@@ -95,8 +97,9 @@ def _votes(traits: DataFrame) -> DataFrame:
     share = lambda part, whole: F.col(part) / F.when(F.col(whole) > 0, F.col(whole))
     values = {
         "symbol_share": share("n_symbols", "word_chars"),
+        "mark_share": share("n_marks", "word_chars"),
         "repeat_share": share("n_repeat_words", "n_words"),
-        "dup_line_share": F.when(F.col("n_lines") > 2, share("n_dup_lines", "n_lines")),
+        "dup_line_share": F.when(F.col("n_lines") >= 8, share("n_dup_lines", "n_lines")),
         "capital_share": share("n_capitals", "word_chars"),
         "exclamation_share": share("n_exclamations", "word_chars"),
         "word_length_gap": F.abs(share("word_chars", "n_words") - 5.5),
@@ -112,11 +115,12 @@ def estimate_accuracies(patterns: list[tuple[tuple[int | None, ...], int]], roun
     """Fit the share of good texts and each rule's accuracy on good and on bad texts.
 
     ``patterns`` are votes with the number of texts that have them. Rules vote
-    independently given the class. Accuracies start at 0.9, which fixes which
-    class is called good, and are smoothed by one imagined right and one wrong vote.
+    independently given the class. They start as right about most good and half of
+    the bad texts, which fixes which class is which; one imagined right and one
+    wrong vote smooth the accuracies.
     """
     rules = len(patterns[0][0]) if patterns else 0
-    prior, accuracy = 0.8, [(0.9, 0.9)] * rules
+    prior, accuracy = 0.8, [(0.95, 0.5)] * rules
     for _ in range(rounds):
         right = [[1.0, 1.0] for _ in range(rules)]
         voted = [[2.0, 2.0] for _ in range(rules)]
@@ -153,19 +157,20 @@ def judge_quality(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Return ``(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, quality)``.
 
     ``base_failed`` marks texts of under 20 words or with over 30 % of their
-    words in repeated windows; they are not kept. Of the others those are kept
-    whose posterior ``quality`` is at least 0.5. A null text counts as empty.
+    words in repeated windows; they are not kept. The rules' accuracies are
+    estimated on the others, of which those are kept whose posterior ``quality``
+    is at least 0.5. A null text counts as empty.
     Repeated rows are judged alike, other columns are ignored, and an empty
     table gives an empty result.
     """
-    voted = _votes(materialize(text_traits(texts, id_col, text_col), "traits"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+    voted = _votes(materialize(text_traits(texts, id_col, text_col), "traits")).withColumn("base_failed", failed)
     rules = list(RULES)
-    patterns = [(tuple(row[r] for r in rules), row["count"]) for row in voted.groupBy(*rules).count().collect()]
-    prior, accuracy = estimate_accuracies(sorted(patterns, key=str))
+    counts = voted.where(~F.col("base_failed")).groupBy(*rules).count().collect()
+    prior, accuracy = estimate_accuracies(sorted(((tuple(row[r] for r in rules), row["count"]) for row in counts), key=str))
     odds = reduce(Column.__add__, (
         F.when(F.col(r) == 1, w[1]).when(F.col(r) == 0, w[0]).otherwise(0.0)
         for r, w in zip(rules, map(vote_weights, accuracy))), F.lit(math.log(prior / (1 - prior))))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return voted.withColumns({"base_failed": failed, "quality": 1 / (1 + F.exp(-odds))}).select(
+    return voted.withColumn("quality", 1 / (1 + F.exp(-odds))).select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"), "quality")
