@@ -26,8 +26,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paywatch.llm.batches import bound_batches
+
 #: Pre-tokens whose encoding a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -135,6 +137,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        bound_batches(spark)
         self._name = uuid.uuid4().hex
 
     def encode(self, text: Column) -> Column:

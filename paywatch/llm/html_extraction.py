@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paywatch.llm.batches import bound_batches
 from paywatch.llm.labelled_pages import training_pages
 
 #: Elements that run within a line of text and make no block of their own.
@@ -248,6 +249,7 @@ TOGETHER = 256
 
 def main_text(spark: SparkSession, html: Column, model: ContentModel | None = None) -> Column:
     """Return the main text of ``html``, with the model given or one trained on the labelled pages."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model or ContentModel.fit(training_pages()))
 
     @F.pandas_udf("string")

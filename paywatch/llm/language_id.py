@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paywatch.llm.batches import bound_batches
+
 ORDER = 4
 #: Labelled texts of each language that are counted, about, and the longest text among them.
 SAMPLE_TEXTS = 1500
@@ -256,6 +258,7 @@ def fit_language_models(labelled: DataFrame, text_col: str = "text", lang_col: s
 
 def language_column(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
     """Return a struct of ``lang``, ``score`` (0 to 1) and ``accepted`` for ``text``."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang string, score double, accepted boolean")

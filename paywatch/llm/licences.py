@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm.batches import bound_batches
+
 MIN_DICE = 0.8
 #: Words without a template's bigram that a passage may contain in a row.
 GAP = 6
@@ -183,6 +185,7 @@ def scan_licences(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     notice, null and empty ones included, have no row; a repeated row has its
     notices again. Other columns are ignored; an empty table gives an empty result.
     """
+    bound_batches(texts.sparkSession)
 
     @F.pandas_udf("array<struct<licence string, similarity double, first_word long, n_words long>>")
     def notices(text: pd.Series) -> pd.Series:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm.batches import bound_batches
 from paywatch.session import materialize
 
 COSINES = 192
@@ -181,6 +182,7 @@ def score_quality(texts: DataFrame, labels: DataFrame, learn_from: Column | None
     Repeated rows are scored alike, other columns are ignored, and an empty
     table gives an empty result.
     """
+    bound_batches(texts.sparkSession)
     described = materialize(texts.select(F.col(id_col).alias("id"), text_statistics(F.col(text_col)).alias("statistics")), "statistics")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     labelled = described.join(known if learn_from is None else known.where(learn_from), "id")

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm.batches import bound_batches
 from paywatch.llm.components import connected_components
 from paywatch.session import materialize
 
@@ -57,6 +58,7 @@ def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
 
 def fingerprints(texts: DataFrame, id_col: str, text_col: str, words: int = 3) -> DataFrame:
     """Return ``(id, fingerprint)`` of every row, the fingerprint as a signed 64-bit integer."""
+    bound_batches(texts.sparkSession)
 
     @F.pandas_udf("long")
     def simhash(text: pd.Series) -> pd.Series:
