@@ -15,8 +15,8 @@ from __future__ import annotations
 import json
 import unicodedata
 import uuid
+from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 
 from paywatch.llm.batches import bound_batches
 
-#: Pre-tokens whose encoding a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 250_000
+#: Words whose encoding a worker remembers; beyond it the memory starts afresh.
+REMEMBERED = 800_000
+
+#: Characters at which Python splits words although vocabularies do not count them as white space.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def _byte_characters() -> dict[int, str]:
@@ -54,64 +57,72 @@ class BytePairEncoding:
         self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
         names = {i: s for s, i in [*self.ids.items(), *self.added.items()]}
         self.strings = np.array([names.get(i, "") for i in range(max(names) + 1)], dtype=object)
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [self.ids[a + b] for a, b in merges]
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pretokens = regex.compile(split)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.characters = _byte_characters()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Return the ids of ``text``; none for null or empty text."""
         if not text:
-            return []
+            return np.empty(0, np.int32)
         if self.specials and any(s in text for s in self.added):
             parts = self.specials.split(text)
-            return list(chain.from_iterable([self.added[p]] if i % 2 else self._encode_plain(p) for i, p in enumerate(parts)))
+            return np.concatenate([np.array([self.added[p]], np.int32) if i % 2 else self._encode_plain(p) for i, p in enumerate(parts)])
         return self._encode_plain(text)
 
-    def _encode_plain(self, text: str) -> list[int]:
+    def _encode_plain(self, text: str) -> np.ndarray:
         # Each character is put in lower case by itself, so a final sigma is a plain one.
         text = (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
-        words = self.pretokens.findall(text)
+        # No pre-token holds white space, so what stands between it is encoded once and remembered.
+        words = self.pretokens.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = self._merge(word)
-        return list(chain.from_iterable(map(known.__getitem__, words)))
-
-    def _merge(self, word: str) -> tuple[int, ...]:
-        symbols = [self.characters[b] for b in word.encode()]
+            known[word] = self._encode_word(word)
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+
+    def _encode_word(self, word: str) -> bytes:
+        """Return the ids of a word as packed 32-bit integers."""
+        if word.isalpha():
+            return array("i", self._merge(word)).tobytes()
+        return b"".join(array("i", self._merge(part)).tobytes() for part in self.pretokens.findall(word))
+
+    def _merge(self, word: str) -> list[int]:
+        """Merge the symbols of one pre-token, the pair of lowest rank and then the leftmost first."""
+        symbols = list(word) if word.isascii() and word.isalpha() else [self.characters[b] for b in word.encode()]
         symbols[-1] += self.suffix
         ids = [self.ids[s] for s in symbols]
-        end, merges = len(ids), self.merges
+        end, ranks, merged = len(ids), self.ranks, self.merged
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        queue = []
-        for i in range(end - 1):
-            found = merges.get((ids[i], ids[i + 1]))
-            if found:
-                queue.append((found[0], i, found[1], ids[i], ids[i + 1]))
+        ids.append(-1)
+        # An entry is the rank of a pair and the place of its first symbol in one number.
+        queue = [ranks[pair] * end + i for i, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
         heapify(queue)
         while queue:
-            _, i, merged, left, right = heappop(queue)
+            rank, i = divmod(heappop(queue), end)
             j = after[i]
-            if ids[i] != left or j >= end or ids[j] != right:
+            if ranks.get((ids[i], ids[j])) != rank:
                 continue  # stale: one of the two symbols has been merged since
-            ids[i], ids[j] = merged, -1
+            new = ids[i] = merged[rank]
+            ids[j] = -1
             k = after[i] = after[j]
             if k < end:
                 before[k] = i
-                found = merges.get((merged, ids[k]))
-                if found:
-                    heappush(queue, (found[0], i, found[1], merged, ids[k]))
+                rank = ranks.get((new, ids[k]))
+                if rank is not None:
+                    heappush(queue, rank * end + i)
             h = before[i]
             if h >= 0:
-                found = merges.get((ids[h], merged))
-                if found:
-                    heappush(queue, (found[0], h, found[1], ids[h], merged))
-        return tuple(i for i in ids if i >= 0)
+                rank = ranks.get((ids[h], new))
+                if rank is not None:
+                    heappush(queue, rank * end + h)
+        return [i for i in ids if i >= 0]
 
     def decode(self, ids: np.ndarray) -> str:
         """Return the vocabulary strings of ``ids``, special ones included, joined by spaces."""
@@ -147,7 +158,7 @@ class Tokenizer:
         @F.pandas_udf("array<int>")
         def encode(texts: pd.Series) -> pd.Series:
             bpe = _load(name, definition)
-            return pd.Series([np.array(bpe.encode(x), np.int32) for x in texts], dtype=object)
+            return pd.Series([bpe.encode(x) for x in texts], dtype=object)
 
         return encode(text)
 
