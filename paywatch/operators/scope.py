@@ -9,12 +9,11 @@ its row count is checked; above the limit the join falls back to a shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywatch.functions.time import shift_seconds, time_bucket
+from paywatch.functions.time import shift_seconds, time_bucket, utc_date
+from paywatch.session import materialize
 
 # Scopes up to this many rows are broadcast (about 50 bytes a row, so at most ~100 MB).
 BROADCAST_MAX_ROWS = 2_000_000
@@ -56,6 +55,30 @@ def window_buckets(windows: DataFrame, key: str, width: int = 300, align: str =
                            F.explode(_grid_sequence(first, last, width)).alias("bucket_5m")))
 
 
+def present_buckets(windows: DataFrame, key: str, facts: DataFrame, ts: str = "event_ts", width: int = 300,
+                    align: str = "start") -> DataFrame:
+    """Like :func:`window_buckets`, but only with buckets that hold rows of ``facts``.
+
+    For windows of any length: they are cut to the dates of the facts, joined
+    by date to the buckets that exist, and compared exactly there. The result
+    is bounded by the buckets of the data, not by the length of a window.
+    """
+    buckets = materialize(facts.where(F.col(ts).isNotNull()).select(time_bucket(ts, width).alias("bucket_5m")).distinct()
+                          .withColumn("day", utc_date("bucket_5m")), "present")
+    days = buckets.agg(F.min("day"), F.max("day")).first()
+    if days is None or days[0] is None:
+        return windows.select(key, "window_start", "window_end", F.col("window_start").alias("bucket_5m")).where(F.lit(False))
+    first = F.greatest(utc_date("window_start"), F.lit(days[0]))
+    last = F.least(utc_date("window_end"), F.lit(days[1]))
+    # A window's first bucket can begin the day before it.
+    dated = windows.where(first <= F.date_add(last, 1)).select(
+        key, "window_start", "window_end", F.explode(F.sequence(F.date_sub(first, 1), F.greatest(first, last))).alias("day"))
+    begun = (F.col("bucket_5m") >= F.col("window_start") if align == "start"
+             else shift_seconds("bucket_5m", int(width)) > F.col("window_start"))
+    return (dated.join(buckets, "day").where(begun & (F.col("bucket_5m") < F.col("window_end")))
+            .select(key, "window_start", "window_end", "bucket_5m"))
+
+
 def comparison_scope(windows: DataFrame, key: str, days: int = 7, width: int = 300) -> DataFrame:
     """``key, bucket_5m, phase``: the window's buckets (phase B) and the same buckets 1..days days earlier (C).
 
@@ -74,11 +97,12 @@ def scope_stats(scope: DataFrame, width: int = 300):
 
     The bounds become a range filter at the scan; the count decides the broadcast.
     """
-    row = scope.agg(F.count(F.lit(1)).alias("n"), F.min("bucket_5m").alias("lo"),
-                    F.max("bucket_5m").alias("hi")).first()
+    row = scope.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("bucket_5m")).alias("lo"),
+                    F.max(F.unix_micros("bucket_5m")).alias("hi")).first()
     if row is None or row["lo"] is None:
         return 0, None, None
-    return row["n"], row["lo"], row["hi"] + dt.timedelta(seconds=width)
+    # As numbers: a time without zone would be read in the zone of the machine that plans the query.
+    return row["n"], F.timestamp_micros(F.lit(row["lo"])), F.timestamp_micros(F.lit(row["hi"] + width * 1_000_000))
 
 
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -98,7 +122,7 @@ def facts_in_scope(facts: DataFrame, scope: DataFrame, ts: str = "event_ts", wid
     if lo is None:
         narrowed = facts.where(F.lit(False))
     else:
-        narrowed = facts.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))
+        narrowed = facts.where((F.col(ts) >= lo) & (F.col(ts) < hi))
     joined = narrowed.withColumn("bucket_5m", time_bucket(ts, width)).join(broadcast_if_small(scope, rows), "bucket_5m")
     if exact:
         joined = joined.where((F.col(ts) >= F.col("window_start")) & (F.col(ts) < F.col("window_end")))

@@ -113,7 +113,7 @@ def _in_buckets(raw: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     rows, lo, hi = scope_stats(wanted, width)
     if lo is None:
         return raw.where(F.lit(False))
-    narrowed = raw.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
+    narrowed = raw.where((F.col("event_ts") >= lo) & (F.col("event_ts") < hi))
     keyed = narrowed.withColumn("_bucket", time_bucket("event_ts", width))
     return (keyed.join(broadcast_if_small(wanted.withColumnRenamed("bucket_5m", "_bucket"), rows), "_bucket",
                        "left_semi")

@@ -3,10 +3,19 @@
 Tables are external: data lives under ``root/<table>`` and the catalog entry
 points at it, so a new session (or a restarted job) finds the same table and
 an overwrite never collides with a stale managed location.
+
+Every overwrite writes a version of its own, in a new folder, and then points
+the catalog entry at it. Two jobs that replace one table at the same time do
+not touch each other's files, and each returns what it wrote itself. A new
+session finds the latest complete version. Earlier versions stay where they
+are, as others may still read them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,9 +30,22 @@ class TableStore:
         self.database = database
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         self.root = (root or f"{warehouse}/{database}.db").rstrip("/")
+        self._versions: dict[str, str] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the table's data: the version this store wrote or found first, else one that streams write in place."""
+        if name not in self._versions:
+            found = self._latest_version(name)
+            if not found:
+                return f"{self.root}/{name}"
+            self._versions[name] = found
+        return f"{self._versions[name]}/data"
+
+    def _latest_version(self, name: str) -> str | None:
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}.versions/*/data/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        folders = [str(f.getPath().getParent().getParent()) for f in found or []]
+        return max(folders, key=lambda f: f.rsplit("/", 1)[1], default=None)
 
     def create_schema(self, comment: str = "Payment monitoring tables") -> DataFrame:
         """Create the namespace if missing and return the catalog's namespace listing."""
@@ -77,13 +99,14 @@ class TableStore:
         into evenly sized tasks, so every task writes one file of one date
         instead of one small file per date.
         """
+        version = f"{self.root}/{name}.versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([], df.schema).coalesce(1).write.parquet(f"{version}/schema")
+        writer = df.write
         if partition_by:
-            df = df.hint("rebalance", partition_by)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(name))
-        self._reset(name, partition_by)
+            writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer.parquet(f"{version}/data")
+        self._versions[name] = version
+        self._reset(name, partition_by, df.schema)
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> DataFrame:
@@ -100,11 +123,9 @@ class TableStore:
         writer.parquet(self.path(name))
         self._reset(name, partition_by)
 
-    def _reset(self, name: str, partition_by: str | None) -> None:
-        qualified = f"`{self.database}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            self.spark.sql(f"DROP TABLE {qualified}")
-        self._register(name, partition_by=partition_by)
+    def _reset(self, name: str, partition_by: str | None, schema: T.StructType | None = None) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
+        self.publish(name, partition_by, schema)
 
     def publish(self, name: str, partition_by: str | list[str] | None = None,
                 schema: T.StructType | None = None, new_partitions: list[dict] | None = None) -> None:
@@ -158,8 +179,12 @@ class TableStore:
         self.spark.sql(f"DROP TABLE {qualified}")
         return False
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+        """The stored table, under ``schema`` or the one it was written with, so that a table without rows reads too."""
+        path = self.path(name)
+        if schema is None and name in self._versions:
+            schema = self.spark.read.parquet(f"{self._versions[name]}/schema").schema
+        return (self.spark.read.schema(schema) if schema is not None else self.spark.read).parquet(path)
 
     def table(self, name: str) -> DataFrame:
         """The catalog table: partition filters are resolved against the catalog's partition list

@@ -44,3 +44,14 @@ def test_same_namespace_at_two_roots_reads_its_own_data(spark, scratch_dir):
     second.publish("t")
     assert sorted(r["k"] for r in second.open("t").collect()) == [2, 3]
     assert sorted(r["k"] for r in first.open("t").collect()) == [1]
+
+
+def test_two_writers_of_one_table_and_tables_without_rows(spark, scratch_dir):
+    one = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_versions")
+    other = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_versions")
+    days = spark.createDataFrame([(dt.date(2026, 2, 1), 1)], "day date, k int")
+    first = one.overwrite(days, "t", "day")
+    second = other.overwrite(days.where("false"), "t", "day")
+    assert (first.count(), second.count()) == (1, 0)
+    assert sorted(second.columns) == ["day", "k"]
+    assert TableStore(spark, root=f"{scratch_dir}/tables", database="pw_versions").read("t").count() == 0
