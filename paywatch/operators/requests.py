@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from paywatch.operators import drilldown
 from paywatch.operators.incidents import ranked_failures
-from paywatch.operators.scope import bounded_broadcast, facts_in_scope, window_buckets
+from paywatch.operators.scope import bounded_broadcast, facts_in_scope, present_buckets
 
 # Accepted bound text: date, a space or 'T', hours and minutes, optional seconds.
-BOUND_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+BOUND_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def parse_bound(text: F.Column) -> F.Column:
@@ -51,14 +51,14 @@ def request_region_slices(windows: DataFrame, kpi: DataFrame, width: int = 300)
 
     Cube rows are kept when their bucket starts inside the request window.
     """
-    buckets = bounded_broadcast(window_buckets(valid_windows(windows), "request_id", width, align="start")
+    buckets = bounded_broadcast(present_buckets(valid_windows(windows), "request_id", kpi, "bucket_5m", width)
                                 .select("request_id", "bucket_5m"))
     return drilldown.slice_rates(kpi.join(buckets, "bucket_5m"), drilldown.REGION_PLATFORM_VERSION,
                                  keys=["request_id"])
 
 
 def _request_payments(windows: DataFrame, payments: DataFrame, width: int) -> DataFrame:
-    scope = window_buckets(valid_windows(windows), "request_id", width, align="overlap")
+    scope = present_buckets(valid_windows(windows), "request_id", payments, "event_ts", width, align="overlap")
     return facts_in_scope(payments, scope, "event_ts", width)
 
 

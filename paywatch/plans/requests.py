@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.operators import requests
 from paywatch.operators.kpi import kpi_5m
-from paywatch.operators.scope import window_buckets
+from paywatch.operators.scope import present_buckets
 from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
 from paywatch.session import materialize
 
@@ -16,8 +16,8 @@ def _windows(inputs: Inputs) -> DataFrame:
 
 
 def _request_payments(inputs: Inputs, windows: DataFrame) -> DataFrame:
-    buckets = window_buckets(requests.valid_windows(windows), "request_id", align="overlap")
-    return inputs.payments_in_buckets(buckets)
+    buckets = present_buckets(requests.valid_windows(windows), "request_id", inputs.raw_payments, align="overlap")
+    return materialize(inputs.payments_in_buckets(buckets), "request_payments")
 
 
 def drill_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def drill_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def drill_request_region_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     windows = _windows(inputs)
-    buckets = window_buckets(requests.valid_windows(windows), "request_id", align="start")
-    cube = kpi_5m(inputs.payments_in_buckets(buckets, columns=CUBE_COLUMNS))
+    buckets = present_buckets(requests.valid_windows(windows), "request_id", inputs.raw_payments)
+    cube = materialize(kpi_5m(inputs.payments_in_buckets(buckets, columns=CUBE_COLUMNS)), "request_cube")
     return requests.request_region_slices(windows, cube)
 
 

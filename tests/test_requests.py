@@ -38,3 +38,18 @@ def test_reasons(spark):
     got = {r["request_id"]: (r["is_valid"], r["reason"]) for r in drill_request_windows(df).collect()}
     assert got == {1: (True, None), 2: (False, "unparsable_start"), 3: (False, "unparsable_end"),
                    4: (False, "empty_or_reversed"), 5: (False, "unparsable_start")}
+
+
+def test_a_final_newline_is_rejected(spark):
+    assert parse(spark, ["2026-02-11 13:00\n"]) == [None]
+
+
+def test_a_request_of_any_length_returns_every_attempt(spark):
+    from helpers import at, payments
+    from paywatch.operators.requests import request_error_codes
+
+    requests = spark.createDataFrame([(1, "0001-01-01 00:00", "9999-12-31 00:00", None), (2, "2026-02-10 10:02", "2026-02-10 10:03", None)],
+                                     "request_id long, window_start string, window_end string, requested_at timestamp")
+    rows = payments(spark, [{"attempt_id": i, "event_ts": at(10, i), "error_code": "E"} for i in range(4)])
+    counts = request_error_codes(drill_request_windows(requests), rows).collect()
+    assert sorted((r["request_id"], r["cnt"]) for r in counts) == [(1, 4), (2, 1)]
