@@ -45,14 +45,16 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session) a folder under the
-    warehouse directory is used. The folder is also registered for
+    A bare local session without the setting uses a folder under the warehouse
+    directory; on a cluster the setting is required. The folder is also registered for
     ``DataFrame.checkpoint`` (Spark adds a per-application subfolder there);
     streaming checkpoints live under the returned folder itself, so a
     restarted job finds them again.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():

@@ -1,21 +1,21 @@
 """Structured Streaming over the payment landing folder.
 
-The landing folder receives Parquet files in arrival (``received_ts``) order.
-Copies of one attempt are identical, ``received_ts`` included, so the
-stream removes them with a watermark-bounded deduplication on
-``received_ts``: its state holds only the last delay's attempt ids.
+The landing folder receives Parquet files, mostly in arrival (``received_ts``)
+order, but a file can be late by any time. Copies of one attempt are identical,
+``received_ts`` included, so every job remembers the attempt ids it has seen by
+arrival date, and drops from each micro-batch those seen in earlier ones. No row
+is dropped for being late.
 
 Each micro-batch is handed to ``foreachBatch`` and written with dynamic
 partition overwrite into partitions that carry the batch id. A batch replayed
-after a failure rewrites exactly the partitions it wrote before, so together
-with the checkpointed offsets and dedup state every row lands once.
+after a failure ignores its own earlier output and rewrites exactly the
+partitions it wrote before, so every row lands once.
 
 * :func:`ingest_stream` appends clean rows to silver_payments and rejects to
   payment_quarantine.
-* :func:`kpi_stream` also folds each batch into the cube through per
-  (cell, payer) partial sums, so a row arriving days late still lands in its
-  bucket and distinct payers stay exact, while a batch reads only the cells
-  it touches.
+* :func:`kpi_stream` folds each batch into the cube through per (cell, payer)
+  partial sums, so a row arriving days late still lands in its bucket and
+  distinct payers stay exact, while a batch reads only the dates it touches.
 * :func:`alert_stream` scores each bucket once, when the arrival clock passes
   ``bucket + close_after``, from per-batch partial counts of the rows that
   arrived before that moment.
@@ -34,12 +34,13 @@ from paywatch.functions.numeric import ratio_half_up
 from paywatch.functions.time import shift_seconds, time_bucket, utc_date, utc_hour, utc_minute
 from paywatch.operators import kpi as kpi_ops
 from paywatch.operators.kpi import is_success
-from paywatch.schemas import GOLD_KPI_5M, PAYMENT_ATTEMPTS
+from paywatch.operators.scope import bounded_broadcast
+from paywatch.schemas import GOLD_KPI_5M, PAYMENT_ATTEMPTS, ddl
 from paywatch.session import checkpoint_dir, materialize, use_utc
 from paywatch.sources import landing
 from paywatch.sources.store import TableStore
 
-DEDUP_DELAY = "1 hour"
+MICROS_PER_DAY = 86_400_000_000
 
 
 def stream_location(spark: SparkSession, name: str, source: str, store: TableStore) -> str:
@@ -89,9 +90,21 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries; copies share ``received_ts``, so a short watermark bounds the state."""
-    return stream.withWatermark("received_ts", delay).dropDuplicatesWithinWatermark(["attempt_id"])
+def new_attempts(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Return the batch's attempts that no earlier batch held, each once, and remember their ids.
+
+    Copies arrive under one ``received_ts``, so only ids of the arrival dates in
+    the batch are read back.
+    """
+    rows = batch.dropDuplicates(["attempt_id"]).withColumn("arrival_date", utc_date("received_ts"))
+    seen = store.open("seen_attempts", ["arrival_date", "batch_id"])
+    if seen is not None:
+        days = batch.agg(F.min(utc_date("received_ts")), F.max(utc_date("received_ts"))).first()
+        earlier = seen.where(F.col("arrival_date").between(*days) & (F.col("batch_id") < F.lit(int(batch_id))))
+        rows = rows.join(earlier.select("attempt_id"), "attempt_id", "left_anti")
+    fresh = materialize(rows, "stream_batch")
+    _write_batch(store, fresh.select("attempt_id", "arrival_date"), "seen_attempts", batch_id, ["arrival_date"])
+    return fresh.select(*PAYMENT_ATTEMPTS.fieldNames())
 
 
 def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str],
@@ -112,17 +125,17 @@ def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, par
     store.publish(name, [*partition_by, "batch_id"], out.schema, written)
 
 
-def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Write one deduplicated batch to silver_payments and payment_quarantine; returns its clean rows."""
-    clean = batch.where(landing.loadable()).withColumn("event_date", utc_date("event_ts"))
-    rejected = landing.quarantine_rows(batch, "attempt_id")
+def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Write the new attempts of one batch to silver_payments and payment_quarantine."""
+    fresh = new_attempts(store, batch, batch_id)
+    clean = fresh.where(landing.loadable()).withColumn("event_date", utc_date("event_ts"))
     _write_batch(store, clean, "silver_payments", batch_id, ["event_date"])
-    _write_batch(store, rejected, "payment_quarantine", batch_id, [])
-    return clean
+    _write_batch(store, landing.quarantine_rows(fresh, "attempt_id"), "payment_quarantine", batch_id, [])
 
 
 def read_silver(store: TableStore) -> DataFrame:
-    return store.read("silver_payments").select(*PAYMENT_ATTEMPTS.fieldNames(), "event_date")
+    schema = f"{ddl(PAYMENT_ATTEMPTS)}, event_date date, batch_id long"
+    return store.read("silver_payments", schema).select(*PAYMENT_ATTEMPTS.fieldNames(), "event_date")
 
 
 def _run(stream: DataFrame, handler, location: str, trigger_once: bool = True):
@@ -135,8 +148,8 @@ def ingest_stream(spark: SparkSession, source: str, store: TableStore, max_files
                   wait: bool = True):
     """Continuously load clean, deduplicated payments into silver_payments (and rejects into the quarantine)."""
     use_utc(spark)
-    stream = deduplicated(payment_stream(spark, source, max_files_per_trigger))
-    query = _run(stream, lambda df, bid: ingest_only_batch(store, df, bid),
+    stream = payment_stream(spark, source, max_files_per_trigger)
+    query = _run(stream, lambda df, bid: ingest_batch(store, df, bid),
                  stream_location(spark, "ingest", source, store), trigger_once=wait)
     if wait:
         query.awaitTermination()
@@ -175,69 +188,36 @@ def cells_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width: int = 300) -> None:
-    """Fold one batch into gold_kpi_5m, reading only the cells it touches.
-
-    The batch's (cell, payer) partial sums are written to cube_pairs under
-    its batch id. For every touched cell, the pairs of earlier batches are
-    read back (pruned by date and bucket), combined with the batch's own, and
-    the cell is recomputed exactly, distinct payers included. The touched
-    dates of the gold table are rewritten with those cells replaced. A
-    replayed batch ignores its own earlier output, so the merge is idempotent;
-    the work per batch follows the batch and the cells it touches, however
-    late its rows are.
+    """Fold one batch into gold_kpi_5m, rebuilding the UTC dates it touches.
+
+    The batch's (cell, payer) partial sums are written to cube_pairs under its
+    batch id. The touched dates of the gold table are then made anew from the
+    pairs of all batches up to this one, distinct payers included, and never
+    from what the gold table holds: a job stopped while it rewrites a date
+    makes that date whole again when the batch is replayed.
     """
     pairs = batch_pairs(clean, width)
     _write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"], sort_by="bucket_5m")
-    mine = store.table("cube_pairs").where(F.col("batch_id") == F.lit(int(batch_id)))
-    touched = mine.select(*CELL_KEYS, "bucket_date").distinct()
-    stats = touched.agg(F.count(F.lit(1)).alias("n")).first()
-    if not stats or not stats["n"]:
+    stored = store.table("cube_pairs").where(F.col("batch_id") <= F.lit(int(batch_id)))
+    dates = [r["bucket_date"] for r in stored.where(F.col("batch_id") == F.lit(int(batch_id))).select("bucket_date").distinct().collect()]
+    if not dates:
         return
-    dates = [r["bucket_date"] for r in touched.select("bucket_date").distinct().collect()]
-    buckets = touched.select("bucket_5m").distinct()
-    earlier = (store.table("cube_pairs")
-               .where(F.col("bucket_date").isin(*dates) & (F.col("batch_id") < F.lit(int(batch_id))))
-               .join(F.broadcast(buckets), "bucket_5m", "left_semi"))
-    null_safe = [F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) for k in CELL_KEYS]
-    earlier = earlier.alias("p").join(F.broadcast(touched.alias("t")), null_safe, "left_semi")
-    fresh_cells = cells_from_pairs(earlier.unionByName(mine))
-
-    stored = store.open("gold_kpi_5m", "bucket_date")
-    if stored is not None:
-        stored = stored.where(F.col("bucket_date").isin(*dates)).select(*GOLD_KPI_5M.fieldNames())
-        kept = stored.alias("g").join(F.broadcast(touched.alias("t")),
-                                      [F.col(f"g.{k}").eqNullSafe(F.col(f"t.{k}")) for k in CELL_KEYS], "left_anti")
-        merged = kept.unionByName(fresh_cells)
-    else:
-        merged = fresh_cells
-    staged = materialize(merged.withColumn("bucket_date", utc_date("bucket_5m")), "cube_merge")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    cells = cells_from_pairs(stored.where(F.col("bucket_date").isin(*dates))).withColumn("bucket_date", utc_date("bucket_5m"))
+    (cells.hint("rebalance", "bucket_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(store.path("gold_kpi_5m")))
-    store.publish("gold_kpi_5m", "bucket_date", new_partitions=[{"bucket_date": d} for d in dates])
+    store.publish("gold_kpi_5m", "bucket_date", cells.schema, new_partitions=[{"bucket_date": d} for d in dates])
 
 
 def kpi_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    batch.persist()
-    try:
-        clean = ingest_batch(store, batch, batch_id)
-        merge_cube_batch(store, clean, batch_id)
-    finally:
-        batch.unpersist()
-
-
-def ingest_only_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    batch.persist()
-    try:
-        ingest_batch(store, batch, batch_id)
-    finally:
-        batch.unpersist()
+    """Fold the new clean attempts of one batch into the cube."""
+    merge_cube_batch(store, new_attempts(store, batch, batch_id).where(landing.loadable()), batch_id)
 
 
 def kpi_stream(spark: SparkSession, source: str, store: TableStore, max_files_per_trigger: int | None = None,
                wait: bool = True):
     """Maintain gold_kpi_5m from the payment stream; late rows update their own date."""
     use_utc(spark)
-    stream = deduplicated(payment_stream(spark, source, max_files_per_trigger))
+    stream = payment_stream(spark, source, max_files_per_trigger)
     query = _run(stream, lambda df, bid: kpi_batch(store, df, bid),
                  stream_location(spark, "kpi", source, store), trigger_once=wait)
     if wait:
@@ -248,7 +228,7 @@ def kpi_stream(spark: SparkSession, source: str, store: TableStore, max_files_pe
 def read_cube(store: TableStore) -> DataFrame:
     if not store.exists("gold_kpi_5m"):
         return store.spark.createDataFrame([], GOLD_KPI_5M)
-    return store.read("gold_kpi_5m").select(*GOLD_KPI_5M.fieldNames())
+    return store.read("gold_kpi_5m", f"{ddl(GOLD_KPI_5M)}, bucket_date date").select(*GOLD_KPI_5M.fieldNames())
 
 
 ALERT_COLUMNS = ("bucket_5m", "metric", "actual", "baseline", "std", "z_score", "impact_estimated", "alert_ts")
@@ -258,11 +238,8 @@ def alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch_
                 close_after: int = 900, width: int = 300, min_history: int = 5, floor: float = 0.03,
                 threshold: float = 3.0, unit_value: float = 50.0) -> None:
     """Partial counts of rows that arrived before their bucket closed, then alerts for newly closed buckets."""
-    batch.persist()
-    try:
-        _alert_batch(store, baseline, batch, batch_id, close_after, width, min_history, floor, threshold, unit_value)
-    finally:
-        batch.unpersist()
+    _alert_batch(store, baseline, new_attempts(store, batch, batch_id), batch_id, close_after, width, min_history, floor,
+                 threshold, unit_value)
 
 
 def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch_id: int, close_after: int,
@@ -278,25 +255,26 @@ def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch
                .withColumn("bucket_date", utc_date("bucket_5m")))
     _write_batch(store, partial, "alert_partials", batch_id, ["bucket_date"])
 
-    clock = batch.agg(F.max("received_ts").alias("p")).first()["p"]
+    # The arrival clock is a number here: a time without zone would take on the zone of the machine that plans the query.
+    clock = batch.agg(F.max(F.unix_micros("received_ts")).alias("p")).first()["p"]
     previous = _previous_clock(store, batch_id)
     now = max([c for c in (clock, previous) if c is not None], default=None)
-    progress = spark.createDataFrame([(now,)], "clock timestamp")
+    progress = spark.createDataFrame([(now,)], "clock long")
     _write_batch(store, progress, "alert_progress", batch_id, [])
     if now is None:
         return
-    closing = F.col("close_ts") <= F.lit(now)
+    closing = F.unix_micros("close_ts") <= F.lit(now)
     partials = store.table("alert_partials").where(F.col("batch_id") <= F.lit(int(batch_id)))
     if previous is not None:
-        closing = closing & (F.col("close_ts") > F.lit(previous))
+        closing = closing & (F.unix_micros("close_ts") > F.lit(previous))
         # Only buckets closing in (previous, now] can be scored: prune to their dates.
-        first_day = (previous - dt.timedelta(seconds=close_after)).date()
+        first_day = dt.date(1970, 1, 1) + dt.timedelta(days=(previous - close_after * 1_000_000) // MICROS_PER_DAY)
         partials = partials.where(F.col("bucket_date") >= F.lit(first_day))
     closed = (partials.where(closing).groupBy("bucket_5m", "close_ts")
               .agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes")))
     scored = (closed.withColumn("day", utc_date("bucket_5m")).withColumn("h", utc_hour("bucket_5m"))
               .withColumn("m", utc_minute("bucket_5m"))
-              .join(F.broadcast(baseline), ["day", "h", "m"], "left")
+              .join(bounded_broadcast(baseline), ["day", "h", "m"], "left")
               .withColumn("actual", F.col("successes") / F.col("attempts"))
               .where(F.coalesce(F.col("n_history"), F.lit(0)) >= F.lit(int(min_history)))
               .withColumn("z_score", (F.col("actual") - F.col("baseline"))
@@ -330,7 +308,7 @@ def alert_stream(spark: SparkSession, source: str, store: TableStore, baseline:
     slot, a few hundred rows a day), broadcast to every batch.
     """
     use_utc(spark)
-    stream = deduplicated(payment_stream(spark, source, max_files_per_trigger))
+    stream = payment_stream(spark, source, max_files_per_trigger)
     query = _run(stream, lambda df, bid: alert_batch(store, baseline, df, bid, close_after=close_after),
                  stream_location(spark, "alerts", source, store), trigger_once=wait)
     if wait:
@@ -343,4 +321,4 @@ def read_alerts(store: TableStore) -> DataFrame:
               "z_score double, impact_estimated double, alert_ts timestamp")
     if not store.exists("alerts"):
         return store.spark.createDataFrame([], schema)
-    return store.read("alerts").select(*ALERT_COLUMNS)
+    return store.read("alerts", f"{schema}, batch_id long").select(*ALERT_COLUMNS)

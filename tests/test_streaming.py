@@ -59,10 +59,13 @@ def test_ingest_and_kpi_streams_survive_a_restart(spark, inputs, frames, scratch
     _deliver(frames, landing_dir, 2, 4)
     stream_ops.kpi_stream(spark, landing_dir, store, max_files_per_trigger=1)
     stream_ops.kpi_stream(spark, landing_dir, store, max_files_per_trigger=1)
+    assert diff(stream_ops.read_cube(store).collect(), inputs.kpi.collect()) == []
 
+    store = TableStore(spark, root=f"{scratch_dir}/loaded", database="pw_stream_ingest")
+    stream_ops.ingest_stream(spark, landing_dir, store, max_files_per_trigger=3)
+    stream_ops.ingest_stream(spark, landing_dir, store, max_files_per_trigger=3)
     silver = stream_ops.read_silver(store).select(*PAYMENT_ATTEMPTS.fieldNames())
     assert diff(silver.collect(), inputs.payments.collect()) == []
-    assert diff(stream_ops.read_cube(store).collect(), inputs.kpi.collect()) == []
     quarantine = store.read("payment_quarantine").select("attempt_id", "reason", "event_ts", "user_id", "received_ts")
     assert diff(quarantine.collect(), landing.quarantine_rows(inputs.raw_payments, "attempt_id").collect()) == []
 
@@ -80,7 +83,36 @@ def test_copies_in_different_batches_count_once(spark, scratch_dir):
     stream_ops.kpi_stream(spark, source, store)
     cube = stream_ops.read_cube(store).collect()
     assert [(r["pay_attempts"], r["dau_5m"]) for r in cube] == [(3, 1)]
-    assert stream_ops.read_silver(store).count() == 3
+
+
+def test_files_out_of_order_and_a_copy_days_later(spark, scratch_dir):
+    source = f"{scratch_dir}/landing"
+    store = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_stream_order")
+    for attempt, hour in ((1, 10), (2, 15), (3, 12), (1, 10)):
+        payments(spark, [{"attempt_id": attempt, "event_ts": at(hour, 1), "received_ts": at(hour, 2)}]).coalesce(1).write.mode(
+            "append").parquet(source)
+        stream_ops.ingest_stream(spark, source, store)
+    assert sorted(r["attempt_id"] for r in stream_ops.read_silver(store).collect()) == [1, 2, 3]
+
+
+def test_replay_after_a_lost_partition_gives_the_whole_date(spark, scratch_dir):
+    store = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_stream_replay")
+    first = payments(spark, [{"attempt_id": 1, "event_ts": at(10, 1), "received_ts": at(10, 2)}])
+    second = payments(spark, [{"attempt_id": 2, "event_ts": at(11, 1), "received_ts": at(11, 2)}])
+    stream_ops.kpi_batch(store, first, 0)
+    stream_ops.kpi_batch(store, second, 1)
+    # As if the job had stopped between removing the date's old files and writing the new ones.
+    stream_ops.read_cube(store).where("false").write.mode("overwrite").parquet(store.path("gold_kpi_5m"))
+    stream_ops.kpi_batch(store, second, 1)
+    assert sorted(r["bucket_5m"].hour for r in stream_ops.read_cube(store).collect()) == [10, 11]
+
+
+def test_streams_without_clean_rows_return_empty_tables(spark, scratch_dir):
+    source = f"{scratch_dir}/landing"
+    payments(spark, [{"attempt_id": 1, "event_ts": None, "received_ts": at(10, 2)}]).write.parquet(source)
+    store = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_stream_none")
+    stream_ops.ingest_stream(spark, source, store)
+    assert stream_ops.read_silver(store).count() == 0
 
 
 def test_late_row_updates_its_own_bucket(spark, scratch_dir):
@@ -131,7 +163,7 @@ def test_stream_sinks_are_catalog_tables(spark, scratch_dir):
         "append").parquet(source)
     stream_ops.kpi_stream(spark, source, store)
     assert spark.table("pw_stream_catalog.gold_kpi_5m").count() == 2
-    assert spark.table("pw_stream_catalog.silver_payments").count() == 2
+    assert spark.table("pw_stream_catalog.cube_pairs").count() == 2
 
 
 def test_resume_after_the_catalog_is_lost(spark, inputs, frames, scratch_dir):
