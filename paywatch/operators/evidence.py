@@ -140,65 +140,38 @@ def rca_prompt(incidents: DataFrame, evidence: DataFrame) -> DataFrame:
     return per_incident.select("incident", prompt.alias("prompt"))
 
 
-REPORT_TEMPLATE = """# Incident postmortem (draft)
-
-## 1. What happened
-Payment success dropped during **%s to %s** (UTC): %s flagged five-minute buckets against the same times of day over the previous seven days. Estimated impact: %s.
-
-## 2. Impact
-- Metrics: payment success rate, revenue
-- Estimated impact: %s
-- Affected payers: %s of %s active payers on the days touched (%s%%)
-
-## 3. Root causes
-%s
-
-## 4. Mitigation
-%s
-
-## 5. Follow-up
-%s
-
-## 6. Owner and timeline
-- Owner: to be assigned
-- Detected: %s
-- Resolved: to be filled in
-- Report generated: %s UTC
----
-*Draft built from the monitoring tables; review before publishing.*"""
-
-
 def incident_report(incidents: DataFrame, share: DataFrame, cards: DataFrame, actions: DataFrame,
                     report_ts) -> DataFrame:
-    """One Markdown postmortem per incident from its window, impact, payer share, causes and actions.
+    """One Markdown report per incident: its figures in one table, its ranked causes with their actions in another.
 
-    An incident without causes says so in the cause, mitigation and follow-up
-    sections. ``report_ts`` is a UTC instant given by the caller; the clock is never read.
+    Every value in the text is computed: nothing is left for the reader to fill
+    in. An incident without causes says so. ``report_ts`` is a UTC instant given
+    by the caller; the clock is never read.
     """
-    card_rows = cards.join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"],
-                           "left")
-    cause_line = F.format_string("- **#%d %s**: %s, %s excess failures (evidence: %s)", F.col("rank"),
-                                 F.col("family"), null_label(F.col("cause")), fixed4(F.col("excess_failures")),
-                                 F.col("source_table"))
-    mitigation_line = F.format_string("- #%d: %s", F.col("rank"),
-                                      F.coalesce(F.col("mitigation"), F.lit("no matching rule; investigate manually")))
-    follow_line = F.format_string("- #%d: %s", F.col("rank"),
-                                  F.coalesce(F.col("follow_up"), F.lit("none recorded")))
-    per_incident = card_rows.groupBy("incident").agg(
-        F.collect_list(F.struct("rank", cause_line.alias("text"))).alias("causes"),
-        F.collect_list(F.struct("rank", mitigation_line.alias("text"))).alias("mitigations"),
-        F.collect_list(F.struct("rank", follow_line.alias("text"))).alias("follow_ups"))
-    base = (incidents.join(share.select("incident", "affected", "dau", "share"), "incident", "left")
-            .join(per_incident, "incident", "left"))
-    none = F.lit("- none found")
-    ts_fmt = "yyyy-MM-dd HH:mm:ss"
-    report = F.format_string(
-        REPORT_TEMPLATE,
-        format_utc("window_start", ts_fmt), format_utc("window_end", ts_fmt), F.col("n_buckets").cast("string"),
-        fixed4(F.col("impact")), fixed4(F.col("impact")),
-        null_label(F.col("affected")), null_label(F.col("dau")), fixed4(F.col("share") * F.lit(100.0)),
-        F.coalesce(_sorted_join(F.col("causes"), "\n"), none),
-        F.coalesce(_sorted_join(F.col("mitigations"), "\n"), none),
-        F.coalesce(_sorted_join(F.col("follow_ups"), "\n"), none),
-        format_utc("window_start", ts_fmt), format_utc(ts_lit(report_ts), "yyyy-MM-dd HH:mm"))
+    minute = "yyyy-MM-dd HH:mm"
+    cell = lambda value: F.regexp_replace(F.coalesce(value.cast("string"), F.lit("-")), r"\s*[|\n]\s*", " / ")
+    row = lambda *values: F.concat(F.lit("| "), F.concat_ws(" | ", *map(cell, values)), F.lit(" |"))
+
+    matched = cards.join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"], "left")
+    cause = row(F.col("rank"), F.concat_ws(" ", F.regexp_replace("family", "_", " "), null_label(F.col("cause"))),
+                fixed4(F.col("excess_failures")), F.col("mitigation"), F.col("follow_up"))
+    causes = matched.groupBy("incident").agg(F.collect_list(F.struct("rank", cause.alias("text"))).alias("causes"))
+
+    minutes = F.floor((F.unix_micros("window_end") - F.unix_micros("window_start")) / 60_000_000)
+    players = F.concat(null_label(F.col("affected")), F.lit(" of "), null_label(F.col("dau")), F.lit(", "),
+                       fixed4(F.col("share") * F.lit(100.0)), F.lit("%"))
+    figures = (("From (UTC)", format_utc("window_start", minute)), ("To (UTC)", format_utc("window_end", minute)),
+               ("Minutes", minutes), ("Flagged buckets", F.col("n_buckets")), ("Estimated loss", fixed4(F.col("impact"))),
+               ("Paying players inside", players))
+    found = F.concat(F.lit("| Rank | Cause | Excess failures | Do now | Do later |\n| --- | --- | --- | --- | --- |\n"),
+                     _sorted_join(F.col("causes"), "\n"))
+    report = F.concat_ws(
+        "\n",
+        F.concat(F.lit("# Payments failing from "), format_utc("window_start", minute)),
+        F.lit("\n| Figure | Value |\n| --- | --- |"),
+        *(row(F.lit(name), value) for name, value in figures),
+        F.lit("\n## Likely causes\n"),
+        F.coalesce(found, F.lit("No slice or error code failed more often than on the days before.")),
+        F.concat(F.lit("\nAs of "), format_utc(ts_lit(report_ts), minute), F.lit(" UTC")))
+    base = incidents.join(share.select("incident", "affected", "dau", "share"), "incident", "left").join(causes, "incident", "left")
     return base.select("incident", report.alias("report"))

@@ -66,15 +66,16 @@ def test_report_sections(spark):
         "incident timestamp, rank int, family string, rule_id long, mitigation string, follow_up string")
     report = evidence.incident_report(incidents, share, cards, actions,
                                       dt.datetime(2026, 2, 11, 8, 30, tzinfo=UTC)).first()["report"]
-    for heading in ("## 1. What happened", "## 2. Impact", "## 3. Root causes", "## 4. Mitigation",
-                    "## 5. Follow-up", "## 6. Owner and timeline"):
-        assert heading in report
-    assert "**2026-02-10 10:05:00 to 2026-02-10 10:15:00**" in report
-    assert "Affected payers: 12 of 300" in report and "(4.0000%)" in report
-    causes = report.split("## 3. Root causes\n")[1].split("\n\n")[0].splitlines()
-    assert causes[0].startswith("- **#1 error_code**: TOKEN_EXPIRED") and causes[1].startswith("- **#2 region**")
-    assert "- #1: Force a token refresh" in report and "- #2: no matching rule" in report
-    assert "Report generated: 2026-02-11 08:30 UTC" in report
+    lines = report.splitlines()
+    assert lines[0] == "# Payments failing from 2026-02-10 10:05"
+    assert {"| To (UTC) | 2026-02-10 10:15 |", "| Minutes | 10 |", "| Flagged buckets | 2 |", "| Estimated loss | 1234.5000 |",
+            "| Paying players inside | 12 of 300, 4.0000% |"} <= set(lines)
+    causes = [x for x in lines if x.startswith(("| 1 ", "| 2 "))]
+    assert causes == ["| 1 | error code TOKEN_EXPIRED | 9.0000 | Force a token refresh | - |",
+                      "| 2 | region SG / iOS / 1.3.0 | 7.5000 | - | - |"]
+    assert lines[-1] == "As of 2026-02-11 08:30 UTC"
+    bare = evidence.incident_report(incidents, share, cards.where("false"), actions, dt.datetime(2026, 2, 11, tzinfo=UTC)).first()["report"]
+    assert "No slice or error code failed more often" in bare
 
 
 def test_text_times_ignore_the_session_zone(spark):
