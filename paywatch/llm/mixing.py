@@ -48,25 +48,26 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     return limits.withColumn("target", target).select("source", "source_size", "target")
 
 
-def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                odds_col: str | None = None, seed: int = 11) -> DataFrame:
-    """Return ``(id, source, size, source_size, target, copies, taken)`` of every row of ``documents``.
+def _rank(id_col: Column, odds: Column, seed: int) -> Column:
+    """Odds of the number drawn for a document by its odds of inclusion, on a scale from 0 to 1; null where none are drawn."""
+    drawn = (F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    rank = drawn / (1 - drawn) / (F.col("part") / (1 - F.col("part")) * odds)
+    return F.when(F.col("part") > 0, F.coalesce(rank / (1 + rank), F.lit(1.0)))
 
-    ``size`` is the document's number of words, ``copies`` how often the mix
-    holds it, ``taken`` the words it gives. A source's taken words come as near
-    its ``target`` as one document more or less allows. ``odds_col`` names a positive
-    number that multiplies a document's odds of inclusion; without it all
-    documents of a source have the same.
 
-    A null text has no words; a null source is a source of its own. Documents
-    without words cost nothing and are drawn like others, but a source without
-    any word takes none. Rows that repeat an id are drawn together. Other
-    columns are ignored; an empty table gives an empty result.
+def _drawn(rank: Column, id_col: Column) -> Column:
+    """Whether a document comes before its source's cut."""
+    return F.coalesce((rank < F.col("cut_rank")) | ((rank == F.col("cut_rank")) & (id_col <= F.col("cut_id"))), F.lit(False))
+
+
+def source_cuts(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int) -> DataFrame:
+    """Return, for each source of ``sizes(id, source, size, odds)``, what decides on its documents.
+
+    These are the number of whole copies of every document, the rank and id of
+    the last document drawn in order, and the id of the one that fills the gap.
+    With one row for each source, they can be joined to the documents without
+    moving any text.
     """
-    sizes = materialize(documents.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        (F.col(odds_col).cast("double") if odds_col else F.lit(1.0)).alias("odds")), "sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(ratio + 1e-12)
@@ -74,51 +75,79 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("source").alias("of"), "source_size", "target", whole.alias("whole"),
         F.greatest(ratio - whole, F.lit(0.0)).alias("part"),
         (F.col("target") - whole * F.col("source_size")).alias("rest")), "targets")
-
-    drawn = (F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rank = drawn / (1 - drawn) / (F.col("part") / (1 - F.col("part")) * F.col("odds"))
-    ranked = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "rank", F.when(F.col("part") > 0, F.coalesce(rank / (1 + rank), F.lit(1.0))))
+    same = F.col("source").eqNullSafe(F.col("of"))
+    ranked = sizes.join(targets, same).where("part > 0").select(
+        "of", "id", "size", "rest", _rank(F.col("id"), F.col("odds"), seed).alias("rank"))
     ranked = ranked.withColumn("step", F.floor(F.col("rank") * RANK_STEPS))
 
-    # The step in which the words of the ranked documents reach what is left of the target.
-    steps = ranked.where("part > 0").groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
+    # The step of the scale in which the words of the ranked documents reach what is left of the target.
+    steps = ranked.groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     running = F.sum("words").over(Window.partitionBy("of").orderBy("step"))
-    last = steps.withColumn("before", running - F.col("words")).where("before < rest").groupBy("of").agg(
-        F.max(F.struct("step", "before")).alias("last"))
-    last = materialize(last.select(F.col("of").alias("last_of"), F.col("last.step").alias("last_step"), F.col("last.before").alias("before")), "last")
-    ranked = ranked.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left")
+    last = materialize(steps.withColumn("before", running - F.col("words")).where("before < rest").groupBy("of").agg(
+        F.max(F.struct("step", "before")).alias("last")).select(F.col("of").alias("last_of"), "last"), "last")
 
     # Within that step single documents are ordered, and taken while they fit as a whole.
-    split = F.coalesce(F.col("step") == F.col("last_step"), F.lit(False))
+    close = ranked.join(last, F.col("of").eqNullSafe(F.col("last_of")) & (F.col("step") == F.col("last.step")))
     running = F.sum("size").over(Window.partitionBy("of").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sure = ranked.where(~split).withColumn("drawn", F.coalesce(F.col("step") < F.col("last_step"), F.lit(False)))
-    close = ranked.where(split).withColumn("drawn", F.col("before") + running <= F.col("rest"))
-    drawn = materialize(sure.unionByName(close).drop("of", "last_of", "last_step", "before", "step", "odds"), "drawn")
+    fitting = close.withColumn("used", F.col("last.before") + running).where("used <= rest").groupBy("of").agg(
+        F.max(F.struct("rank", "id", "used")).alias("cut")).select(F.col("of").alias("cut_of"), "cut")
+    cuts = targets.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").join(
+        fitting, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
+        "of", "source_size", "target", "whole", "part",
+        F.coalesce("cut.rank", F.col("last.step") / RANK_STEPS).alias("cut_rank"), F.col("cut.id").alias("cut_id"),
+        (F.col("rest") - F.coalesce("cut.used", "last.before")).alias("missing"))
+    cuts = materialize(cuts, "cuts")
 
     # One more place goes to the document, of those not drawn, that fills best what is still missing.
-    missing = materialize(drawn.where("part > 0").groupBy("source").agg(
-        (F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing")), "missing").select(
-        F.col("source").alias("of"), "missing")
-    off = F.abs(F.col("size") - F.col("missing"))
-    last = drawn.where("part > 0 and not drawn").join(missing, F.col("source").eqNullSafe(F.col("of"))).where(
-        off < F.col("missing")).groupBy("source").agg(F.min(F.struct(off, "rank", "id")).alias("best"))
-    last = materialize(last.select(F.col("source").alias("of"), F.col("best.id").alias("last_id")), "last")
-    added = F.coalesce(F.col("id") == F.col("last_id"), F.lit(False)) & ~F.col("drawn")
-    return drawn.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "id", "source", "size", "source_size", "target",
-        (F.col("whole") + (F.col("drawn") | added).cast("long")).alias("copies")).withColumn("taken", F.col("copies") * F.col("size"))
+    rank, off = _rank(F.col("id"), F.col("odds"), seed), F.abs(F.col("size") - F.col("missing"))
+    gap = sizes.join(cuts, same).where((F.col("part") > 0) & ~_drawn(rank, F.col("id")) & (off < F.col("missing"))).groupBy("of").agg(
+        F.min(F.struct(off, rank, "id")).alias("best")).select(F.col("of").alias("gap_of"), F.col("best.id").alias("gap_id"))
+    return materialize(cuts.join(gap, F.col("of").eqNullSafe(F.col("gap_of")), "left").drop("gap_of", "missing"), "cuts")
+
+
+def _copies(id_col: Column, odds: Column, seed: int) -> Column:
+    """Copies of a document that is joined to its source's cut."""
+    more = _drawn(_rank(id_col, odds, seed), id_col) | F.coalesce(id_col == F.col("gap_id"), F.lit(False))
+    return F.coalesce(F.col("whole") + more.cast("long"), F.lit(0)).cast("long")
+
+
+def _sizes(documents: DataFrame, id_col: str, text_col: str, source_col: str, odds_col: str | None) -> DataFrame:
+    return materialize(documents.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        (F.col(odds_col).cast("double") if odds_col else F.lit(1.0)).alias("odds")), "sizes")
+
+
+def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
+                odds_col: str | None = None, seed: int = 11) -> DataFrame:
+    """Return ``(id, source, size, source_size, target, copies, taken)`` of every row of ``documents``.
+
+    ``size`` is the document's number of words, ``copies`` how often the mix
+    holds it, ``taken`` the words it gives. A source's taken words come as near
+    its ``target`` as one document more or less allows. ``odds_col`` names a positive
+    number that multiplies a document's odds of inclusion; without it all
+    documents of a source have the same.
+
+    A null text has no words; a null source is a source of its own. Documents
+    without words cost nothing and are drawn like others, but a source without
+    any word takes none. Rows that repeat an id are drawn together. Other
+    columns are ignored; an empty table gives an empty result.
+    """
+    sizes = _sizes(documents, id_col, text_col, source_col, odds_col)
+    cuts = source_cuts(sizes, weights, share, most, seed)
+    return sizes.join(cuts, F.col("source").eqNullSafe(F.col("of"))).select(
+        "id", "source", "size", "source_size", "target", _copies(F.col("id"), F.col("odds"), seed).alias("copies")).withColumn(
+        "taken", F.col("copies") * F.col("size"))
 
 
 def repeat_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                     weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+                     weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 11) -> DataFrame:
     """Return the rows of ``documents`` as often as the mix holds them, with all their columns.
 
-    Rows without id are not drawn and stay once.
+    Rows without id are drawn together.
     """
-    mix = mix_sources(documents.where(F.col(id_col).isNotNull()), id_col, text_col, source_col, weights, share, most)
-    copies = materialize(mix.select(F.col("id").alias("mixed_id"), F.col("copies").alias("mixed_copies")).distinct(), "copies")
+    cuts = source_cuts(_sizes(documents, id_col, text_col, source_col, None), weights, share, most, seed)
     rows = documents.select(F.struct("*").alias("row"))
-    times = F.when(F.col("row")[id_col].isNull(), 1).otherwise(F.coalesce("mixed_copies", F.lit(0))).cast("int")
-    return rows.join(copies, F.col("row")[id_col] == F.col("mixed_id"), "left").select(
-        "row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+    copies = _copies(F.col("row")[id_col], F.lit(1.0), seed).cast("int")
+    return rows.join(cuts, F.col("row")[source_col].eqNullSafe(F.col("of"))).select(
+        "row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
