@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.operators.scope import window_buckets
+
 FEED_COLUMNS = ("metric", "actual", "baseline", "z_score", "impact_estimated")
 
 
@@ -39,3 +41,13 @@ def incident_summary(anomalies: DataFrame) -> DataFrame:
     return flagged(anomalies).agg(F.min("bucket_5m").alias("window_start"),
                                   F.max("bucket_5m").alias("window_end"),
                                   F.sum("impact_estimated").cast("double").alias("estimated_impact"))
+
+
+def marked_trend(trend: DataFrame, anomalies: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The KPI trend with each bucket's flags and the incident it lies in, flagged itself or not."""
+    flags = flagged(anomalies).groupBy(F.col("bucket_5m").alias("time_bucket")).agg(
+        F.max(F.col("metric") == "pay_success_rate").alias("rate"), F.max(F.col("metric") == "revenue").alias("revenue_low"))
+    inside = window_buckets(incidents, "incident").select(F.col("bucket_5m").alias("time_bucket"), "incident")
+    return (trend.join(flags, "time_bucket", "left").join(inside, "time_bucket", "left")
+            .select(*trend.columns, F.coalesce("rate", F.lit(False)).alias("rate_flagged"),
+                    F.coalesce("revenue_low", F.lit(False)).alias("revenue_flagged"), "incident"))

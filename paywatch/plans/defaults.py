@@ -11,6 +11,10 @@ WINDOW_END = dt.datetime(2026, 2, 11, 14, 0, 0, tzinfo=UTC)
 # Date whose previous day 10:00-11:00 the root-cause assistant inspects.
 AS_OF = dt.date(2026, 2, 12)
 
+# Range searched for outages.
+MONITOR_SINCE = dt.datetime(2026, 2, 2, 0, 0, 0, tzinfo=UTC)
+MONITOR_UNTIL = dt.datetime(2026, 2, 16, 0, 0, 0, tzinfo=UTC)
+
 # Slice and window of the drill-down chart.
 TREND_SLICE = {"platform": "iOS", "app_version": "1.3.0", "region": "SG"}
 TREND_START = dt.datetime(2026, 2, 11, 12, 0, 0, tzinfo=UTC)

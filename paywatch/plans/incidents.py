@@ -12,8 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywatch.operators import anomaly, causes, evidence, incidents
-from paywatch.operators.scope import comparison_scope
+from paywatch.operators import anomaly, causes, checkouts, evidence, impact, incidents
+from paywatch.operators.scope import comparison_scope, window_buckets
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.inputs import Inputs
@@ -161,3 +161,35 @@ def rca_fetch_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five evidence sections of the in-sample gold anomaly table."""
     inputs = Inputs(spark, data_dir)
     return evidence.fetch_evidence(anomaly.anomaly_table(inputs.totals))
+
+
+def revenue_drop_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, success rate and purchase size as the parts of each incident's change in revenue."""
+    p = IncidentPipeline(spark, data_dir)
+    buckets = materialize(impact.shifted_buckets(p.incidents, p.days), "shifted")
+    payments = p.inputs.payments_in_buckets(buckets, columns=("event_ts", "currency", "payment_status", "amount"))
+    return impact.revenue_drop_drivers(buckets, payments)
+
+
+def _incident_payments(p: IncidentPipeline, *columns: str) -> DataFrame:
+    return p.inputs.payments_in_buckets(window_buckets(p.incidents, "incident"), columns=("event_ts", "user_id", "payment_status", *columns))
+
+
+def incident_payment_recovery(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Players with failed payments in each incident, and how many of them paid afterwards."""
+    p = IncidentPipeline(spark, data_dir)
+    return impact.incident_payment_recovery(p.incidents, _incident_payments(p, "currency", "amount"), p.inputs.loadable_payments, hours)
+
+
+def failure_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patterns of the gateway's messages in each incident, with the new ones marked."""
+    p = IncidentPipeline(spark, data_dir)
+    return impact.failure_message_patterns(p.incidents, _incident_payments(p, "error_message"), p.inputs.loadable_payments)
+
+
+def incident_device_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rate of each device model during an incident against earlier days."""
+    p = IncidentPipeline(spark, data_dir)
+    scope = materialize(comparison_scope(p.incidents, "incident", p.days), "scope")
+    payments = p.inputs.payments_in_buckets(scope, columns=("event_ts", "payment_status"))
+    return checkouts.incident_device_failures(scope, payments, p.inputs.raw("checkouts"))

@@ -593,6 +593,140 @@ PROVIDER_ERROR_MATRIX = _with(*DETECT, EARLIER_BUCKETS, PROVIDER_PHASES, PROVIDE
 FROM base"""
 
 
+_CLEAN = "clean AS (SELECT DISTINCT * FROM payment_attempts WHERE event_ts IS NOT NULL AND user_id IS NOT NULL)"
+_INCIDENTS = f"incidents AS ({ANOMALY_INTERVALS})"
+
+PAYMENT_OUTAGES = f"""
+WITH {_CLEAN},
+grid AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-02 00:00:00+00', TIMESTAMPTZ '2026-02-15 23:55:00+00', INTERVAL 5 MINUTE)) AS b),
+counted AS (SELECT b, count(event_ts) AS n FROM grid LEFT JOIN clean ON event_ts >= b AND event_ts < b + INTERVAL 5 MINUTE GROUP BY b),
+history AS (
+  SELECT a.b, a.n, count(p.b) AS days, avg(p.n) AS mean, stddev_samp(p.n) AS dev
+  FROM counted a LEFT JOIN counted p ON p.b IN (a.b - INTERVAL 24 HOUR, a.b - INTERVAL 48 HOUR, a.b - INTERVAL 72 HOUR,
+    a.b - INTERVAL 96 HOUR, a.b - INTERVAL 120 HOUR, a.b - INTERVAL 144 HOUR, a.b - INTERVAL 168 HOUR)
+  GROUP BY a.b, a.n),
+scored AS (
+  SELECT b, n, days, CASE WHEN days >= 5 THEN mean END AS expected,
+         CASE WHEN days >= 5 THEN (n - mean) / greatest(dev, sqrt(mean), 1e-9) END AS z FROM history),
+judged AS (SELECT *, coalesce(z < -3, false) AS out FROM scored)
+SELECT b AS bucket_5m, n AS attempts, days::INT AS n_history, expected, z AS z_score, out AS is_outage,
+       CASE WHEN out THEN (SELECT max(c.b) + INTERVAL 5 MINUTE FROM judged c WHERE NOT c.out AND c.b < j.b) END AS outage_start
+FROM judged j
+"""
+
+VERSION_ROLLOUT_HEALTH = f"""
+WITH {_CLEAN},
+r AS (SELECT *, lower(trim(platform)) AS p, lower(trim(app_version)) AS v FROM app_releases WHERE released_at IS NOT NULL),
+watch AS (SELECT a.*, (SELECT min(b.released_at) FROM r b WHERE b.p = a.p AND b.released_at > a.released_at) AS stop FROM r a),
+previous AS (
+  SELECT a.release_id, b.v AS pv, b.app_version AS previous_version FROM r a
+  JOIN r b ON b.p = a.p AND b.v <> a.v AND b.released_at < a.released_at
+  QUALIFY row_number() OVER (PARTITION BY a.release_id ORDER BY b.released_at DESC, b.release_id DESC) = 1),
+pay AS (SELECT event_ts, payment_status, lower(trim(platform)) AS p, lower(trim(app_version)) AS v,
+               floor(epoch(event_ts) / 3600)::BIGINT AS hour FROM clean),
+seen AS (
+  SELECT release_id, hour, pay.v = pv AS old, count(*) AS n, count(*) FILTER (payment_status = 'success') AS s
+  FROM watch JOIN previous USING (release_id) JOIN pay ON pay.p = watch.p AND pay.v IN (watch.v, pv)
+  WHERE event_ts >= released_at AND (stop IS NULL OR event_ts < stop) GROUP BY ALL),
+daily AS (
+  SELECT a.release_id, a.hour // 24 AS d, sum(a.n) AS n, sum(a.s) AS s, coalesce(sum(b.n), 0) AS pn, coalesce(sum(b.s), 0) AS ps
+  FROM seen a LEFT JOIN seen b ON b.release_id = a.release_id AND b.hour = a.hour AND b.old WHERE NOT a.old GROUP BY ALL)
+SELECT release_id, DATE '1970-01-01' + d::INT AS day, platform, app_version, previous_version, n::BIGINT AS attempts, s::BIGINT AS success,
+       s / n AS success_rate, pn::BIGINT AS previous_attempts, ps::BIGINT AS previous_success, ps / nullif(pn, 0) AS previous_success_rate,
+       s / n - ps / nullif(pn, 0) AS rate_change
+FROM daily JOIN watch USING (release_id) JOIN previous USING (release_id)
+"""
+
+REVENUE_DROP_DRIVERS = f"""
+WITH {_CLEAN}, {_INCIDENTS},
+spans AS (SELECT incident, k, window_start - to_hours(24 * k::INT) AS lo, window_end - to_hours(24 * k::INT) AS hi FROM incidents, range(8) t(k)),
+x AS (
+  SELECT incident, k, currency, count(*) AS n, count(*) FILTER (payment_status = 'success') AS s,
+         coalesce(sum(amount) FILTER (payment_status = 'success'), 0) AS r
+  FROM spans JOIN clean ON event_ts >= lo AND event_ts < hi GROUP BY ALL),
+d AS (SELECT incident, nullif(count(DISTINCT k) FILTER (k > 0), 0) AS days FROM x GROUP BY incident),
+m AS (
+  SELECT incident, currency, coalesce(sum(n) FILTER (k = 0), 0) AS n, coalesce(sum(s) FILTER (k = 0), 0) AS s,
+         coalesce(sum(r) FILTER (k = 0), 0) AS r, coalesce(sum(n) FILTER (k > 0), 0) / days AS n0,
+         coalesce(sum(s) FILTER (k > 0), 0) / days AS s0, coalesce(sum(r) FILTER (k > 0), 0) / days AS r0
+  FROM x JOIN d USING (incident) GROUP BY incident, currency, days)
+SELECT incident, currency, r AS revenue, r0 AS earlier_revenue, round(r - r0, 4) AS revenue_change,
+       CASE WHEN s0 > 0 THEN round((n - n0) * r0 / n0, 4) END AS traffic_effect,
+       CASE WHEN s0 > 0 THEN round((s - n * s0 / n0) * r0 / s0, 4) END AS success_effect,
+       CASE WHEN s0 > 0 THEN round(r - s * r0 / s0, 4) END AS price_effect
+FROM m
+"""
+
+INCIDENT_PAYMENT_RECOVERY = f"""
+WITH {_CLEAN}, {_INCIDENTS},
+failed AS (SELECT incident, user_id, currency, event_ts, coalesce(amount, 0) AS amount FROM incidents
+           JOIN clean ON event_ts >= window_start AND event_ts < window_end AND payment_status = 'fail'),
+players AS (SELECT incident, user_id, max(event_ts) AS last FROM failed GROUP BY ALL),
+paid AS (SELECT DISTINCT p.incident, p.user_id FROM players p JOIN clean c ON c.user_id = p.user_id
+         WHERE c.payment_status = 'success' AND c.event_ts > last AND c.event_ts <= last + INTERVAL 24 HOUR)
+SELECT f.incident, currency, count(DISTINCT f.user_id) AS affected_users, count(DISTINCT p.user_id) AS recovered_users,
+       sum(amount) AS failed_amount, coalesce(sum(amount) FILTER (p.user_id IS NULL), 0) AS lost_amount
+FROM failed f LEFT JOIN paid p ON p.incident = f.incident AND p.user_id = f.user_id GROUP BY ALL
+"""
+
+FAILURE_MESSAGE_PATTERNS = f"""
+WITH {_CLEAN}, {_INCIDENTS},
+told AS (SELECT user_id, event_ts, regexp_replace(regexp_extract(error_message, '^[^\\r\\n]*'), '[0-9]+', '#', 'g') AS pattern
+         FROM clean WHERE payment_status = 'fail' AND error_message IS NOT NULL),
+found AS (SELECT incident, window_start, pattern, count(*) AS cnt, count(DISTINCT user_id) AS users, min(event_ts) AS first_seen
+          FROM incidents JOIN told ON event_ts >= window_start AND event_ts < window_end GROUP BY ALL)
+SELECT incident, pattern, cnt, users, cnt / sum(cnt) OVER (PARTITION BY incident) AS share, first_seen,
+       NOT EXISTS (SELECT 1 FROM told t WHERE t.pattern = f.pattern AND t.event_ts < f.window_start) AS is_new
+FROM found f
+"""
+
+CHECKOUT_RECONCILIATION = """
+WITH seen AS (
+  SELECT attempt_id, count(*) AS checkouts, min(opened_at) AS opened_at, bool_or(coalesce(lower(trim(outcome)) = 'delivered', false)) AS got
+  FROM (SELECT DISTINCT * FROM checkouts WHERE attempt_id IS NOT NULL) GROUP BY attempt_id),
+pay AS (SELECT DISTINCT attempt_id AS id, event_ts, user_id, amount, currency,
+               coalesce(lower(trim(payment_status)) = 'success', false) AS paid FROM payment_attempts)
+SELECT attempt_id, CASE WHEN id IS NULL THEN 'delivered_unknown_attempt' WHEN paid THEN 'paid_not_delivered' ELSE 'delivered_not_paid' END AS issue,
+       checkouts, opened_at, event_ts, user_id, amount, currency
+FROM seen LEFT JOIN pay ON id = attempt_id WHERE got <> coalesce(paid, false)
+"""
+
+INCIDENT_DEVICE_FAILURES = f"""
+WITH {_CLEAN}, {_INCIDENTS},
+device AS (SELECT DISTINCT ON (attempt_id) attempt_id, device_model FROM checkouts WHERE attempt_id IS NOT NULL
+           ORDER BY attempt_id, opened_at NULLS LAST, checkout_id),
+hit AS (
+  SELECT DISTINCT incident, k = 0 AS now, attempt_id, coalesce(payment_status, '') <> 'success' AS failed FROM incidents, range(8) t(k), clean
+  WHERE event_ts >= window_start - to_hours(24 * k::INT) AND event_ts < window_end - to_hours(24 * k::INT)),
+overall AS (SELECT incident, avg(failed::INT) FILTER (NOT now) AS rate FROM hit GROUP BY incident),
+counted AS (
+  SELECT incident, device_model, count(*) FILTER (now) AS n, count(*) FILTER (now AND failed) AS f,
+         count(*) FILTER (NOT now) AS n0, count(*) FILTER (NOT now AND failed) AS f0
+  FROM hit LEFT JOIN device USING (attempt_id) GROUP BY incident, device_model)
+SELECT incident, device_model, n AS attempts, f AS failures, f / n AS fail_rate, n0 AS earlier_attempts, f0 AS earlier_failures,
+       coalesce(f0 / nullif(n0, 0), rate) AS earlier_fail_rate, f - n * coalesce(f0 / nullif(n0, 0), rate) AS excess_failures
+FROM counted JOIN overall USING (incident) WHERE n > 0
+"""
+
+ALERT_REVIEW = f"""
+WITH alerts AS ({STREAM_ANOMALY_ALERTS}), {_INCIDENTS},
+met AS (SELECT incident, window_start, impact, bucket_5m, alert_ts FROM incidents
+        FULL JOIN alerts ON bucket_5m >= window_start AND bucket_5m < window_end)
+SELECT coalesce(window_start, bucket_5m) AS started,
+       CASE WHEN incident IS NULL THEN 'false_alarm' WHEN count(alert_ts) > 0 THEN 'alerted' ELSE 'missed' END AS outcome,
+       count(alert_ts) AS alerts, min(alert_ts) AS first_alert_ts,
+       (epoch_us(min(alert_ts)) - epoch_us(coalesce(window_start, bucket_5m))) / 6e7 AS delay_minutes, impact
+FROM met GROUP BY incident, coalesce(window_start, bucket_5m), impact
+"""
+
+REFRESH_DASHBOARD = f"""
+WITH trend AS ({DASHBOARD_TREND}), scores AS ({ROLLING_ANOMALY}), {_INCIDENTS}
+SELECT t.*, EXISTS (SELECT 1 FROM scores s WHERE s.bucket_5m = time_bucket AND metric = 'pay_success_rate' AND is_anomaly) AS rate_flagged,
+       EXISTS (SELECT 1 FROM scores s WHERE s.bucket_5m = time_bucket AND metric = 'revenue' AND is_anomaly) AS revenue_flagged, incident
+FROM trend t LEFT JOIN incidents ON time_bucket >= window_start AND time_bucket < window_end
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -658,4 +792,13 @@ def reference_queries() -> dict[str, str]:
         "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
         "incident_metric_series": INCIDENT_METRIC_SERIES,
         "provider_error_matrix": PROVIDER_ERROR_MATRIX,
+        "refresh_dashboard": REFRESH_DASHBOARD,
+        "version_rollout_health": VERSION_ROLLOUT_HEALTH,
+        "revenue_drop_drivers": REVENUE_DROP_DRIVERS,
+        "payment_outages": PAYMENT_OUTAGES,
+        "incident_payment_recovery": INCIDENT_PAYMENT_RECOVERY,
+        "failure_message_patterns": FAILURE_MESSAGE_PATTERNS,
+        "checkout_reconciliation": CHECKOUT_RECONCILIATION,
+        "incident_device_failures": INCIDENT_DEVICE_FAILURES,
+        "alert_review": ALERT_REVIEW,
     }

@@ -6,7 +6,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywatch.operators import anomaly
+from paywatch.operators import anomaly, impact
+from paywatch.plans.incidents import IncidentPipeline
 from paywatch.plans.inputs import Inputs
 from paywatch.schemas import PAYMENT_ATTEMPTS
 from paywatch.sources.store import TableStore
@@ -51,3 +52,9 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, store: TableStore
     baseline = store.overwrite(anomaly.alert_baseline(Inputs(spark, data_dir).totals), "alert_baseline")
     stream_ops.alert_stream(spark, source, store, baseline)
     return stream_ops.read_alerts(store)
+
+
+def alert_review(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Set the alerts of the stream against the incidents found afterwards."""
+    alerts = stream_anomaly_alerts(spark, data_dir, store)
+    return impact.alert_review(IncidentPipeline(spark, data_dir).incidents, alerts)

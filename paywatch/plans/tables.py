@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.functions.time import time_bucket, utc_date
-from paywatch.operators import anomaly, causes
+from paywatch.operators import anomaly, causes, dashboard, incidents
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.incidents import IncidentPipeline
@@ -144,10 +144,27 @@ def incident_triage(spark: SparkSession, data_dir: str, store: TableStore | None
     """
     store = _store(spark, store)
     p = IncidentPipeline(spark, data_dir)
-    incidents = store.overwrite(p.incidents, "incidents")
+    found = store.overwrite(p.incidents, "incidents")
     cards = store.overwrite(p.cards, "root_cause_cards")
     actions = store.overwrite(causes.recommended_actions(cards, p.inputs.action_rules), "recommended_actions")
-    return (incidents.join(cards, "incident")
+    return (found.join(cards, "incident")
             .join(actions.select("incident", "rank", "mitigation", "follow_up"), ["incident", "rank"], "left")
             .select("incident", "window_start", "window_end", "impact", "rank", "family", "cause",
                     "excess_failures", "mitigation", "follow_up"))
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild the silver and gold tables once, and serve the overview dashboard from them.
+
+    Each table is built from the one stored before it, so the landing data are
+    read once. The anomaly feed and summary are stored too; the result is the
+    KPI trend with its flags and incidents.
+    """
+    store = _store(spark, store)
+    ingest_payments(spark, data_dir, store)
+    cube = store.overwrite(_by_bucket_date(kpi_ops.kpi_5m(store.read("silver_payments"))), "gold_kpi_5m", "bucket_date")
+    totals = kpi_ops.kpi_overall(cube)
+    scores = store.overwrite(_by_bucket_date(anomaly.rolling_anomaly(totals)), "gold_anomaly", "bucket_date")
+    store.overwrite(dashboard.anomaly_feed(scores), "anomaly_feed")
+    store.overwrite(dashboard.anomaly_summary(scores, totals), "anomaly_summary")
+    return dashboard.marked_trend(kpi_ops.kpi_trend(cube), scores, incidents.anomaly_intervals(scores))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywatch.functions.time import day_before_window
-from paywatch.operators import anomaly, dashboard, drilldown, kpi
+from paywatch.functions.time import align_up, day_before_window, in_window
+from paywatch.operators import anomaly, checkouts, dashboard, drilldown, kpi, outages, releases
 from paywatch.plans import defaults
 from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
+from paywatch.sources import landing
 
 
 def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +171,22 @@ def rca_provider_slices_yesterday(spark: SparkSession, data_dir: str, as_of=defa
 
 def rca_error_codes_yesterday(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     return error_code_ranking(spark, data_dir, *day_before_window(as_of))
+
+
+def payment_outages(spark: SparkSession, data_dir: str, since=defaults.MONITOR_SINCE, until=defaults.MONITOR_UNTIL) -> DataFrame:
+    """Every five-minute bucket of the range, empty ones included, with those in which payments stopped."""
+    in_range = Inputs(spark, data_dir).raw_payments.where(in_window("event_ts", align_up(since), align_up(until)))
+    return outages.payment_outages(landing.clean_payments(in_range, ["event_ts"]), since, until)
+
+
+def version_rollout_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily payment success of each released version beside the version before it."""
+    inputs = Inputs(spark, data_dir)
+    payments = inputs.payments_with("event_ts", "payment_status", "platform", "app_version")
+    return releases.version_rollout_health(payments, inputs.raw("app_releases"))
+
+
+def checkout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that were paid but not delivered, or delivered but not paid."""
+    inputs = Inputs(spark, data_dir)
+    return checkouts.checkout_reconciliation(inputs.raw("checkouts"), inputs.raw_payments)

@@ -48,11 +48,28 @@ DRILL_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+CHECKOUTS = T.StructType([
+    T.StructField("checkout_id", T.LongType()),
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("opened_at", T.TimestampType()),
+    T.StructField("device_model", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
+APP_RELEASES = T.StructType([
+    T.StructField("release_id", T.LongType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("app_version", T.StringType()),
+    T.StructField("released_at", T.TimestampType()),
+])
+
 LANDING_SCHEMAS = {
     "payment_attempts": PAYMENT_ATTEMPTS,
     "game_events": GAME_EVENTS,
     "action_rules": ACTION_RULES,
     "drill_requests": DRILL_REQUESTS,
+    "checkouts": CHECKOUTS,
+    "app_releases": APP_RELEASES,
 }
 
 # Dimensions of the five-minute KPI cube, in output order.

@@ -49,14 +49,14 @@ def same_value(a, b, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
     return a == b
 
 
-def diff(actual_rows, expected_rows, limit: int = 5) -> list[str]:
+def diff(actual_rows, expected_rows, limit: int = 5, abs_tol: float = 1e-9) -> list[str]:
     """Human-readable differences between two row multisets (empty when equal)."""
     a, e = normalize(actual_rows), normalize(expected_rows)
     problems = []
     if len(a) != len(e):
         problems.append(f"row count {len(a)} != {len(e)}")
     for i, (x, y) in enumerate(zip(a, e)):
-        if len(x) != len(y) or not all(same_value(p, q) for p, q in zip(x, y)):
+        if len(x) != len(y) or not all(same_value(p, q, abs_tol=abs_tol) for p, q in zip(x, y)):
             problems.append(f"row {i}: {x} != {y}")
             if len(problems) >= limit:
                 break

@@ -73,9 +73,20 @@ JOBS = {
     "arrival_lag_profile": views.arrival_lag_profile,
     "incident_metric_series": incidents.incident_metric_series,
     "provider_error_matrix": incidents.provider_error_matrix,
+    "refresh_dashboard": tables.refresh_dashboard,
+    "version_rollout_health": views.version_rollout_health,
+    "revenue_drop_drivers": incidents.revenue_drop_drivers,
+    "payment_outages": views.payment_outages,
+    "incident_payment_recovery": incidents.incident_payment_recovery,
+    "failure_message_patterns": incidents.failure_message_patterns,
+    "checkout_reconciliation": views.checkout_reconciliation,
+    "incident_device_failures": incidents.incident_device_failures,
+    "alert_review": streams.alert_review,
 }
 
-LANDING = ("payment_attempts", "game_events", "action_rules", "drill_requests")
+LANDING = ("payment_attempts", "game_events", "action_rules", "drill_requests", "checkouts", "app_releases")
+# Values rounded to four decimals: sums taken in another order can fall on either side of a half.
+ROUNDED = {"revenue_drop_drivers": 1.01e-4}
 FOLDERS = ("sf0.01", "odd")
 
 
@@ -103,4 +114,4 @@ def test_job_matches_reference_sql(spark, data_root, name, folder, scratch_dir):
         kwargs["store"] = TableStore(spark, root=f"{scratch_dir}/tables", database=f"pw_{folder}_{name}"[:60].replace(".", "_"))
     got = job(spark, str(path), **kwargs).collect()
     expected = duck(path).sql(reference_queries()[name]).fetchall()
-    assert diff(got, expected) == []
+    assert diff(got, expected, abs_tol=ROUNDED.get(name, 1e-9)) == []
