@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.functions.numeric import safe_ratio
 from paywatch.operators import drilldown
+from paywatch.operators.dashboard import flagged
 from paywatch.operators.incidents import ranked_failures
 from paywatch.operators.scope import bounded_broadcast, facts_in_scope, present_buckets
 
@@ -71,3 +73,29 @@ def request_error_codes(windows: DataFrame, payments: DataFrame, width: int = 30
 def request_failure_samples(windows: DataFrame, payments: DataFrame, n: int = 20, width: int = 300) -> DataFrame:
     """The earliest ``n`` failed attempts of every valid request, ranked."""
     return ranked_failures(_request_payments(windows, drilldown.failures(payments), width), "request_id", n)
+
+
+def request_overview(windows: DataFrame, kpi: DataFrame, anomalies: DataFrame, payments: DataFrame, width: int = 300) -> DataFrame:
+    """One row for each valid request: its totals, flagged buckets, players with failures and most frequent error code.
+
+    A request with nothing inside its window has zeros, and nulls for revenue, rate and error code.
+    """
+    valid = valid_windows(windows)
+    marks = flagged(anomalies).select("bucket_5m", F.lit(1).alias("marked")).distinct()
+    totals = kpi.groupBy("bucket_5m").agg(*[F.sum(c).alias(c) for c in ("pay_attempts", "pay_success", "revenue")])
+    buckets = present_buckets(valid, "request_id", kpi, "bucket_5m", width).select("request_id", "bucket_5m")
+    sums = totals.join(marks, "bucket_5m", "left").join(bounded_broadcast(buckets), "bucket_5m").groupBy("request_id").agg(
+        F.sum("pay_attempts").alias("attempts"), F.sum("pay_success").alias("success"), F.sum("revenue").alias("revenue"),
+        F.count("marked").alias("flagged_buckets"))
+    failed = _request_payments(windows, drilldown.failures(payments), width)
+    users = failed.groupBy("request_id", "user_id").agg(F.lit(1)).groupBy("request_id").agg(F.count("user_id").alias("users"))
+    codes = failed.where(F.col("error_code").isNotNull()).groupBy("request_id", "error_code").agg((-F.count(F.lit(1))).alias("n"))
+    top = codes.groupBy("request_id").agg(F.min(F.struct("n", "error_code"))["error_code"].alias("top_error_code"))
+
+    def number(name: str) -> F.Column:
+        return F.coalesce(name, F.lit(0)).cast("long")
+
+    return valid.join(sums, "request_id", "left").join(users, "request_id", "left").join(top, "request_id", "left").select(
+        "request_id", "window_start", "window_end", number("attempts").alias("pay_attempts"), number("success").alias("pay_success"),
+        safe_ratio(F.col("success"), F.col("attempts")).alias("pay_success_rate"), "revenue",
+        number("flagged_buckets").alias("flagged_buckets"), number("users").alias("affected_users"), "top_error_code")

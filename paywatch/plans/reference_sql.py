@@ -726,6 +726,22 @@ SELECT t.*, EXISTS (SELECT 1 FROM scores s WHERE s.bucket_5m = time_bucket AND m
 FROM trend t LEFT JOIN incidents ON time_bucket >= window_start AND time_bucket < window_end
 """
 
+SERVE_DRILL_REQUESTS = f"""
+WITH {_CLEAN}, parsed AS ({DRILL_REQUEST_WINDOWS}), cube AS ({GOLD_KPI_5M}), scores AS ({ROLLING_ANOMALY}),
+w AS (SELECT request_id, window_start, window_end FROM parsed WHERE is_valid),
+k AS (SELECT request_id, sum(pay_attempts) AS n, sum(pay_success) AS s, sum(revenue) AS r FROM w
+      JOIN cube ON bucket_5m >= window_start AND bucket_5m < window_end GROUP BY request_id),
+a AS (SELECT request_id, count(DISTINCT bucket_5m) AS flags FROM w
+      JOIN scores ON bucket_5m >= window_start AND bucket_5m < window_end AND is_anomaly GROUP BY request_id),
+f AS (SELECT request_id, user_id, error_code FROM w JOIN clean ON event_ts >= window_start AND event_ts < window_end AND payment_status = 'fail'),
+u AS (SELECT request_id, count(DISTINCT user_id) AS users FROM f GROUP BY request_id),
+c AS (SELECT request_id, error_code FROM f WHERE error_code IS NOT NULL GROUP BY request_id, error_code
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, error_code) = 1)
+SELECT request_id, window_start, window_end, coalesce(n, 0)::BIGINT AS pay_attempts, coalesce(s, 0)::BIGINT AS pay_success,
+       s / n AS pay_success_rate, r AS revenue, coalesce(flags, 0) AS flagged_buckets, coalesce(users, 0) AS affected_users, error_code AS top_error_code
+FROM w LEFT JOIN k USING (request_id) LEFT JOIN a USING (request_id) LEFT JOIN u USING (request_id) LEFT JOIN c USING (request_id)
+"""
+
 
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -793,6 +809,7 @@ def reference_queries() -> dict[str, str]:
         "incident_metric_series": INCIDENT_METRIC_SERIES,
         "provider_error_matrix": PROVIDER_ERROR_MATRIX,
         "refresh_dashboard": REFRESH_DASHBOARD,
+        "serve_drill_requests": SERVE_DRILL_REQUESTS,
         "version_rollout_health": VERSION_ROLLOUT_HEALTH,
         "revenue_drop_drivers": REVENUE_DROP_DRIVERS,
         "payment_outages": PAYMENT_OUTAGES,

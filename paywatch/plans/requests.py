@@ -8,7 +8,9 @@ from paywatch.operators import requests
 from paywatch.operators.kpi import kpi_5m
 from paywatch.operators.scope import present_buckets
 from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
+from paywatch.plans.tables import refresh_dashboard
 from paywatch.session import materialize
+from paywatch.sources.store import TableStore
 
 
 def _windows(inputs: Inputs) -> DataFrame:
@@ -42,3 +44,15 @@ def drill_request_failure_samples(spark: SparkSession, data_dir: str, n: int = 2
     inputs = Inputs(spark, data_dir)
     windows = _windows(inputs)
     return requests.request_failure_samples(windows, _request_payments(inputs, windows), n)
+
+
+def serve_drill_requests(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Answer every valid saved request from the stored tables, and store its slices, error codes and samples."""
+    store = store or TableStore(spark)
+    refresh_dashboard(spark, data_dir, store)
+    payments, cube, scores = (store.read(name) for name in ("silver_payments", "gold_kpi_5m", "gold_anomaly"))
+    windows = _windows(Inputs(spark, data_dir))
+    store.overwrite(requests.request_region_slices(windows, cube), "drill_request_region_slices")
+    store.overwrite(requests.request_error_codes(windows, payments), "drill_request_error_codes")
+    store.overwrite(requests.request_failure_samples(windows, payments), "drill_request_failure_samples")
+    return requests.request_overview(windows, cube, scores, payments)

@@ -74,6 +74,7 @@ JOBS = {
     "incident_metric_series": incidents.incident_metric_series,
     "provider_error_matrix": incidents.provider_error_matrix,
     "refresh_dashboard": tables.refresh_dashboard,
+    "serve_drill_requests": requests.serve_drill_requests,
     "version_rollout_health": views.version_rollout_health,
     "revenue_drop_drivers": incidents.revenue_drop_drivers,
     "payment_outages": views.payment_outages,
