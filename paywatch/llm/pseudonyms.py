@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-#: Kinds of personal data and their patterns, tried in this order at each place of a text.
+#: Kinds of personal data and their patterns, tried in this order at each place of a text. Cards are found before.
 PATTERNS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api_?key)\b\s*[=:]\s*[\"']?)[A-Za-z0-9+/_-]{16,}",
@@ -27,11 +27,21 @@ PATTERNS = {
     "phone": r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,3})(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "ssn": r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
     "local_phone": r"(?<![\w.])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 #: A text without any of these characters has no personal data of these kinds.
 HINT = r"[0-9@]|(?i:secret|password|passwd|token|api_?key)"
 
+#: A card number as issuers print it.
+PRINTED_CARD = (r"(?:(?:[2456]\d{3}|35\d\d)(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})"
+                r"|3[47]\d\d(?:\d{11}|[ -]\d{6}[ -]\d{5})|3[068]\d\d(?:\d{10}|[ -]\d{6}[ -]\d{4}))(?!\w)")
+_OTHERS = "|".join(PATTERNS[kind] for kind in ("ip", "date", "ssn", "local_phone"))
+#: Each number that can begin a card, with those after it up to a card's 19 digits. Numbers before a printed card or in a phone number begin none.
+CARD_START = (r"(?<![\w.+])(?<!(?:^|\D)-)(?=("
+              rf"(?={PRINTED_CARD})\d(?:[ -]?(?!{_OTHERS})\d){{12,18}}(?!\w)"
+              rf"|(?<!\+[\d .()-]{{1,16}})(?!{_OTHERS})\d(?:[ -]?(?!{_OTHERS}|(?<!\d){PRINTED_CARD})\d){{12,18}}(?!\w)))")
+#: What may be the card among such numbers, the likeliest first.
+CARD_FORMS = [PRINTED_CARD, *(rf"\d(?:[ -]?\d){{{size - 1}}}(?!\w)" for size in range(19, 12, -1))]
+
 #: Days from 1900-01-01 to 2099-12-31, as the product of the two halves of a date's Feistel network.
 DAYS = (17, 4297)
 
@@ -165,15 +175,15 @@ def _number(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Permute all digits but the last, which checks the others; numbers that fail the check are no cards."""
+    """Permute all digits but the last, which checks the others."""
     digits = _digits_of(value)
     body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     valid = _let(body, lambda b: F.concat(b, F.pmod(10 - F.pmod(luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)), F.lit(10)).cast("string")))
-    return F.when(luhn_sum(digits) % 10 == 0, _refill(value, valid)).otherwise(value)
+    return _refill(value, valid)
 
 
 PSEUDONYMS = {"email": _email, "secret": _secret, "ip": _ip, "date": _date, "phone": _phone, "ssn": _number,
-              "local_phone": _number, "card": _card}
+              "local_phone": _number}
 
 
 def _pseudonym(value: Column, key: str) -> Column:
@@ -183,18 +193,57 @@ def _pseudonym(value: Column, key: str) -> Column:
     return reduce(lambda rest, case: F.when(case[0], case[1]).otherwise(rest), reversed(cases), value)
 
 
-def replace_personal_data(text: Column, key: str) -> Column:
-    """Return ``text`` with every personal value replaced by its pseudonym.
+def _find_cards(text: Column) -> Column:
+    """Return the places ``(start, end)`` of the valid card numbers in ``text``, from 0 and in order.
 
-    The text between the values stays as it is. Null stays null.
+    Numbers can stand in a row with a card, so every number may begin one.
     """
+    led = F.concat(F.lit("\n"), text)  # so that the first piece is always what stands before the first number
+    forms = F.array(*(F.lit(f"^{form}") for form in CARD_FORMS))
+
+    def card_size(numbers: Column) -> Column:
+        cards = F.transform(forms, lambda form: F.regexp_substr(numbers, form))
+        return F.coalesce(F.length(F.get(F.filter(cards, lambda card: luhn_sum(_digits_of(card)) % 10 == 0), F.lit(0))), F.lit(0))
+
+    sizes = F.transform(F.regexp_extract_all(led, F.lit(CARD_START), F.lit(1)), card_size)
+    steps = F.zip_with(F.transform(F.split(led, CARD_START), F.length), sizes,
+                       lambda before, size: F.struct(before.alias("before"), F.coalesce(size, F.lit(0)).alias("size")))
+    start = F.struct(F.lit(-1).alias("at"), F.lit(0).alias("end"), F.lit([]).cast("array<struct<start:int,end:int>>").alias("cards"))
+
+    def add(state: Column, step: Column) -> Column:
+        at = state["at"] + step["before"]
+        is_card = (step["size"] > 0) & (at >= state["end"])
+        card = F.struct(at.alias("start"), (at + step["size"]).alias("end"))
+        return F.struct(at.alias("at"), F.when(is_card, card["end"]).otherwise(state["end"]).alias("end"),
+                        F.when(is_card, F.array_append(state["cards"], card)).otherwise(state["cards"]).alias("cards"))
+    return F.aggregate(steps, start, add, lambda state: state["cards"])
+
+
+def _replace_others(text: Column, key: str) -> Column:
+    """Replace the personal values in a text without cards."""
     pattern = "|".join(PATTERNS.values())
     gaps = F.split(text, pattern)
     values = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    joined = _let(values, lambda found: F.array_join(F.zip_with(
-        gaps, F.transform(found, lambda value: _pseudonym(value, key)),
-        lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""))
-    return F.when(text.rlike(HINT), joined).otherwise(text)
+    return F.array_join(F.zip_with(
+        gaps, F.transform(values, lambda value: _pseudonym(value, key)),
+        lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+
+
+def replace_personal_data(text: Column, key: str) -> Column:
+    """Return ``text`` with every personal value replaced by its pseudonym.
+
+    The text between the values stays as it is. Null stays null.
+    """
+    def replaced(cards: Column) -> Column:
+        last = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
+
+        def part(card: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(cards, i - 1)["end"]).otherwise(0)
+            number = F.substring(text, card["start"] + 1, card["end"] - card["start"])
+            return F.concat(_replace_others(F.substring(text, before + 1, card["start"] - before), key),
+                            F.when(card["end"] > card["start"], _card(number, f"{key}:card")).otherwise(""))
+        return F.array_join(F.transform(F.array_append(cards, last), part), "")
+    return F.when(text.rlike(HINT), _let(_find_cards(text), replaced)).otherwise(text)
 
 
 def pseudonymise(texts: DataFrame, key: str, text_col: str = "text") -> DataFrame:

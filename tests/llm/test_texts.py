@@ -196,6 +196,17 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymise(nothing, "key").count() == 0
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    texts = {  # numbers made up for this test, each with what is to stay of the text
+        "4111 1111 1111 1111 12/28": " 12/28", "4111 1111 1111 1111 123": " 123", "nr 123 4111-1111-1111-1111": "nr 123 ",
+        "4111 1111 1111 1111 4111 1111 1111 1111 7": " 7", "3782 822463 10005 99 1": " 99 1", "12 4222222222222 17": " 17",
+        "4111 1111 1111 1111 10.20.30.40": " "}
+    rows = spark.createDataFrame([(x, x) for x in texts], "old string, text string").coalesce(1)
+    for old, new in pseudonyms.pseudonymise(rows, "key").collect():
+        assert texts[old] in new
+        assert not re.search(r"4111.1111|1111.1111|822463|4222222222222|10\.20\.30\.40", new)
+
+
 def test_permutations_are_one_to_one_and_can_be_undone(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("value"))
     for permute in (pseudonyms.permute_digits, pseudonyms.permute_characters):
