@@ -18,18 +18,26 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+#: What a secret is called, up to its value.
+_SECRET_NAME = (r"(?i:(?:token|secret|password|passwd|pwd|passphrase|(?:api|access|private)[_-]?key)(?:[_-]?key)?)"
+                r"\\?[\"']?\s*[=:]\s*")
+#: The value, in quotes that may be escaped, or up to a space or separator.
+_SECRET = (r"(?:\\[\"'][^\"'\\\r\n]+|\"[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+|'[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+"
+           r"|[^\s\"'<>,;&]*[^\s\"'<>,;&.:!?)\]}])")
+
 #: Kinds of personal data and their patterns, tried in this order at each place of a text. Cards are found before.
 PATTERNS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "secret": r"(?i:\b(?:token|secret|password|passwd|api_?key)\b\s*[=:]\s*[\"']?)[A-Za-z0-9+/_-]{16,}",
+    "secret": _SECRET_NAME + _SECRET,
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "date": r"(?<![\w.-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])",
+    "date": r"(?<![\w./-])(?:" + "|".join(rf"(?:19|20)\d\d{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}(?:19|20)\d\d" for mark in ("-", "/", r"\."))
+            + r")(?![\w-]|[./]\d)",
     "phone": r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,3})(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "ssn": r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
     "local_phone": r"(?<![\w.])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
 }
 #: A text without any of these characters has no personal data of these kinds.
-HINT = r"[0-9@]|(?i:secret|password|passwd|token|api_?key)"
+HINT = r"[0-9@]|(?i:secret|passw|pwd|passphrase|token|key)"
 
 #: A card number as issuers print it.
 PRINTED_CARD = (r"(?:(?:[2456]\d{3}|35\d\d)(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})"
@@ -143,10 +151,11 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    secret = F.regexp_extract(value, r"[A-Za-z0-9+/_-]+$", 0)
-    hexadecimal = secret.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
-    new = F.when(hexadecimal, permute_characters(secret, key, 6)).otherwise(permute_characters(secret, key))
-    return F.concat(F.substring(value, F.lit(1), F.length(value) - F.length(secret)), new)
+    name = F.regexp_extract(value, f"^{_SECRET_NAME}", 0)
+    secret = F.substring(value, F.length(name) + 1, F.length(value))
+    # A shorter value of these letters may be a word, whose pseudonym can have any letters.
+    hexadecimal = secret.rlike("^[\\\\\"']*(?:[0-9a-f]{16,}|[0-9A-F]{16,})$")
+    return F.concat(name, F.when(hexadecimal, permute_characters(secret, key, 6)).otherwise(permute_characters(secret, key)))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -158,10 +167,30 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Permute a date among those from 1900 to 2099 and write it in the order that it had.
+
+    Between slashes the month comes first and otherwise the day, if the calendar
+    allows both. A date that only the other order allows is permuted until its
+    day is above 12 again, so no two dates get the same pseudonym.
+    """
+    parts, mark, slashes = F.split(value, "[./-]"), F.regexp_extract(value, "[./-]", 0), value.contains("/")
+    year_first = F.length(parts[0]) == 4
+    month_first = F.when(parts[0].cast("int") > 12, False).when(parts[1].cast("int") > 12, True).otherwise(slashes)
+    year = F.when(year_first, parts[0]).otherwise(parts[2])
+    month = F.when(year_first | ~month_first, parts[1]).otherwise(parts[0])
+    day = F.when(year_first, parts[2]).when(month_first, parts[1]).otherwise(parts[0])
     first = F.lit("1900-01-01").cast("date")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    new = permute_number(day, F.lit(DAYS[0]), F.lit(DAYS[1]), key).cast("int")
-    return F.when(day.isNotNull(), F.date_format(F.date_add(first, new), "yyyy-MM-dd")).otherwise(value)
+    number = F.datediff(F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"), first)
+    permuted = lambda n: permute_number(n, F.lit(DAYS[0]), F.lit(DAYS[1]), key).cast("int")
+    again = lambda n: ~year_first & (month_first != slashes) & (F.dayofmonth(F.date_add(first, n)) <= 12)
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(99)), permuted(number), lambda n, _: F.when(again(n), permuted(n)).otherwise(n))
+
+    def written(date: Column) -> Column:
+        like = lambda x, old: F.when(F.length(old) == 2, F.lpad(x.cast("string"), 2, "0")).otherwise(x.cast("string"))
+        y, m, d = F.year(date).cast("string"), like(F.month(date), month), like(F.dayofmonth(date), day)
+        return F.when(year_first, F.concat(y, mark, m, mark, d)).when(month_first, F.concat(m, mark, d, mark, y)).otherwise(
+            F.concat(d, mark, m, mark, y))
+    return F.when(number.isNotNull(), _let(F.date_add(first, new), written)).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -207,6 +207,19 @@ def test_cards_are_found_beside_other_numbers(spark):
         assert not re.search(r"4111.1111|1111.1111|822463|4222222222222|10\.20\.30\.40", new)
 
 
+def test_secrets_and_dates_are_found_in_their_common_forms(spark):
+    texts = {  # secrets and dates made up for this test, each with the form that is to stay
+        "access_token = hunter2, on": r"access_token = [a-z]{6}\d, on", "client_secret=Ab1": r"client_secret=[A-Z][a-z]\d",
+        '{"token": "ab12 cd"}': r'\{"token": "[a-z]{2}\d\d [a-z]{2}"\}', "password: pass.": r"password: [a-z]{4}\.",
+        "31.12.1980": r"\d\d\.(0\d|1[012])\.(19|20)\d\d", "12/31/1980": r"(0\d|1[012])/\d\d/(19|20)\d\d",
+        "31/12/1980": r"(1[3-9]|[23]\d)/(0\d|1[012])/(19|20)\d\d"}
+    same = ["31.02.1980", "2/30/1980", "tokenizer: word"]
+    rows = spark.createDataFrame([(x, x) for x in [*texts, *same]], "old string, text string").coalesce(1)
+    for old, new in pseudonyms.pseudonymise(rows, "key").collect():
+        assert (new == old) == (old in same), old
+        assert old in same or re.fullmatch(texts[old], new), (old, new)
+
+
 def test_permutations_are_one_to_one_and_can_be_undone(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("value"))
     for permute in (pseudonyms.permute_digits, pseudonyms.permute_characters):
