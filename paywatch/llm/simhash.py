@@ -159,11 +159,20 @@ def simhash_groups(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                          max_bits: int = MOST_BITS) -> DataFrame:
-    """Return ``texts`` with one text of each group: the one with the smallest id.
+    """Return ``texts`` with one row of each group: the one with the smallest id.
 
-    All columns stay as they are. Rows that repeat an id stay or go together;
-    rows without id stay.
+    All columns stay as they are. Rows are told apart by a key of their own, so
+    of rows that repeat an id or have none, one stays as well; a row without id
+    stays only where its whole group has none.
     """
-    groups = simhash_groups(texts, id_col, text_col, words, max_bits)
-    copies = materialize(groups.where("id > component_id").select(F.col("id").alias("copy_id")).distinct(), "copies")
-    return texts.join(copies, texts[id_col] == copies["copy_id"], "left_anti")
+    # Written once, so that every later read finds the same key at the same row.
+    rows = materialize(texts.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "rows")
+    groups = simhash_groups(rows.select("row_key", F.col("row")[text_col].alias("text")), "row_key", "text", words, max_bits)
+    shared = groups.where("id <> component_id").select("component_id").distinct()
+    members = groups.join(shared, "component_id", "left_semi").select("component_id", F.col("id").alias("member"))
+    doc_id = F.col("row")[id_col]
+    members = materialize(members.join(rows.select("row_key", doc_id.isNull().alias("no_id"), doc_id.alias("doc")),
+                                       F.col("member") == F.col("row_key")).drop("row_key"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("no_id", "doc", "member"))["member"].alias("kept"))
+    copies = materialize(members.join(first, "component_id").where("member <> kept").select("member"), "copies")
+    return rows.join(copies, rows["row_key"] == copies["member"], "left_anti").select("row.*")

@@ -86,6 +86,12 @@ def test_simhash_groups_equal_brute_force(documents, nothing):
     assert simhash.simhash_groups(nothing).count() == 0
 
 
+def test_one_row_stays_of_copies_with_one_id_or_none(spark):
+    rows = [(1, "one text here"), (1, "one text here"), (None, "one text here"), (None, "another text"), (None, "another text"), (2, "alone")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "one text here"), (2, "alone"), (None, "another text")]
+
+
 def test_golay_keys_find_every_pair_within_two_bits():
     dice = np.random.default_rng(1)
     base = dice.integers(0, 2**63, 3000).astype(np.uint64)
