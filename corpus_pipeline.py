@@ -37,9 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
+    """Add the token ids of every text, and a digest of the text that they decode to."""
     tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
-    return bpe.tokenise(docs, tokenizer).withColumn("n_tokens", F.size("token_ids"))
+    return bpe.tokenise(docs, tokenizer).withColumns({
+        "n_tokens": F.size("token_ids"), "decoded_sha256": F.sha2(tokenizer.decode(F.col("token_ids")), 256)})
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -13,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
+import corpus_pipeline
 from paywatch.llm import bpe, language_id, licences, mixing, pseudonyms, quality_classifier, quality_rules, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +75,13 @@ def plain_components(ids: list[int], linked: list[tuple[int, int]]) -> dict[int,
             return low
 
 
+def test_the_token_stage_decodes_its_ids(spark, documents):
+    reference = Reference.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for row in corpus_pipeline.encode(spark, documents.where("doc_id >= 1000"), "").collect():
+        decoded = reference.decode(row["token_ids"], skip_special_tokens=False)
+        assert row["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
+
+
 def test_simhash_groups_equal_brute_force(documents, nothing):
     prints = {r["doc_id"]: plain_fingerprint(r["text"]) for r in documents.collect()}
     ids = sorted(prints)
