@@ -9,6 +9,7 @@ regression then turns raw scores into probabilities.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,17 +45,15 @@ def statistics(text: str | None) -> list[float]:
     if not words:
         return [0.0] * len(STATISTICS)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    distinct = set(words)
+    occurrences = Counter(words)
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     lines = [x for x in data.split(b"\n") if x.strip()]
     triples = len(words) - 2
     repeated = 1 - len(set(zip(words, words[1:], words[2:]))) / triples if triples > 0 else 0.0
     size = int(lengths.sum())
-    # Occurrences of the most frequent of some words spread over the text; a text that repeats itself repeats these.
-    probes = {words[i * len(words) // 8] for i in range(8)}
-    top = max(map(words.count, probes)) / len(words)
+    top = max(occurrences.values()) / len(words)
     return [np.log1p(len(words)), np.log(lengths.mean()), np.log1p(lengths.std()),
-            np.log(len(distinct)) / np.log(len(words)) if len(words) > 1 else 1.0, top,
+            np.log(len(occurrences)) / np.log(len(words)) if len(words) > 1 else 1.0, top,
             np.log1p(len(lines)), 1 - len(set(lines)) / len(lines), repeated,
             *(np.sqrt(counts[list(which)].sum() / size) for which in _CLASSES.values())]
 

@@ -192,6 +192,14 @@ def test_quality_scores_on_held_out_labels(spark, documents, nothing):
     assert quality_classifier.score_quality(nothing, labels).count() == 0
 
 
+def test_the_top_word_is_counted_over_the_whole_text():
+    words = ["often"] * 10 + [f"w{i}" for i in range(90)]
+    top = quality_classifier.STATISTICS.index("top_word")
+    for seed in range(20):
+        random.Random(seed).shuffle(words)
+        assert quality_classifier.statistics(" ".join(words))[top] == 0.1
+
+
 def test_isotonic_calibration_rises():
     raw, calibrated = quality_classifier.isotonic(np.array([3.0, 1.0, 2.0, 4.0]), np.array([0, 0, 1, 1]))
     assert (np.diff(raw) > 0).all() and (np.diff(calibrated) >= 0).all()
