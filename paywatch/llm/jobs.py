@@ -6,17 +6,21 @@ Each job takes ``(spark, data_dir)`` and returns a DataFrame over the whole tabl
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywatch.llm import (bpe, embedding_dedup, html_extraction, language_id, licences, mixing, pseudonyms, quality_classifier,
-                          quality_rules, simhash)
+from paywatch.llm import (bpe, embedding_dedup, filter_audit, html_extraction, language_id, licences, manifest, mixing, pseudonyms,
+                          quality_classifier, quality_rules, repeats, simhash)
 
 #: Labelled documents are held out from training by this share of their id's checksum.
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 
+#: One document in so many is changed to test the manifest.
+DRILL_SHARE = 5
+
 VOCABULARY = "word_bpe_49k.json"
 #: Names the environment variable that holds the secret for pseudonyms, and what stands in for it where it is unset.
 PSEUDONYM_KEY_VARIABLE, PSEUDONYM_KEY = "PAYWATCH_PSEUDONYM_KEY", "local development key"
@@ -104,3 +108,30 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     mix = mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that every document belongs to the dataset, as a digest, and whether it holds after a drill.
+
+    In the drill, documents whose id's checksum is divisible by
+    :data:`DRILL_SHARE` lose their capitals A to Z before they are checked.
+    """
+    doc_id, text = F.col("doc_id"), F.col("text")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(doc_id.cast("string")) % DRILL_SHARE == 0, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+    leaves = read_table(spark, data_dir, "documents").select(
+        doc_id.alias("id"), "source", manifest.leaf_digest(*fields, text).alias("leaf"), manifest.leaf_digest(*fields, changed).alias("claimed"))
+    return manifest.prove_rows(leaves).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, with a digest of the words that stay."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=13)
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, for each language."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
