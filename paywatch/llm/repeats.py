@@ -140,29 +140,39 @@ def settle(windows: Windows, step: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 PACKED = "bucket long, keys binary, docs binary, marks binary, places binary"
 
 
-def _pack(bucket: int, windows: Windows, key_type: type | None) -> tuple:
+def _pack(windows: Windows, bucket: np.ndarray, key_type: type | None = None) -> pd.DataFrame:
+    """Return one row of :data:`PACKED` for each bucket that occurs."""
+    order = np.argsort(bucket, kind="stable")
+    windows, bucket = windows.where(order), bucket[order]
+    cuts = np.append(np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))), len(bucket)) if len(bucket) else np.zeros(1, np.int64)
     # The two halves of the places are kept apart, as the upper one hardly changes and compresses well.
-    places = np.ascontiguousarray(windows.place.view(np.uint16).reshape(-1, 2).T).tobytes()
-    keys = None if key_type is None else windows.key.astype(key_type).tobytes()
-    return bucket, keys, windows.doc.tobytes(), windows.mark.tobytes(), places
+    halves = np.ascontiguousarray(windows.place.view(np.uint16).reshape(-1, 2).T)
+    keys = None if key_type is None else windows.key.astype(key_type)
+    return pd.DataFrame([(int(bucket[a]), None if keys is None else keys[a:b].tobytes(), windows.doc[a:b].tobytes(), windows.mark[a:b].tobytes(),
+                          halves[:, a:b].tobytes()) for a, b in zip(cuts, cuts[1:])], columns=["bucket", "keys", "docs", "marks", "places"])
 
 
-def _unpack(rows: pd.DataFrame, key_type: type) -> Windows:
+def _unpack(rows: pd.DataFrame, key_type: type | None = None) -> Windows:
     column = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-    places = [np.ascontiguousarray(np.frombuffer(x, np.uint16).reshape(2, -1).T).view(np.uint32).ravel() for x in rows["places"]]
+    places = [np.frombuffer(x, np.uint16).reshape(2, -1).T.reshape(-1).view(np.uint32) for x in rows["places"]]
     docs = column("docs", np.int64)
-    keys = column("keys", key_type) if rows["keys"].notna().all() else np.empty(len(docs), key_type)
-    return Windows(keys, keys, docs, column("marks", np.uint32), np.concatenate(places) if places else np.empty(0, np.uint32))
+    keys = np.empty(len(docs), np.uint64) if key_type is None else column("keys", key_type)
+    return Windows(keys, keys, docs, column("marks", np.uint32), np.concatenate([np.empty(0, np.uint32), *places]))
 
 
-def _by_document(hits: Windows) -> pd.DataFrame:
-    """Return one row ``(doc, mark, places)`` for each document with hits."""
+def _mark_hits(rows: pd.DataFrame) -> pd.DataFrame:
+    """Return ``(doc, mark, hits)`` for each document in ``rows``, with one bit for each word up to the last hit."""
+    hits = _unpack(rows)
     order = np.lexsort((hits.place, hits.mark, hits.doc))
-    docs, marks, places = hits.doc[order], hits.mark[order].astype(np.int64), hits.place[order]
-    new = np.flatnonzero((docs[1:] != docs[:-1]) | (marks[1:] != marks[:-1])) + 1
-    bounds = np.concatenate(([0], new, [len(docs)])) if len(docs) else np.zeros(1, np.int64)
-    return pd.DataFrame({"doc": docs[bounds[:-1]], "mark": marks[bounds[:-1]],
-                         "places": [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]})
+    docs, marks, places = hits.doc[order], hits.mark[order], hits.place[order]
+    starts = np.flatnonzero(np.concatenate(([True], (docs[1:] != docs[:-1]) | (marks[1:] != marks[:-1]))))
+
+    def bits(found: np.ndarray) -> bytes:
+        marked = np.zeros(int(found[-1]) + 1, bool)
+        marked[found] = True
+        return np.packbits(marked).tobytes()
+    return pd.DataFrame({"doc": docs[starts], "mark": marks[starts].astype(np.int64),
+                         "hits": [bits(places[a:b]) for a, b in zip(starts, np.append(starts[1:], len(docs)))]})
 
 
 def shared_windows(texts: DataFrame, length: int, step: int, least: int, buckets: int, key_type: type) -> DataFrame:
@@ -173,46 +183,30 @@ def shared_windows(texts: DataFrame, length: int, step: int, least: int, buckets
     """
     narrowed = "hits" in texts.columns
 
+    def by_document(hits: Windows) -> pd.DataFrame:
+        return _pack(hits, first_block(hits.doc, buckets))
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Windows | None = None
-
-        def packed(windows: Windows) -> list[tuple]:
-            bucket = windows.deal % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            windows, bucket = windows.where(order), bucket[order]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            return [_pack(i, Windows(*(x[a:b] for x in windows)), key_type) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-
-        for number, batch in enumerate(batches):
+        for batch in batches:
             windows = find_windows(batch["doc"].to_numpy(np.int64), list(batch["text"]), length, least,
                                    list(batch["hits"]) if narrowed else None)
             windows = windows.plus(held) if held else windows
             hits, needed, back = settle(windows, step)
-            held = windows.where(back)
-            rows = packed(windows.where(needed & ~back))
-            if hits.any():
-                rows.append(_pack(number % buckets, windows.where(hits), None))
-            yield pd.DataFrame(rows, columns=["bucket", "keys", "docs", "marks", "places"])
+            held, sent = windows.where(back), windows.where(needed & ~back)
+            yield _pack(sent, sent.deal % np.uint64(buckets), key_type)
+            yield by_document(windows.where(hits))
         if held:
-            yield pd.DataFrame(packed(held), columns=["bucket", "keys", "docs", "marks", "places"])
+            yield _pack(held, held.deal % np.uint64(buckets), key_type)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         settled = rows["keys"].isna()
         windows = _unpack(rows[~settled], key_type)
-        hits = windows.where(settle(windows, step)[0])
-        return _by_document(hits.plus(_unpack(rows[settled], key_type)))
-
-    @F.pandas_udf("binary")
-    def join(parts: pd.Series) -> pd.Series:
-        def bits(part: np.ndarray) -> bytes:
-            places = np.frombuffer(b"".join(part), np.uint32)
-            marked = np.zeros(int(places.max()) + 1, bool)
-            marked[places] = True
-            return np.packbits(marked).tobytes()
-        return parts.map(bits)
+        # What a task has settled is dealt by document already.
+        return pd.concat([rows[settled], by_document(windows.where(settle(windows, step)[0]))])
 
-    found = texts.mapInPandas(deal, PACKED).groupBy("bucket").applyInPandas(compare, "doc long, mark long, places binary")
-    return materialize(found.groupBy("doc", "mark").agg(F.collect_list("places").alias("parts")).select("doc", "mark", join("parts").alias("hits")), "hits")
+    found = texts.mapInPandas(deal, PACKED).groupBy("bucket").applyInPandas(compare, PACKED)
+    return found.groupBy("bucket").applyInPandas(_mark_hits, "doc long, mark long, hits binary")
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 13) -> DataFrame:
@@ -229,19 +223,19 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     bound_batches(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    searched = texts.where("doc is not null and text is not null")
+    searched = texts.where("doc is not null and text is not null").withColumn("mark", F.coalesce(F.crc32("text"), F.lit(0)))
     characters = searched.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1
     while buckets * BUCKET_WINDOWS * WORD_CHARACTERS < characters:
         buckets *= 2
 
-    def with_hits(rows: DataFrame, hits: DataFrame, how: str) -> DataFrame:
-        hits = hits.select(F.col("doc").alias("of"), "mark", "hits")
-        return rows.join(hits, (F.col("doc") == F.col("of")) & (F.crc32("text") == F.col("mark")), how).select("doc", "text", "hits")
+    def with_hits(hits: DataFrame, how: str) -> DataFrame:
+        # Both joins deal the same texts by the same keys, so Spark moves the texts once.
+        return searched.join(hits, ["doc", "mark"], how).select("doc", "text", "hits")
 
     block = (length + 1) // 2
-    anchored = shared_windows(searched, block, block, length, buckets, np.uint32)
-    repeated = shared_windows(with_hits(searched, anchored, "inner"), length, 1, length, buckets, np.uint64)
+    anchored = materialize(shared_windows(searched.select("doc", "text"), block, block, length, buckets, np.uint32), "anchored")
+    repeated = shared_windows(with_hits(anchored, "inner"), length, 1, length, buckets, np.uint64)
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, hits: pd.Series) -> pd.DataFrame:
@@ -255,5 +249,6 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             rows.append((len(words), len(words) - len(stays), b" ".join(stays).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    cuts = with_hits(texts, repeated, "left").select("doc", cut("text", "hits").alias("cut"))
+    others = texts.where("doc is null or text is null").withColumn("hits", F.lit(None).cast("binary"))
+    cuts = with_hits(repeated, "left").unionByName(others).select("doc", cut("text", "hits").alias("cut"))
     return cuts.select(F.col("doc").alias("id"), "cut.*")
