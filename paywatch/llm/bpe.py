@@ -12,9 +12,9 @@ bytes, an end-of-word suffix and no decoder of their own.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
-import uuid
 from array import array
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 
 from paywatch.llm.batches import bound_batches
 
-#: Words whose encoding a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 800_000
+#: Bytes of words and their encodings that a worker remembers; beyond it the memory starts afresh.
+REMEMBERED = 128 << 20
+#: Bytes that a remembered word takes besides its letters and ids: two objects and a place in the dictionary.
+ENTRY = 190
 
 #: Characters at which Python splits words although vocabularies do not count them as white space.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -65,6 +67,7 @@ class BytePairEncoding:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.characters = _byte_characters()
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def encode(self, text: str | None) -> np.ndarray:
         """Return the ids of ``text``; none for null or empty text."""
@@ -81,10 +84,12 @@ class BytePairEncoding:
         # No pre-token holds white space, so what stands between it is encoded once and remembered.
         words = self.pretokens.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
         known = self.known
-        if len(known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             known.clear()
+            self.remembered = 0
         for word in set(words).difference(known):
-            known[word] = self._encode_word(word)
+            ids = known[word] = self._encode_word(word)
+            self.remembered += ENTRY + len(word) + len(ids)
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     def _encode_word(self, word: str) -> bytes:
@@ -133,8 +138,12 @@ _loaded: dict[str, BytePairEncoding] = {}
 
 
 def _load(name: str, definition: Broadcast) -> BytePairEncoding:
-    """Return this worker's encoder, which stays and keeps what it remembers from task to task."""
+    """Return this worker's encoder, which keeps what it remembers from task to task.
+
+    A worker has one encoder: that of another vocabulary takes its place.
+    """
     if name not in _loaded:
+        _loaded.clear()
         _loaded[name] = BytePairEncoding(definition.value)
     return _loaded[name]
 
@@ -147,9 +156,10 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        definition = Path(path).read_text(encoding="utf-8")
+        self._definition = spark.sparkContext.broadcast(definition)
         bound_batches(spark)
-        self._name = uuid.uuid4().hex
+        self._name = hashlib.sha256(definition.encode()).hexdigest()
 
     def encode(self, text: Column) -> Column:
         """Ids of a text as ``array<int>``; empty for null or empty text."""

@@ -37,8 +37,6 @@ CONTAINERS = {"ul", "ol", "dl", "table", "select", "div", "article", "section",
 #: Classes, ids and roles are cut into words at these places.
 NAME_WORDS = re.compile(r"[a-z]+")
 HASHED = 1 << 12
-#: Most features that a node has.
-WIDTH = 12
 
 
 @dataclass
@@ -61,8 +59,7 @@ def _feature(name: str) -> int:
 
 @cache
 def _tag_features(tag: str, names: str) -> list[int]:
-    words = dict.fromkeys(NAME_WORDS.findall(names.lower()))
-    return [_feature(f"tag {tag}"), *(_feature(f"name {w}") for w in list(words)[:WIDTH - 4])]
+    return [_feature(f"tag {tag}"), *(_feature(f"name {w}") for w in dict.fromkeys(NAME_WORDS.findall(names.lower())))]
 
 
 class _Reader(HTMLParser):
@@ -176,11 +173,13 @@ class Forest:
         self.starts = starts
         size = int(starts[-1])
         self.parents = np.full(size, -1, np.int64)
-        self.features = np.zeros((size, WIDTH), np.int64)
+        # All features one after another, with the node that each belongs to.
+        nodes = [x for page in pages for x in page.features]
+        self.features = np.fromiter((f for features in nodes for f in features), np.int64)
+        self.owners = np.repeat(np.arange(size), np.fromiter(map(len, nodes), np.int64, size))
         depth = np.zeros(size, np.int64)
         for start, page in zip(starts.tolist(), pages):
-            for i, (parent, features) in enumerate(zip(page.parents, page.features), start):
-                self.features[i, :len(features)] = features
+            for i, parent in enumerate(page.parents, start):
                 if parent >= 0:
                     self.parents[i] = start + parent
                     depth[i] = depth[start + parent] + 1
@@ -191,7 +190,7 @@ class Forest:
         """Return each node's probabilities of both labels, and each edge's of the four pairs (parent's label first)."""
         size = len(self.parents)
         score = np.zeros((size, 2))
-        score[:, 1] = weights[self.features].sum(axis=1)
+        score[:, 1] = np.bincount(self.owners, weights[self.features], size)
         up, below = np.zeros((size, 2)), score.copy()
         for level in reversed(self.levels):
             up[level] = np.logaddexp.reduce(below[level][:, None, :] + edge, axis=2)
@@ -214,7 +213,7 @@ class ContentModel:
     edge: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: list[str], rounds: int = 300, step: float = 0.1, shrink: float = 1e-3) -> ContentModel:
+    def fit(cls, labelled: list[str], rounds: int = 300, step: float = 0.1, shrink: float = 2e-4) -> ContentModel:
         """Maximise the likelihood of the labels of ``labelled`` pages by gradient steps of adapted length."""
         pages = [read_page(x) for x in labelled]
         forest, labels = Forest(pages), np.concatenate([p.labels for p in pages])
@@ -226,10 +225,9 @@ class ContentModel:
         for i in range(1, rounds + 1):
             model = cls(values[:HASHED], values[HASHED:].reshape(2, 2))
             nodes, pairs = forest.marginals(model.weights, model.edge)
-            off = np.repeat((labels - nodes[:, 1])[:, None], WIDTH, axis=1)
-            slope = np.append(np.bincount(forest.features.ravel(), off.ravel(), HASHED), (seen - pairs[inner].sum(axis=0)).ravel())
+            off = (labels - nodes[:, 1])[forest.owners]
+            slope = np.append(np.bincount(forest.features, off, HASHED), (seen - pairs[inner].sum(axis=0)).ravel())
             slope = slope / len(pages) - shrink * values
-            slope[0] = 0  # fills rows with fewer features
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             values = values + step * (mean / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)
         return cls(values[:HASHED], values[HASHED:].reshape(2, 2))

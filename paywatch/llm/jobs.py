@@ -22,7 +22,7 @@ QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 DRILL_SHARE = 5
 
 VOCABULARY = "word_bpe_49k.json"
-#: Names the environment variable that holds the secret for pseudonyms, and what stands in for it where it is unset.
+#: Names the environment variable that holds the secret for pseudonyms, and what stands in for it on a single machine.
 PSEUDONYM_KEY_VARIABLE, PSEUDONYM_KEY = "PAYWATCH_PSEUDONYM_KEY", "local development key"
 
 
@@ -95,8 +95,11 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key() -> str:
-    """The secret that pseudonyms depend on."""
-    return os.environ.get(PSEUDONYM_KEY_VARIABLE, PSEUDONYM_KEY)
+    """The secret that pseudonyms depend on; a cluster must be given one."""
+    key = os.environ.get(PSEUDONYM_KEY_VARIABLE)
+    if not key and not SparkSession.active().sparkContext.master.startswith("local"):
+        raise ValueError(f"set {PSEUDONYM_KEY_VARIABLE} to a secret of your own")
+    return key or PSEUDONYM_KEY
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

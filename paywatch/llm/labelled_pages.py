@@ -32,6 +32,13 @@ INSERTS = ['<div class="ad">{s}</div>', '<aside>{s}</aside>', '<div class="share
            '<form><label>{w}</label><input><button>{w}</button></form>', '<div class="newsletter"><p>{s}</p></div>',
            '<section class="comments"><h3>{w}</h3><p>{l}</p><p>{s}</p></section>', "<nav><a href=\"/n\">{w}</a></nav>"]
 
+#: Names of parts that are no main text wherever they stand, and what such parts are made of.
+ASIDE_NAMES = ("sidebar widget popup modal overlay sponsored sponsor promo ad ads advert advertisement banner notice newsletter "
+               "related recommended share social comments cookie menu breadcrumb subscribe signup").split()
+ASIDE_STYLES = ["{n}", "{n} box", "right {n}", "{n}-inner", "js {n} {n}-large", "site-{n}"]
+ASIDES = ['<{t} class="{c}"><p>{l}</p></{t}>', '<{t} class="{c}"><p>{s}</p></{t}>', '<{t} class="{c}">{s}</{t}>', '<{t} id="{c}"><p>{s}</p></{t}>',
+          '<{t} class="{c}"><h3>{w} {w}</h3><p>{l}</p></{t}>', '<{t} class="{c}"><ul><li><a href="/x">{w} {w}</a></li></ul></{t}>']
+
 #: Parts of a page before and after the main text.
 BEFORE = [
     '<nav><ul><li><a href="/a">{w}</a></li><li><a href="/b">{w}</a></li><li><a href="/c">{w}</a></li></ul></nav>',
@@ -50,7 +57,7 @@ AFTER = [
     '<div class="related"><a href="/a">{w} {w}</a><a href="/b">{w} {w}</a></div>', '<div class="subscribe"><form><p>{s}</p></form></div>',
     '<div class="social share"><a href="/a">{w}</a></div>', '<div class="ad">{s}</div>', '<div class="disclaimer">{l}</div>',
 ]
-PAGES = 400
+PAGES = 800
 
 
 def training_pages(count: int = PAGES, seed: int = 5) -> list[str]:
@@ -64,6 +71,10 @@ def training_pages(count: int = PAGES, seed: int = 5) -> list[str]:
             part = part.replace("{l}", " ".join(sentence() for _ in range(dice.randint(2, 8))), 1)
         return part
 
+    def aside() -> str:
+        names = dice.choice(ASIDE_STYLES).replace("{n}", dice.choice(ASIDE_NAMES))
+        return dice.choice(ASIDES).replace("{t}", dice.choice(("div", "div", "section"))).replace("{c}", names)
+
     def marked(part: str, label: int) -> str:
         end = min(i for i in (part.find(" "), part.find(">")) if i > 0)
         return f'{part[:end]} data-main="{label}"{part[end:]}'
@@ -74,11 +85,12 @@ def training_pages(count: int = PAGES, seed: int = 5) -> list[str]:
         if dice.random() < 0.7:
             blocks.insert(0, dice.choice(["<h1>{w} {w} {w}</h1>", "<h1>{s}</h1>"]))
         blocks = [fill(b) for b in blocks]
-        if dice.random() < 0.3:
-            blocks.insert(dice.randint(1, len(blocks)), marked(fill(dice.choice(INSERTS)), 0))
+        for _ in range(dice.choice((0, 0, 1, 2, 3))):
+            blocks.insert(dice.randint(1, len(blocks)), marked(fill(dice.choice((dice.choice(INSERTS), aside(), aside()))), 0))
         main = marked(dice.choice(ARTICLES).format("".join(blocks)), 1)
-        parts = [*(fill(x) for x in dice.sample(BEFORE, dice.randint(0, 3))), main,
-                 *(fill(x) for x in dice.sample(AFTER, dice.randint(0, 3)))]
+        around = [aside() for _ in range(dice.choice((0, 0, 1, 2)))]
+        parts = [*(fill(x) for x in dice.sample(BEFORE, dice.randint(0, 3)) + around[:1]), main,
+                 *(fill(x) for x in dice.sample(AFTER, dice.randint(0, 3)) + around[1:])]
         body = "".join(parts)
         if dice.random() < 0.4:
             body = f'<div class="{dice.choice(["page", "wrapper", "container", "site"])}">{body}</div>'

@@ -200,6 +200,8 @@ class LanguageModels:
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Return the language, its probability and whether the text is accepted as being in it."""
+        if not self.languages:
+            return UNKNOWN, 0.0, False
         entropy, characters = self.cross_entropy(text)
         if not characters:
             return UNKNOWN, 0.0, False
@@ -230,14 +232,15 @@ def fit_language_models(labelled: DataFrame, text_col: str = "text", lang_col: s
 
     From each language about ``texts_per_language`` texts of at most
     ``max_characters`` characters are drawn by a hash of their id, so reruns
-    agree. Rows without text or language are not used. N-grams are counted
+    agree. Rows without text or language are not used; without any other row
+    there is no language, and every text is ``und``. N-grams are counted
     where the texts lie; their number is bounded by the sample's size.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModels([], [], [], 0.0)
     share = F.element_at(F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n)))), F.col("lang"))
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     sample = rows.where((drawn < share) & (F.length("text") <= max_characters)).withColumn(

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Column that holds the key while texts are worked on.
+KEY = "_pseudonym_key"
 
 #: What a secret is called, up to its value.
 _SECRET_NAME = (r"(?i:(?:token|secret|password|passwd|pwd|passphrase|(?:api|access|private)[_-]?key)(?:[_-]?key)?)"
@@ -27,7 +29,8 @@ _SECRET = (r"(?:\\[\"'][^\"'\\\r\n]+|\"[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+|'[^'\
 
 #: Kinds of personal data and their patterns, tried in this order at each place of a text. Cards are found before.
 PATTERNS = {
-    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    # A domain name has at most 127 labels; a group that may repeat without end could exhaust a task's stack.
+    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]+@(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}",
     "secret": _SECRET_NAME + _SECRET,
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "date": r"(?<![\w./-])(?:" + "|".join(rf"(?:19|20)\d\d{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}(?:19|20)\d\d" for mark in ("-", "/", r"\."))
@@ -59,13 +62,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _keyed_number(key: str, step: Column, half: Column) -> Column:
+def _keyed_number(key: str | Column, step: Column, half: Column) -> Column:
     """A keyed pseudo-random number below 2^48 for one round and one half."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), half.cast("string"), F.lit(key)), 256)
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
 
-def permute_number(value: Column, left: Column, right: Column, key: str, undo: bool = False) -> Column:
+def permute_number(value: Column, left: Column, right: Column, key: str | Column, undo: bool = False) -> Column:
     """Permute the integers below ``left * right`` with a keyed Feistel network.
 
     A value is a pair (value div right, value mod right); each round adds a
@@ -84,7 +87,7 @@ def permute_number(value: Column, left: Column, right: Column, key: str, undo: b
     return F.aggregate(steps, start, turn, lambda state: state["a"] * right + state["b"])
 
 
-def permute_digits(digits: Column, key: str, undo: bool = False) -> Column:
+def permute_digits(digits: Column, key: str | Column, undo: bool = False) -> Column:
     """Permute digit strings of one length (2 to 18) among themselves."""
     power = lambda length: F.rpad(F.lit("1"), length + 1, "0").cast("long")
     size = F.length(digits)
@@ -93,7 +96,7 @@ def permute_digits(digits: Column, key: str, undo: bool = False) -> Column:
     return F.lpad(number.cast("string"), size, "0")
 
 
-def permute_characters(text: Column, key: str, letters: int = 26, undo: bool = False) -> Column:
+def permute_characters(text: Column, key: str | Column, letters: int = 26, undo: bool = False) -> Column:
     """Permute strings of one length among those with digits, small and capital letters in the same places.
 
     The Feistel halves are the two halves of the string; a round shifts each
@@ -145,12 +148,17 @@ def _digits_of(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: str | Column) -> Column:
+    """Permute the name in small letters and give it back its capitals, so that one address stays one however it is written."""
     name = F.substring_index(value, "@", 1)
-    return F.concat(permute_characters(name, key), F.lit("@"), F.substring_index(value, "@", -1))
+    capital = lambda c: c.between("A", "Z")
+    small = F.array_join(F.transform(F.split(name, ""), lambda c: F.when(capital(c), F.lower(c)).otherwise(c)), "")
+    letters = F.zip_with(F.split(name, ""), F.split(permute_characters(small, key), ""),
+                         lambda old, new: F.when(capital(old), F.upper(new)).otherwise(new))
+    return F.concat(F.array_join(letters, ""), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def _secret(value: Column, key: str) -> Column:
+def _secret(value: Column, key: str | Column) -> Column:
     name = F.regexp_extract(value, f"^{_SECRET_NAME}", 0)
     secret = F.substring(value, F.length(name) + 1, F.length(value))
     # A shorter value of these letters may be a word, whose pseudonym can have any letters.
@@ -158,7 +166,7 @@ def _secret(value: Column, key: str) -> Column:
     return F.concat(name, F.when(hexadecimal, permute_characters(secret, key, 6)).otherwise(permute_characters(secret, key)))
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: str | Column) -> Column:
     parts = F.split(value, r"\.")
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, x: total * 256 + x.cast("long"))
     new = permute_number(number, F.lit(65536), F.lit(65536), key)
@@ -166,7 +174,7 @@ def _ip(value: Column, key: str) -> Column:
                                     lambda unit: F.pmod(F.floor(new / unit), F.lit(256)).cast("string")), ".")
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: str | Column) -> Column:
     """Permute a date among those from 1900 to 2099 and write it in the order that it had.
 
     Between slashes the month comes first and otherwise the day, if the calendar
@@ -193,17 +201,17 @@ def _date(value: Column, key: str) -> Column:
     return F.when(number.isNotNull(), _let(F.date_add(first, new), written)).otherwise(value)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: str | Column) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _refill(rest, permute_digits(_digits_of(rest), key)))
 
 
-def _number(value: Column, key: str) -> Column:
+def _number(value: Column, key: str | Column) -> Column:
     return _refill(value, permute_digits(_digits_of(value), key))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: str | Column) -> Column:
     """Permute all digits but the last, which checks the others."""
     digits = _digits_of(value)
     body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
@@ -215,10 +223,15 @@ PSEUDONYMS = {"email": _email, "secret": _secret, "ip": _ip, "date": _date, "pho
               "local_phone": _number}
 
 
-def _pseudonym(value: Column, key: str) -> Column:
+def _key_of(key: str | Column, kind: str) -> Column:
+    """The key for one kind of data, so that equal digits of two kinds are not linked."""
+    return F.concat(F.lit(key), F.lit(f":{kind}"))
+
+
+def _pseudonym(value: Column, key: str | Column) -> Column:
     """Replace one found value by the pseudonym of the first kind whose pattern it fits as a whole."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    cases = [(whole(PATTERNS[kind]), make(value, f"{key}:{'phone' if 'phone' in kind else kind}")) for kind, make in PSEUDONYMS.items()]
+    cases = [(whole(PATTERNS[kind]), make(value, _key_of(key, "phone" if "phone" in kind else kind))) for kind, make in PSEUDONYMS.items()]
     return reduce(lambda rest, case: F.when(case[0], case[1]).otherwise(rest), reversed(cases), value)
 
 
@@ -248,7 +261,7 @@ def _find_cards(text: Column) -> Column:
     return F.aggregate(steps, start, add, lambda state: state["cards"])
 
 
-def _replace_others(text: Column, key: str) -> Column:
+def _replace_others(text: Column, key: str | Column) -> Column:
     """Replace the personal values in a text without cards."""
     pattern = "|".join(PATTERNS.values())
     gaps = F.split(text, pattern)
@@ -258,7 +271,7 @@ def _replace_others(text: Column, key: str) -> Column:
         lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
 
 
-def replace_personal_data(text: Column, key: str) -> Column:
+def replace_personal_data(text: Column, key: str | Column) -> Column:
     """Return ``text`` with every personal value replaced by its pseudonym.
 
     The text between the values stays as it is. Null stays null.
@@ -270,12 +283,12 @@ def replace_personal_data(text: Column, key: str) -> Column:
             before = F.when(i > 0, F.get(cards, i - 1)["end"]).otherwise(0)
             number = F.substring(text, card["start"] + 1, card["end"] - card["start"])
             return F.concat(_replace_others(F.substring(text, before + 1, card["start"] - before), key),
-                            F.when(card["end"] > card["start"], _card(number, f"{key}:card")).otherwise(""))
+                            F.when(card["end"] > card["start"], _card(number, _key_of(key, "card"))).otherwise(""))
         return F.array_join(F.transform(F.array_append(cards, last), part), "")
     return F.when(text.rlike(HINT), _let(_find_cards(text), replaced)).otherwise(text)
 
 
-def pseudonymise(texts: DataFrame, key: str, text_col: str = "text") -> DataFrame:
+def pseudonymise(texts: DataFrame, key: str | Column, text_col: str = "text") -> DataFrame:
     """Return ``texts`` with the personal data in ``text_col`` replaced by pseudonyms.
 
     All rows and all other columns stay as they are. ``key`` is the secret that
@@ -283,4 +296,6 @@ def pseudonymise(texts: DataFrame, key: str, text_col: str = "text") -> DataFram
     stay linked. Null and empty texts stay as they are, repeated rows stay
     equal, and an empty table gives an empty result.
     """
-    return texts.withColumn(text_col, replace_personal_data(F.col(text_col), key))
+    # As a column of a table with one row, the key appears in no plan or event log.
+    secret = F.broadcast(texts.sparkSession.createDataFrame([(key,)], f"{KEY} string"))
+    return texts.join(secret).withColumn(text_col, replace_personal_data(F.col(text_col), F.col(KEY))).drop(KEY)

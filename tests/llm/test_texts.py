@@ -251,19 +251,94 @@ def test_permutations_are_one_to_one_and_can_be_undone(spark):
         assert len({r["new"] for r in back}) == 1000 and all(r["value"] == r["back"] for r in back)
 
 
+def plain_targets(sizes: dict[str | None, int], weights: tuple[int, ...], share: float, most: float) -> dict[str | None, float]:
+    """Share out the words by weight, and what exceeds a source's limit again among the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, limit = {s: weights[i % len(weights)] for i, s in enumerate(order)}, {s: most * n for s, n in sizes.items()}
+    full: set[str | None] = set()
+    while True:
+        left = share * sum(sizes.values()) - sum(limit[s] for s in full)
+        targets = {s: limit[s] if s in full else left * weight[s] / sum(weight[x] for x in sizes if x not in full) for s in sizes}
+        over = {s for s in sizes if targets[s] > limit[s] + 1e-9}
+        if not over:
+            return targets
+        full |= over
+
+
 def test_mix_comes_near_its_targets(documents, nothing):
     rows = mixing.mix_sources(documents).collect()
     assert {r["id"]: r["taken"] for r in rows} == {r["id"]: r["taken"] for r in mixing.mix_sources(documents.repartition(3)).collect()}
     sizes = {r["doc_id"]: len(WORD.findall(r["text"] or "")) for r in documents.collect()}
     assert {r["id"]: r["size"] for r in rows} == sizes
-    total, targets = sum(sizes.values()), {r["source"]: r["target"] for r in rows}
-    assert sum(targets.values()) == pytest.approx(1.5 * total)
-    for source, target in targets.items():
+    by_source = Counter()
+    for r in rows:
+        by_source[r["source"]] += r["size"]
+    expected = plain_targets(by_source, (5, 2, 1), 1.5, 2.0)
+    for source, target in expected.items():
         own = [r for r in rows if r["source"] == source]
-        assert target <= 2 * own[0]["source_size"] + 1e-6
-        assert abs(sum(r["taken"] for r in own) - target) <= max(0.02 * target, max(r["size"] for r in own) / 2) + 1
+        assert all(r["target"] == pytest.approx(target) for r in own)
+        taken = sum(r["taken"] for r in own)
+        # What is missing is less than a thousandth, or less than any document that was left.
+        left = [r["size"] for r in own if r["size"] and r["copies"] < 2 and r["taken"] <= r["size"] * int(target / by_source[source])]
+        assert taken <= target and (target - taken <= 0.001 * target or target - taken < min(left))
         assert all(r["taken"] <= 2 * r["size"] for r in own)
     repeated = mixing.repeat_documents(documents)
     assert repeated.columns == documents.columns
     assert repeated.count() == sum(r["copies"] for r in rows)
     assert mixing.mix_sources(nothing).count() == 0
+
+
+def test_one_long_document_does_not_keep_a_source_from_its_target(spark):
+    rows = [(i, "w " * (100 if i % 101 else 10_000), f"s{i // 101}") for i in range(303)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        taken, target = Counter(), {}
+        for r in mixing.mix_sources(frame, seed=seed).collect():
+            taken[r["source"]] += r["taken"]
+            target[r["source"]] = r["target"]
+        assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+
+
+def test_documents_of_greater_odds_are_drawn_more_often(spark):
+    rows = [(i, "w " * 10, "s", 9.0 if i % 2 else 1.0) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, chance double")
+    drawn = Counter(r["id"] % 2 for r in mixing.mix_sources(frame, share=0.5, odds_col="chance").collect() if r["copies"])
+    assert drawn[0] + drawn[1] == 1000 and 2.5 < drawn[1] / drawn[0] < 3.6  # near 0.75 to 0.25
+
+
+def test_pseudonyms_of_very_long_values(spark):
+    long = {1: "mail a@" + "x." * 20_000 + "org", 2: "7" * 20_000, 3: 'password = "' + "\\a" * 20_000 + '"', 4: "1-" * 20_000, 5: "+1 " + "12 " * 20_000}
+    frame = spark.createDataFrame(list(long.items()), "doc_id long, text string")  # made up for this test
+    found = dict(map(tuple, pseudonyms.pseudonymise(frame, "key").collect()))
+    assert found.keys() == long.keys() and len(found[3]) == len(long[3]) and found[3] != long[3]
+
+
+def test_an_address_keeps_its_pseudonym_in_capitals(spark):
+    frame = spark.createDataFrame([(1, "Ann.Lee@x.org"), (2, "ann.lee@x.org"), (3, "ANN.LEE@x.org")], "doc_id long, text string")
+    found = {r[0]: r[1] for r in pseudonyms.pseudonymise(frame, "key").collect()}
+    assert found[2] != "ann.lee@x.org" and found[1].lower() == found[2] == found[3].lower()
+    assert [c.isupper() for c in found[1]] == [c.isupper() for c in "Ann.Lee@x.org"]
+
+
+def test_the_key_of_pseudonyms_is_not_in_the_plan(spark, capsys):
+    frame = spark.createDataFrame([(1, "ann@x.org")], "doc_id long, text string")
+    pseudonyms.pseudonymise(frame, "made-up-key").explain(extended=True)
+    assert "made-up-key" not in capsys.readouterr().out
+
+
+def test_languages_without_any_label(spark, documents, nothing):
+    for labelled in (nothing, documents.where("lang is null")):
+        models = language_id.fit_language_models(labelled)
+        found = language_id.identify_languages(documents, models).collect()
+        assert {(r["lang"], r["score"], r["accepted"]) for r in found} == {("und", 0.0, False)} and len(found) == documents.count()
+
+
+def test_a_worker_keeps_one_encoder(spark):
+    from types import SimpleNamespace
+
+    text = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    first = bpe._load("one", SimpleNamespace(value=text))
+    assert bpe._load("one", SimpleNamespace(value=text)) is first
+    assert bpe._load("two", SimpleNamespace(value=text)) is not first and list(bpe._loaded) == ["two"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert bpe.Tokenizer(spark, path)._name == bpe.Tokenizer(spark, path)._name

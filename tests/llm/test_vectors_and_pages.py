@@ -89,3 +89,14 @@ def test_page_text(spark):
     text = "A & B\nFirst line goes on.\nSecond <one>."
     assert sorted((r["id"], r["text"]) for r in found) == [(1, text), (1, text), (2, ""), (3, ""), (4, "")]
     assert html_extraction.extract_main_text(frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("outer", ["<article>{}</article>", '<div class="content">{}</div>'])
+def test_inserts_inside_the_article_go(outer):
+    model = html_extraction.ContentModel.fit(html_extraction.training_pages())
+    first, second = "First long paragraph of the text, with words.", "Second paragraph of the text, which is long."
+    for names in ("sidebar", "popup", "sponsored", "widget", "ad", "newsletter-box", "related-posts", "a1 b2 c3 d4 e5 f6 g7 h8 i9 sidebar"):
+        insert = f'<div class="{names}"><p>Buy our thing now, it is good.</p></div>'
+        page = f"<p>{first}</p>{insert}<p>{second}</p>{insert}"
+        html = f'<html><body><nav><a href="/">Home</a></nav>{outer.format(page)}<footer>Foot</footer></body></html>'
+        assert model.extract([html]) == [f"{first}\n{second}"], names
