@@ -1,4 +1,4 @@
-"""Text formatting for evidence lines, prompts and reports."""
+"""Text formatting for evidence lines, prompts and reports, and tolerant comparison."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def slice_label(*cols: Column | str) -> Column:
     """Join dimension values with ' / ', writing null parts as ``NULL``."""
     parts = [null_label(F.col(c) if isinstance(c, str) else c) for c in cols]
     return F.concat_ws(" / ", *parts)
+
+
+def reads(name: str, value: str) -> Column:
+    """Whether a column holds ``value``, whatever its case and surrounding spaces; false for null."""
+    return F.coalesce(F.lower(F.trim(F.col(name))) == value, F.lit(False))

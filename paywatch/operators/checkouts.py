@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.functions.numeric import count_where, safe_ratio
+from paywatch.functions.text import reads
 from paywatch.functions.time import time_bucket
 from paywatch.operators.kpi import is_success
 from paywatch.operators.scope import CURRENT, bounded_broadcast
 
 
-def _reads(name: str, value: str) -> Column:
-    """Whether a column holds ``value``, whatever its case and surrounding spaces; false for null."""
-    return F.coalesce(F.lower(F.trim(F.col(name))) == value, F.lit(False))
-
-
 def checkout_reconciliation(checkouts: DataFrame, payments: DataFrame) -> DataFrame:
     """Attempts that were paid but not delivered, or delivered but not paid.
 
@@ -26,9 +22,9 @@ def checkout_reconciliation(checkouts: DataFrame, payments: DataFrame) -> DataFr
     seen = (checkouts.where(F.col("attempt_id").isNotNull())
             .select("checkout_id", "attempt_id", "opened_at", "outcome").distinct()
             .groupBy("attempt_id").agg(F.count(F.lit(1)).alias("checkouts"), F.min("opened_at").alias("opened_at"),
-                                       F.max(_reads("outcome", "delivered")).alias("delivered")))
+                                       F.max(reads("outcome", "delivered")).alias("delivered")))
     stored = payments.select("attempt_id", "event_ts", "user_id", "amount", "currency",
-                             _reads("payment_status", "success").alias("paid")).distinct()
+                             reads("payment_status", "success").alias("paid")).distinct()
     delivered, paid = F.col("delivered"), F.col("paid")
     issue = (F.when(paid & ~delivered, "paid_not_delivered")
              .when(~paid & delivered, "delivered_not_paid")

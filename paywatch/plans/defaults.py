@@ -15,6 +15,9 @@ AS_OF = dt.date(2026, 2, 12)
 MONITOR_SINCE = dt.datetime(2026, 2, 2, 0, 0, 0, tzinfo=UTC)
 MONITOR_UNTIL = dt.datetime(2026, 2, 16, 0, 0, 0, tzinfo=UTC)
 
+# First hour searched for slow drifts; the days before it show what is normal.
+DRIFT_SINCE = dt.datetime(2026, 2, 9, 0, 0, 0, tzinfo=UTC)
+
 # Slice and window of the drill-down chart.
 TREND_SLICE = {"platform": "iOS", "app_version": "1.3.0", "region": "SG"}
 TREND_START = dt.datetime(2026, 2, 11, 12, 0, 0, tzinfo=UTC)

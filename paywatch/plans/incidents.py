@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywatch.operators import anomaly, causes, checkouts, evidence, impact, incidents
+from paywatch.operators import anomaly, causes, checkouts, drift, evidence, impact, incidents, search
 from paywatch.operators.scope import comparison_scope, window_buckets
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
@@ -193,3 +193,15 @@ def incident_device_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = materialize(comparison_scope(p.incidents, "incident", p.days), "scope")
     payments = p.inputs.payments_in_buckets(scope, columns=("event_ts", "payment_status"))
     return checkouts.incident_device_failures(scope, payments, p.inputs.raw("checkouts"))
+
+
+def root_cause_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices of any dimensions that best explain each incident's extra failures."""
+    p = IncidentPipeline(spark, data_dir)
+    return search.root_cause_search(p.incidents, p.kpi, p.days)
+
+
+def provider_drift(spark: SparkSession, data_dir: str, since=defaults.DRIFT_SINCE, until=defaults.MONITOR_UNTIL) -> DataFrame:
+    """Providers whose failure rate creeps up outside of incidents, hour by hour, with the start of each drift."""
+    p = IncidentPipeline(spark, data_dir)
+    return drift.provider_drift(p.kpi, p.incidents, since, until)

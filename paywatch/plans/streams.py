@@ -7,10 +7,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.operators import anomaly, impact
+from paywatch.plans import defaults
 from paywatch.plans.incidents import IncidentPipeline
 from paywatch.plans.inputs import Inputs
 from paywatch.schemas import PAYMENT_ATTEMPTS
 from paywatch.sources.store import TableStore
+from paywatch.streaming import checkout_watch
 from paywatch.streaming import payments as stream_ops
 
 
@@ -58,3 +60,11 @@ def alert_review(spark: SparkSession, data_dir: str, store: TableStore | None =
     """Set the alerts of the stream against the incidents found afterwards."""
     alerts = stream_anomaly_alerts(spark, data_dir, store)
     return impact.alert_review(IncidentPipeline(spark, data_dir).incidents, alerts)
+
+
+def stream_checkout_watch(spark: SparkSession, data_dir: str, store: TableStore | None = None, since=defaults.MONITOR_SINCE) -> DataFrame:
+    """Watch payments and checkouts until the landing data is consumed; returns the purchases with a missing half."""
+    source = _source(data_dir)
+    store = store or stream_store(spark, source, "checkout_watch")
+    checkout_watch.checkout_watch(spark, source, f"{data_dir.rstrip('/')}/checkouts.parquet", store, since)
+    return checkout_watch.read_checkout_issues(store)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.functions.time import time_bucket, utc_date
-from paywatch.operators import anomaly, causes, dashboard, incidents
+from paywatch.operators import anomaly, causes, dashboard, incidents, payers
 from paywatch.operators import kpi as kpi_ops
 from paywatch.plans import defaults
 from paywatch.plans.incidents import IncidentPipeline
@@ -168,3 +168,9 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, store: TableStore | No
     store.overwrite(dashboard.anomaly_feed(scores), "anomaly_feed")
     store.overwrite(dashboard.anomaly_summary(scores, totals), "anomaly_summary")
     return dashboard.marked_trend(kpi_ops.kpi_trend(cube), scores, incidents.anomaly_intervals(scores))
+
+
+def weekly_active_payers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store payer summaries by date in payer_summaries, and count the payers of each day and week from them."""
+    summaries = payers.payer_summaries(Inputs(spark, data_dir).loadable_payments)
+    return payers.active_payers(_store(spark, store).overwrite(summaries, "payer_summaries", "day"))

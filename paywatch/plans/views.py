@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.functions.time import align_up, day_before_window, in_window
-from paywatch.operators import anomaly, checkouts, dashboard, drilldown, kpi, outages, releases
+from paywatch.operators import anomaly, checkouts, dashboard, drilldown, kpi, outages, releases, retries
 from paywatch.plans import defaults
 from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
 from paywatch.sources import landing
@@ -190,3 +190,9 @@ def checkout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that were paid but not delivered, or delivered but not paid."""
     inputs = Inputs(spark, data_dir)
     return checkouts.checkout_reconciliation(inputs.raw("checkouts"), inputs.raw_payments)
+
+
+def payment_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What players did after each failed payment: retries, providers tried, and how it ended."""
+    payments = Inputs(spark, data_dir).payments_with("event_ts", "user_id", "payment_status", "provider", "error_code")
+    return retries.retry_chains(payments)

@@ -29,6 +29,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paywatch.functions.numeric import ratio_half_up
 from paywatch.functions.time import shift_seconds, time_bucket, utc_date, utc_hour, utc_minute
@@ -67,13 +68,18 @@ def sink_generation(store: TableStore) -> str:
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the landing folder (or file) as a stream under the declared schema.
+    """Read the payments' landing folder (or file) as a stream."""
+    return landing_stream(spark, source, PAYMENT_ATTEMPTS, max_files_per_trigger)
+
+
+def landing_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landing folder (or file) as a stream under its declared schema.
 
     The schema of the files present is checked first, so a folder whose
     columns or types differ fails instead of being coerced.
     """
-    landing.check_schema(spark.read.parquet(source), PAYMENT_ATTEMPTS, source)
-    reader = spark.readStream.schema(PAYMENT_ATTEMPTS)
+    landing.check_schema(spark.read.parquet(source), schema, source)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     folder = source
@@ -103,11 +109,11 @@ def new_attempts(store: TableStore, batch: DataFrame, batch_id: int) -> DataFram
         earlier = seen.where(F.col("arrival_date").between(*days) & (F.col("batch_id") < F.lit(int(batch_id))))
         rows = rows.join(earlier.select("attempt_id"), "attempt_id", "left_anti")
     fresh = materialize(rows, "stream_batch")
-    _write_batch(store, fresh.select("attempt_id", "arrival_date"), "seen_attempts", batch_id, ["arrival_date"])
+    write_batch(store, fresh.select("attempt_id", "arrival_date"), "seen_attempts", batch_id, ["arrival_date"])
     return fresh.select(*PAYMENT_ATTEMPTS.fieldNames())
 
 
-def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str],
+def write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by: list[str],
                  sort_by: str | None = None) -> None:
     """Overwrite this batch's partitions of a sink table, then publish the table in the catalog."""
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -129,8 +135,8 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Write the new attempts of one batch to silver_payments and payment_quarantine."""
     fresh = new_attempts(store, batch, batch_id)
     clean = fresh.where(landing.loadable()).withColumn("event_date", utc_date("event_ts"))
-    _write_batch(store, clean, "silver_payments", batch_id, ["event_date"])
-    _write_batch(store, landing.quarantine_rows(fresh, "attempt_id"), "payment_quarantine", batch_id, [])
+    write_batch(store, clean, "silver_payments", batch_id, ["event_date"])
+    write_batch(store, landing.quarantine_rows(fresh, "attempt_id"), "payment_quarantine", batch_id, [])
 
 
 def read_silver(store: TableStore) -> DataFrame:
@@ -138,7 +144,8 @@ def read_silver(store: TableStore) -> DataFrame:
     return store.read("silver_payments", schema).select(*PAYMENT_ATTEMPTS.fieldNames(), "event_date")
 
 
-def _run(stream: DataFrame, handler, location: str, trigger_once: bool = True):
+def run_stream(stream: DataFrame, handler, location: str, trigger_once: bool = True):
+    """Start a stream that hands each micro-batch to ``handler``, once over what is there or every minute."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", location)
     query = query.trigger(availableNow=True) if trigger_once else query.trigger(processingTime="1 minute")
     return query.start()
@@ -149,7 +156,7 @@ def ingest_stream(spark: SparkSession, source: str, store: TableStore, max_files
     """Continuously load clean, deduplicated payments into silver_payments (and rejects into the quarantine)."""
     use_utc(spark)
     stream = payment_stream(spark, source, max_files_per_trigger)
-    query = _run(stream, lambda df, bid: ingest_batch(store, df, bid),
+    query = run_stream(stream, lambda df, bid: ingest_batch(store, df, bid),
                  stream_location(spark, "ingest", source, store), trigger_once=wait)
     if wait:
         query.awaitTermination()
@@ -197,7 +204,7 @@ def merge_cube_batch(store: TableStore, clean: DataFrame, batch_id: int, width:
     makes that date whole again when the batch is replayed.
     """
     pairs = batch_pairs(clean, width)
-    _write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"], sort_by="bucket_5m")
+    write_batch(store, pairs, "cube_pairs", batch_id, ["bucket_date"], sort_by="bucket_5m")
     stored = store.table("cube_pairs").where(F.col("batch_id") <= F.lit(int(batch_id)))
     dates = [r["bucket_date"] for r in stored.where(F.col("batch_id") == F.lit(int(batch_id))).select("bucket_date").distinct().collect()]
     if not dates:
@@ -218,7 +225,7 @@ def kpi_stream(spark: SparkSession, source: str, store: TableStore, max_files_pe
     """Maintain gold_kpi_5m from the payment stream; late rows update their own date."""
     use_utc(spark)
     stream = payment_stream(spark, source, max_files_per_trigger)
-    query = _run(stream, lambda df, bid: kpi_batch(store, df, bid),
+    query = run_stream(stream, lambda df, bid: kpi_batch(store, df, bid),
                  stream_location(spark, "kpi", source, store), trigger_once=wait)
     if wait:
         query.awaitTermination()
@@ -253,14 +260,14 @@ def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch
                .agg(F.count(F.lit(1)).alias("attempts"),
                     F.sum(F.when(is_success(), 1).otherwise(0)).cast("long").alias("successes"))
                .withColumn("bucket_date", utc_date("bucket_5m")))
-    _write_batch(store, partial, "alert_partials", batch_id, ["bucket_date"])
+    write_batch(store, partial, "alert_partials", batch_id, ["bucket_date"])
 
     # The arrival clock is a number here: a time without zone would take on the zone of the machine that plans the query.
     clock = batch.agg(F.max(F.unix_micros("received_ts")).alias("p")).first()["p"]
     previous = _previous_clock(store, batch_id)
     now = max([c for c in (clock, previous) if c is not None], default=None)
     progress = spark.createDataFrame([(now,)], "clock long")
-    _write_batch(store, progress, "alert_progress", batch_id, [])
+    write_batch(store, progress, "alert_progress", batch_id, [])
     if now is None:
         return
     closing = F.unix_micros("close_ts") <= F.lit(now)
@@ -285,7 +292,7 @@ def _alert_batch(store: TableStore, baseline: DataFrame, batch: DataFrame, batch
                            ((F.col("baseline") - F.col("actual")) * F.col("attempts") * F.lit(float(unit_value)))
                            .alias("impact_estimated"),
                            F.col("close_ts").alias("alert_ts"))
-    _write_batch(store, alerts, "alerts", batch_id, [])
+    write_batch(store, alerts, "alerts", batch_id, [])
 
 
 def _previous_clock(store: TableStore, batch_id: int):
@@ -309,7 +316,7 @@ def alert_stream(spark: SparkSession, source: str, store: TableStore, baseline:
     """
     use_utc(spark)
     stream = payment_stream(spark, source, max_files_per_trigger)
-    query = _run(stream, lambda df, bid: alert_batch(store, baseline, df, bid, close_after=close_after),
+    query = run_stream(stream, lambda df, bid: alert_batch(store, baseline, df, bid, close_after=close_after),
                  stream_location(spark, "alerts", source, store), trigger_once=wait)
     if wait:
         query.awaitTermination()
