@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from paywatch.llm import html_extraction
 from paywatch.llm.components import connected_components
