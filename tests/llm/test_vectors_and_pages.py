@@ -71,7 +71,7 @@ def test_marginals_equal_enumeration():
     weights, edge = dice.normal(size=html_extraction.HASHED), dice.normal(size=(2, 2))
     weights[0] = 0
     forest = html_extraction.Forest([page])
-    score = weights[forest.features].sum(axis=1)
+    score = np.array([weights[f].sum() for f in page.features])
     nodes, total, ones = len(page.parents), 0.0, np.zeros(len(page.parents))
     for number in range(1 << nodes):
         label = np.array([number >> i & 1 for i in range(nodes)])
