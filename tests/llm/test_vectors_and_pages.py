@@ -7,7 +7,7 @@ import pytest
 
 from paywatch.llm import html_extraction
 from paywatch.llm.components import connected_components
-from paywatch.llm.embedding_dedup import bucket_keys, similar_vectors
+from paywatch.llm.embedding_dedup import bucket_keys, plan_tables, similar_vectors
 from paywatch.llm.labelled_pages import training_pages
 
 VECTORS = "vec_id long, embedding array<float>, label int, id string"
@@ -44,16 +44,27 @@ def test_links_equal_brute_force(spark):
     assert similar_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
-def test_recall_at_the_limit():
+@pytest.mark.parametrize("size, vectors", [(64, 100), (64, 5_000), (64, 10_000_000), (300, 5_000), (768, 1_000_000)])
+def test_recall_at_the_limit(size, vectors):
     """Pairs exactly at the lowest cosine that links are the hardest to find."""
     dice = np.random.default_rng(8)
-    one, other = dice.normal(size=(2, 4000, 64))
+    one, other = dice.normal(size=(2, 1000, size))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (one * other).sum(axis=1, keepdims=True) * one
     other /= np.linalg.norm(other, axis=1, keepdims=True)
     near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
-    a, b = bucket_keys(one), bucket_keys(near)
-    assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() >= 0.9
+    hashes, tables = plan_tables(size, vectors, 0.93)
+    a, b = bucket_keys(one, hashes, tables), bucket_keys(near, hashes, tables)
+    assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() >= 0.95
+
+
+def test_chance_meetings_stay_few_as_vectors_grow():
+    """With buckets of a fixed size, 50,000 vectors would meet 160 others each."""
+    dice = np.random.default_rng(9)
+    for vectors in (1_000, 10_000, 50_000):
+        keys = bucket_keys(dice.normal(size=(vectors, 64)), *plan_tables(64, vectors, 0.93))
+        _, sizes = np.unique(keys, return_counts=True)
+        assert (sizes * (sizes - 1) / 2).sum() < 8 * vectors
 
 
 def test_pages_never_seen_in_training():
