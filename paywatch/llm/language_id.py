@@ -27,8 +27,12 @@ SAMPLE_TEXTS = 1500
 SAMPLE_CHARACTERS = 50_000
 #: One labelled text in so many calibrates instead of being counted.
 CALIBRATION_PART = 8
-#: How far above the highest cross-entropy seen in calibration a text may lie.
-MARGIN = 1.5
+#: A text may cost ``MARGIN`` times as much per character as this quantile of the calibration texts.
+#: A quantile, so that a few odd texts with a wrong label do not open a language to everything.
+QUANTILE = 0.95
+MARGIN = 1.4
+#: What a text of one character may cost on top, in usual costs; it falls with the square root of the length.
+SHORT = 3.0
 #: Characters that are scored at once.
 BLOCK = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -219,9 +223,8 @@ class LanguageModels:
         for i in range(len(self.languages)):
             own = [(e[i], n) for e, n, lang in scored if lang == i]
             long = [e for e, n in own if n >= 200] or [e for e, _ in own] or everywhere
-            self.limits[i] = MARGIN * max(long)
-            # A single character costs about as much as the usual spread allows; short texts average fewer of them.
-            self.slack[i] = max([4.0 * np.median(long), *((e - self.limits[i]) * np.sqrt(n) for e, n in own)])
+            self.limits[i] = MARGIN * np.quantile(long, QUANTILE)
+            self.slack[i] = SHORT * np.median(long)
         loss = lambda s: sum(np.log(np.exp((e[own] - e) * s * np.sqrt(n)).sum()) for e, n, own in scored)
         self.sharpness = min((0.5, 1.0, 2.0, 4.0, 8.0), key=loss) if scored else 1.0
 
