@@ -1,16 +1,18 @@
 """Licence notices in texts, by Dice coefficient over word bigrams.
 
-Texts and templates are brought to lower-case words without marks. The places
-where bigrams of a template occur are gathered into passages, and a passage is
-compared with the template: twice the shared bigrams over the bigrams of both.
-A passage can only reach the wanted similarity if its size lies within a
-factor of the template's, so the others are not compared.
+Texts and templates are brought to lower-case words without marks. A passage
+is compared with a template by twice the shared bigrams over the bigrams of
+both. It can only reach the wanted similarity if its size lies within a factor
+of the template's, and if the template's bigrams occur often enough in it; all
+other places are left out. Foreign words may stand anywhere in a passage.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from functools import cache
+from math import ceil
 from typing import NamedTuple
 
 import pandas as pd
@@ -20,10 +22,27 @@ from pyspark.sql import functions as F
 from paywatch.llm.batches import bound_batches
 
 MIN_DICE = 0.8
-#: Words without a template's bigram that a passage may contain in a row.
-GAP = 6
 
-#: Notices by licence identifier, in the wording that their owners recommend or that is common.
+_AS_IS = ('THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED '
+          "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+          "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+          "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission. ")
+_BSD_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT '
+    "NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL "
+    "THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+    "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+    "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE "
+    "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+#: Notices and full texts by licence identifier, in the wording that their owners recommend or that is common. The full
+#: Apache, MPL and GPL texts are found by the notices that they recommend at their end.
 TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -49,12 +68,41 @@ TEMPLATES: dict[str, list[str]] = {
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies. " + _AS_IS,
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. " + _AS_IS,
     ],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Licensed under the BSD 3-Clause License.",
+        _BSD + _BSD_NAMES + _BSD_WARRANTY,
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD + _BSD_WARRANTY],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any "
+        "damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of "
+        "this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in "
+        "a product, an acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source versions "
+        "must be plainly marked as such, and must not be misrepresented as being the original software. 3. This notice may not be "
+        "removed or altered from any source distribution.",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        'documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the '
+        "Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do "
+        "so, all subject to the following: The copyright notices in the Software and this entire statement, including the above license "
+        "grant, this restriction and the following disclaimer, must be included in all copies of the Software, in whole or in part, and "
+        "all derivative works of the Software, unless such copies or derivative works are solely in the form of machine-executable "
+        'object code generated by a source language processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS '
+        "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND "
+        "NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER "
+        "LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE.",
     ],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
         "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
@@ -125,7 +173,7 @@ def _templates() -> tuple[list[Template], dict[tuple[bytes, bytes], list[int]]]:
 
 
 def find_notices(text: str | None, min_dice: float = MIN_DICE) -> list[Notice]:
-    """Return the licence notices in ``text`` in order, the most similar template for each place."""
+    """Return the licence notices in ``text`` in order, for each place the template that explains most of it."""
     words = plain_words(text or "")
     templates, holders = _templates()
     places: dict[int, list[int]] = {}
@@ -143,10 +191,9 @@ def find_notices(text: str | None, min_dice: float = MIN_DICE) -> list[Notice]:
         least, most = template.size * min_dice / (2 - min_dice), template.size * (2 - min_dice) / min_dice
         if len(starts) < least:
             continue
-        cut = [0, *(i for i in range(1, len(starts)) if starts[i] - starts[i - 1] > GAP), len(starts)]
-        for low, high in zip(cut[:-1], cut[1:]):
-            found += _compare(template, pairs, starts[low:high], least, most, min_dice)
-    found.sort(key=lambda x: (-x.similarity, -x.n_words, x.first_word, x.licence))
+        found += _passages(template, pairs, starts, least, most, min_dice)
+    # A whole licence with a few foreign words goes before a short notice that it begins with.
+    found.sort(key=lambda x: (-x.similarity * x.n_words, x.first_word, x.licence))
     kept: list[Notice] = []
     for notice in found:
         if all(notice.first_word >= k.first_word + k.n_words or k.first_word >= notice.first_word + notice.n_words for k in kept):
@@ -154,30 +201,42 @@ def find_notices(text: str | None, min_dice: float = MIN_DICE) -> list[Notice]:
     return sorted(kept, key=lambda x: x.first_word)
 
 
-def _compare(template: Template, pairs: list[tuple[bytes, bytes]], starts: list[int], least: float, most: float,
-             min_dice: float) -> list[Notice]:
-    """Compare passages among ``starts``, the places of the template's bigrams in one stretch of text.
+def _passages(template: Template, pairs: list[tuple[bytes, bytes]], starts: list[int], least: float, most: float,
+              min_dice: float) -> list[Notice]:
+    """Return passages like ``template``, from the first on, none overlapping another.
 
-    A stretch may hold several notices in a row, so passages of about the template's length are cut from it.
+    ``starts`` are the places of the template's bigrams in the text. A passage begins and ends at one of them.
     """
-    found, i = [], 0
-    while i < len(starts):
-        best, after = None, i + 1
-        for j in range(i, len(starts)):
-            size = starts[j] - starts[i] + 1
-            if size > most:
-                break
-            if size >= least and (starts[j] - starts[i] + 1 <= template.size + GAP or j == len(starts) - 1):
-                shared = (Counter(pairs[starts[i]:starts[j] + 1]) & template.bigrams).total()
-                dice = 2 * shared / (size + template.size)
-                if dice >= min_dice and (best is None or dice > best.similarity):
-                    best, after = Notice(template.licence, dice, starts[i], size + 1), j + 1
-        if best:
-            found.append(best)
-        i = after
+    found, i, needed = [], 0, ceil(least)
+    while i + needed <= len(starts):
+        if starts[i + needed - 1] - starts[i] >= most:  # too few bigrams of the template ahead
+            i += 1
+            continue
+        dice, end = _best_end(template, pairs, starts[i:bisect_left(starts, starts[i] + most, i)])
+        if dice < min_dice:
+            i += 1
+            continue
+        # Words before the notice may have been taken in: look for the best start from its end, then for the best end from there.
+        _, start = _best_end(template, pairs, starts[bisect_left(starts, end):i - 1 if i else None:-1])
+        dice, end = _best_end(template, pairs, starts[bisect_left(starts, start):bisect_left(starts, start + most)])
+        found.append(Notice(template.licence, dice, start, end - start + 2))
+        i = bisect_right(starts, end)
     return found
 
 
+def _best_end(template: Template, pairs: list[tuple[bytes, bytes]], places: list[int]) -> tuple[float, int]:
+    """Return the highest Dice coefficient of a passage from the first of ``places`` to another, and that other place."""
+    left, shared, best = dict(template.bigrams), 0, (0.0, places[0])
+    for place in places:
+        if left[pairs[place]]:
+            left[pairs[place]] -= 1
+            shared += 1
+            dice = 2 * shared / (abs(place - places[0]) + 1 + template.size)
+            if dice > best[0]:
+                best = dice, place
+    return best
+
+
 def scan_licences(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """Return ``(id, licence, similarity, first_word, n_words)``, a row for each licence notice found in ``texts``.
 

@@ -156,6 +156,15 @@ def test_languages_are_told_apart_and_others_rejected(spark, documents, nothing)
     assert language_id.identify_languages(nothing, models).count() == 0
 
 
+@pytest.mark.parametrize("left_out", sorted(SYLLABLES))
+def test_a_language_of_the_same_alphabet_is_rejected(documents, left_out):
+    models = language_id.fit_language_models(documents.where(F.col("lang") != left_out))
+    found = {r["id"]: r["accepted"] for r in language_id.identify_languages(documents, models).collect()}
+    rows = [r for r in documents.where("lang is not null and length(text) >= 100").collect()]
+    assert np.mean([found[r["doc_id"]] for r in rows if r["lang"] == left_out]) < 0.1
+    assert np.mean([found[r["doc_id"]] for r in rows if r["lang"] != left_out]) > 0.95
+
+
 def test_language_model_probabilities_add_up():
     dice = random.Random(2)
     import pandas as pd
@@ -180,6 +189,42 @@ def test_licence_notices(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+FULL_TEXTS = [(name, text) for name, texts in licences.TEMPLATES.items() for text in texts if len(text) > 500]
+
+
+@pytest.mark.parametrize("name, text", FULL_TEXTS, ids=[x[0] for x in FULL_TEXTS])
+def test_full_licences_are_found_whole_and_with_foreign_lines(name, text):
+    words, before, foreign = text.split(), "The owner of the software said in the morning that", "eight words that are not in any licence"
+    middle = len(words) // 2
+    for middle_words in ([], foreign.split()):
+        whole = " ".join([*before.split(), *words[:middle], *middle_words, *words[middle:], "and", "so", "on"])
+        found = licences.find_notices(whole)
+        assert [x.licence for x in found] == [name]
+        assert found[0].first_word == len(licences.plain_words(before))
+        assert found[0].n_words == len(licences.plain_words(text)) + len(middle_words)
+
+
+def test_licence_passages_equal_brute_force():
+    """Whether any passage of a text is like a template, by comparing them all."""
+    dice = random.Random(4)
+    template = next(x for x in licences._templates()[0] if 20 <= x.size <= 40)
+    source = next(t for t in licences.TEMPLATES[template.licence] if len(licences.plain_words(t)) == template.size + 1)
+    likely = 0
+    for _ in range(150):
+        noise = dice.random() * 0.3
+        words = [dice.choice(["of", "the", "x", w]) if dice.random() < noise else w for w in source.split()]
+        words = ["the", "x"] * dice.randint(0, 5) + words + ["of", "the"] * dice.randint(0, 5)
+        plain = licences.plain_words(" ".join(words))
+        pairs = list(zip(plain, plain[1:]))
+        best = max(2 * (Counter(pairs[i:j]) & template.bigrams).total() / (j - i + template.size)
+                   for i in range(len(pairs)) for j in range(i + 1, len(pairs) + 1))
+        starts = [i for i, pair in enumerate(pairs) if pair in template.bigrams]
+        found = licences._passages(template, pairs, starts, template.size * 2 / 3, template.size * 1.5, 0.8)
+        assert bool(found) == (best >= 0.8)
+        likely += bool(found)
+    assert 20 < likely < 140
+
+
 def test_quality_scores_on_held_out_labels(spark, documents, nothing):
     dice = random.Random(6)
     texts = [(i, made_up_text(dice, "aa", 60) if i % 3 else made_up_text(dice, "aa", 3) * 30) for i in range(900)] + [(-1, None), (-2, "")]
