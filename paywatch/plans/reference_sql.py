@@ -742,6 +742,36 @@ SELECT request_id, window_start, window_end, coalesce(n, 0)::BIGINT AS pay_attem
 FROM w LEFT JOIN k USING (request_id) LEFT JOIN a USING (request_id) LEFT JOIN u USING (request_id) LEFT JOIN c USING (request_id)
 """
 
+PURCHASE_AMOUNT_SHIFT = f"""
+WITH {_CLEAN}, sold AS (
+  SELECT epoch_us(event_ts) // 86400000000 AS d, currency, amount FROM clean
+  WHERE payment_status = 'success' AND amount IS NOT NULL AND currency IS NOT NULL),
+days AS (SELECT DISTINCT d, currency FROM sold),
+both_sides AS (SELECT days.d, currency, amount, sold.d = days.d AS own FROM days JOIN sold USING (currency) WHERE sold.d BETWEEN days.d - 7 AND days.d),
+sizes AS (SELECT d, currency, count(*) FILTER (WHERE own) AS n, count(*) FILTER (WHERE NOT own) AS m,
+                 median(amount) FILTER (WHERE own) AS now, median(amount) FILTER (WHERE NOT own) AS earlier
+          FROM both_sides GROUP BY d, currency HAVING m > 0),
+shares AS (SELECT d, currency, count(*) FILTER (WHERE own) OVER w / n AS a, count(*) FILTER (WHERE NOT own) OVER w / m AS b
+           FROM both_sides JOIN sizes USING (d, currency) WINDOW w AS (PARTITION BY d, currency ORDER BY amount)),
+shifts AS (SELECT d, currency, max(abs(a - b)) AS shift FROM shares GROUP BY d, currency)
+SELECT DATE '1970-01-01' + d::INTEGER AS day, currency, n, m, now, earlier, shift, shift > greatest(0.05, 1.95 * sqrt((n + m) / (n * m)))
+FROM sizes JOIN shifts USING (d, currency)
+"""
+
+PURCHASE_FUNNEL = f"""
+WITH {CLEAN_EVENTS}, visits AS (
+  SELECT event_id, user_id, event_ts, platform, app_version, epoch_us(event_ts) // 86400000000 AS d FROM clean_events WHERE event_name = 'store_open'),
+tries AS (SELECT v.event_id, v.user_id, v.event_ts AS opened, e.event_ts AS tried FROM visits v JOIN clean_events e USING (user_id)
+          WHERE e.event_name = 'purchase_attempt' AND e.event_ts BETWEEN v.event_ts AND v.event_ts + INTERVAL 24 HOUR),
+buys AS (SELECT t.event_id FROM tries t JOIN clean_events e USING (user_id)
+         WHERE e.event_name = 'purchase_success' AND e.event_ts BETWEEN tried AND opened + INTERVAL 24 HOUR),
+counts AS (SELECT d, platform, app_version, count(DISTINCT user_id) AS visitors,
+                  count(DISTINCT user_id) FILTER (WHERE event_id IN (SELECT event_id FROM tries)) AS tried,
+                  count(DISTINCT user_id) FILTER (WHERE event_id IN (SELECT event_id FROM buys)) AS bought
+           FROM visits GROUP BY d, platform, app_version)
+SELECT DATE '1970-01-01' + d::INTEGER AS day, platform, app_version, visitors, tried, bought, tried / visitors, bought / visitors FROM counts
+"""
+
 
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -818,4 +848,6 @@ def reference_queries() -> dict[str, str]:
         "checkout_reconciliation": CHECKOUT_RECONCILIATION,
         "incident_device_failures": INCIDENT_DEVICE_FAILURES,
         "alert_review": ALERT_REVIEW,
+        "purchase_amount_shift": PURCHASE_AMOUNT_SHIFT,
+        "purchase_funnel": PURCHASE_FUNNEL,
     }

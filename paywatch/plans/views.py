@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.functions.time import align_up, day_before_window, in_window
-from paywatch.operators import anomaly, checkouts, dashboard, drilldown, kpi, outages, releases, retries
+from paywatch.operators import amounts, anomaly, checkouts, dashboard, drilldown, funnel, kpi, outages, releases, retries
 from paywatch.plans import defaults
 from paywatch.plans.inputs import CUBE_COLUMNS, Inputs
 from paywatch.sources import landing
@@ -196,3 +196,13 @@ def payment_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What players did after each failed payment: retries, providers tried, and how it ended."""
     payments = Inputs(spark, data_dir).payments_with("event_ts", "user_id", "payment_status", "provider", "error_code")
     return retries.retry_chains(payments)
+
+
+def purchase_amount_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the spread of purchase amounts differs from that of the week before, per currency."""
+    return amounts.amount_shift(Inputs(spark, data_dir).payments_with("event_ts", "payment_status", "amount", "currency"))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who opened the store, tried to buy and bought, per day, platform and version."""
+    return funnel.purchase_funnel(Inputs(spark, data_dir).events_with("event_ts", "user_id", "event_name", "platform", "app_version"))

@@ -83,6 +83,8 @@ JOBS = {
     "checkout_reconciliation": views.checkout_reconciliation,
     "incident_device_failures": incidents.incident_device_failures,
     "alert_review": streams.alert_review,
+    "purchase_amount_shift": views.purchase_amount_shift,
+    "purchase_funnel": views.purchase_funnel,
 }
 
 LANDING = ("payment_attempts", "game_events", "action_rules", "drill_requests", "checkouts", "app_releases")
