@@ -1,24 +1,19 @@
 """Live watch over purchases whose payment or delivery is missing.
 
-Payments and checkouts are read as one stream and followed by attempt id.
-Spark keeps the halves of each purchase in its state store and sets a timer for
-the moment when the other half is due, so a purchase is reported although no
-further row of it arrives.
+Payments and checkouts are read as one stream and followed by attempt id. Each
+micro-batch stores the halves that are known of its purchases, and takes up those
+of earlier batches whose limit has passed since, so a purchase is reported
+although no further row of it arrives. A batch replayed after a failure reads
+only what earlier batches stored and writes its own partitions again.
 
 The arrival clock is the latest ``received_ts`` of any payment. Rows may be late by
-any time within the retention period: the watermark lags behind the clock by
-that period, which keeps Spark from dropping them, and all timers are set back
-by as much.
+any time within the retention period.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paywatch.functions.text import reads
 from paywatch.functions.time import ts_lit
@@ -30,8 +25,7 @@ from paywatch.streaming.payments import landing_stream, run_stream, stream_locat
 #: Stands for a half that has not come, in microseconds; later than any time.
 NEVER = 1 << 62
 
-#: Times in the state and in its output are microseconds, which pandas keeps exactly.
-STATE = "paid long, delivered long, opened boolean, told string"
+#: Times in the stored tables are microseconds.
 NEWS = "attempt_id long, issue string, reported long, resolved long"
 
 
@@ -47,38 +41,59 @@ def purchase_halves(payments: DataFrame, checkouts: DataFrame, since) -> DataFra
     return paid.unionByName(opened)
 
 
-def follow_purchase(limit: int, keep: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Return the function that follows one purchase; ``limit`` and ``keep`` are in microseconds.
+def _issue(paid: str, delivered: str, opened: str, limit: int, clock: int | None) -> Column:
+    """What is to be reported of a purchase when the arrival clock stands at ``clock``; null if nothing is."""
+    first, other = F.least(paid, delivered), F.greatest(paid, delivered)
+    due = first + limit
+    missing = F.col(opened) & (first < NEVER) & (other > due) & (due <= F.lit(clock))
+    return F.when(missing, F.struct(F.when(F.col(paid) < F.col(delivered), "not_delivered").otherwise("not_paid").alias("issue"),
+                                    due.alias("reported"), other.alias("resolved")))
+
+
+def _progress(store: TableStore, batch_id: int, keep: int) -> tuple[int | None, int]:
+    """The arrival clock before this batch, and the last batch that is older than the retention period (-1: none)."""
+    progress = store.open("watch_progress", "batch_id") if batch_id else None
+    if progress is None:
+        return None, -1
+    earlier = progress.where(F.col("batch_id") < F.lit(int(batch_id)))
+    clock = earlier.agg(F.max("clock").alias("clock")).first()["clock"]
+    if clock is None:
+        return None, -1
+    forgotten = earlier.where(F.col("clock") < F.lit(clock - keep)).agg(F.max("batch_id").alias("last")).first()["last"]
+    return clock, -1 if forgotten is None else forgotten
+
+
+def watch_batch(store: TableStore, halves: DataFrame, batch_id: int, limit: int, keep: int) -> None:
+    """Bring the purchases of one batch up to date and write what is new; ``limit`` and ``keep`` are in microseconds.
 
-    It gives a row when the purchase is reported, when its other half comes
-    after all, and, without an issue, when a row that was read late shows that
-    nothing was missing.
+    News are a purchase that is reported, its other half that comes after all,
+    and, without an issue, a row read late that shows that nothing was missing.
     """
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        paid, delivered, opened, told = state.get if state.exists else (NEVER, NEVER, False, "")
-        for rows in batches:
-            if rows.empty:  # a timer fired
-                continue
-            paid, delivered = min(paid, int(rows["paid"].min())), min(delivered, int(rows["delivered"].min()))
-            opened = opened or bool(rows["opened"].any())
-        watermark = state.getCurrentWatermarkMs()
-        clock = watermark * 1000 + keep if watermark else 0
-        first, other = min(paid, delivered), max(paid, delivered)
-        due = first + limit
-        missing = opened and first < NEVER and other > due
-        reported = missing and due // 1000 <= clock // 1000
-        news = ("not_delivered" if paid < delivered else "not_paid", due, other) if reported else (None, due, other)
-        if (reported or told) and str(news) != told:
-            told = str(news)
-            yield pd.DataFrame([(key[0], *news)], columns=["attempt_id", "issue", "reported", "resolved"])
-        elif state.hasTimedOut and (reported or not missing):
-            state.remove()  # nothing has come for it during the whole retention period
-            return
-        state.update((paid, delivered, opened, told))
-        # A timer fires once the watermark has passed it.
-        waits_for = due // 1000 - 1 if missing and not reported else (max(clock, first if first < NEVER else 0) + keep) // 1000
-        state.setTimeoutTimestamp(max(waits_for - keep // 1000, watermark + 1))
-    return follow
+    previous, forgotten = _progress(store, batch_id, keep)
+    latest = halves.agg(F.max(F.unix_micros("clock")).alias("clock")).first()["clock"]
+    clock = max((c for c in (previous, latest) if c is not None), default=None)
+    write_batch(store, store.spark.createDataFrame([(clock,)], "clock long"), "watch_progress", batch_id, [])
+
+    columns = ["attempt_id", "paid", "delivered", "opened"]
+    rows = halves.select(*columns, F.lit(False).alias("stored"))
+    purchases = store.open("purchases", "batch_id") if batch_id else None
+    if purchases is not None:
+        purchases = purchases.where((F.col("batch_id") > F.lit(int(forgotten))) & (F.col("batch_id") < F.lit(int(batch_id))))
+        due = F.least("paid", "delivered") + limit
+        passed = purchases.where(F.col("opened") & (due > F.lit(previous or 0)) & (due <= F.lit(clock)))
+        wanted = halves.select("attempt_id").unionByName(passed.select("attempt_id"))
+        rows = rows.unionByName(purchases.join(wanted, "attempt_id", "left_semi").select(*columns, F.lit(True).alias("stored")))
+    before = lambda name: F.when(F.col("stored"), F.col(name))
+    merged = rows.groupBy("attempt_id").agg(
+        F.min("paid").alias("paid"), F.min("delivered").alias("delivered"), F.max("opened").alias("opened"),
+        F.min(before("paid")).alias("paid_before"), F.min(before("delivered")).alias("delivered_before"),
+        F.max(before("opened")).alias("opened_before"))
+    write_batch(store, merged, "purchases", batch_id, [])
+
+    told = _issue("paid_before", "delivered_before", "opened_before", limit, previous)
+    known = store.table("purchases").where(F.col("batch_id") == F.lit(int(batch_id)))
+    news = known.select("attempt_id", _issue("paid", "delivered", "opened", limit, clock).alias("now"), told.alias("told"))
+    write_batch(store, news.where(~F.col("now").eqNullSafe(F.col("told"))).select("attempt_id", "now.*"), "checkout_issues", batch_id, [])
 
 
 def checkout_watch(spark: SparkSession, payments: str, checkouts: str, store: TableStore, since, limit_seconds: int = 7200,
@@ -91,9 +106,8 @@ def checkout_watch(spark: SparkSession, payments: str, checkouts: str, store: Ta
     use_utc(spark)
     halves = purchase_halves(landing_stream(spark, payments, PAYMENT_ATTEMPTS, max_files_per_trigger),
                              landing_stream(spark, checkouts, CHECKOUTS, max_files_per_trigger), since)
-    followed = halves.withWatermark("clock", f"{keep_days} days").groupBy("attempt_id").applyInPandasWithState(
-        follow_purchase(limit_seconds * 1_000_000, keep_days * 86_400_000_000), NEWS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    query = run_stream(followed, lambda news, batch_id: write_batch(store, news, "checkout_issues", batch_id, []),
+    limit, keep = limit_seconds * 1_000_000, keep_days * 86_400_000_000
+    query = run_stream(halves, lambda batch, batch_id: watch_batch(store, batch, batch_id, limit, keep),
                        stream_location(spark, "checkout_watch", f"{payments}|{checkouts}", store), trigger_once=wait)
     if wait:
         query.awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -147,6 +148,30 @@ def test_checkout_watch_reports_once_without_further_rows(spark, scratch_dir):
     assert told.where("count > 1").count() == 0
 
 
+def test_checkout_watch_reports_no_microsecond_early(spark, scratch_dir):
+    """Two purchases are due in the same millisecond; the clock has reached one of them."""
+    store, clock = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_watch_exact"), at(10, 0) + dt.timedelta(microseconds=500)
+    times = [(1, clock - dt.timedelta(hours=2), "success"), (2, clock - dt.timedelta(hours=2, microseconds=-1), "success"), (3, clock, "fail")]
+    payments(spark, [{"attempt_id": a, "received_ts": r, "event_ts": r, "payment_status": s} for a, r, s in times]).write.parquet(f"{scratch_dir}/payments")
+    spark.createDataFrame([(a, a, at(8, 0), "ip15", "failed") for a in (1, 2)], CHECKOUTS).write.parquet(f"{scratch_dir}/checkouts")
+    checkout_watch.checkout_watch(spark, f"{scratch_dir}/payments", f"{scratch_dir}/checkouts", store, DAY)
+    assert result(checkout_watch.read_checkout_issues(store)) == [(1, "not_delivered", clock, None)]
+
+
+def test_checkout_watch_follows_many_purchases(spark, scratch_dir):
+    store, n = TableStore(spark, root=f"{scratch_dir}/tables", database="pw_watch_many"), 150_000
+    arrival = F.timestamp_seconds(F.lit(int(at(8, 0).timestamp())) + F.col("id") % 20_000)
+    made = {"attempt_id": F.col("id"), "received_ts": arrival, "event_ts": arrival, "payment_status": F.lit("success")}
+    spark.range(n).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PAYMENT_ATTEMPTS)).write.parquet(f"{scratch_dir}/payments")
+    made = {"checkout_id": F.col("id"), "attempt_id": F.col("id"), "opened_at": arrival, "outcome": F.when(F.col("id") % 3 > 0, "delivered").otherwise("failed")}
+    spark.range(n).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CHECKOUTS)).write.parquet(f"{scratch_dir}/checkouts")
+    began = time.monotonic()
+    checkout_watch.checkout_watch(spark, f"{scratch_dir}/payments", f"{scratch_dir}/checkouts", store, DAY)
+    found = checkout_watch.read_checkout_issues(store)
+    assert found.count() == sum(i % 3 == 0 and i % 20_000 + 7200 <= 19_999 for i in range(n))
+    assert time.monotonic() - began < 60
+
+
 def plain_search(cells: dict[tuple, list[int]], ranks: int = 3) -> list[tuple]:
     """``cells``: by dimension values attempts, failures, earlier attempts and earlier failures."""
     total = [sum(c[i] for c in cells.values()) for i in range(4)]
