@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Characters of half a string from which its digest stands for it.
+LONG_HALF = 128
 #: Column that holds the key while texts are worked on.
 KEY = "_pseudonym_key"
 
@@ -101,11 +103,16 @@ def permute_characters(text: Column, key: str | Column, letters: int = 26, undo:
 
     The Feistel halves are the two halves of the string; a round shifts each
     character within its class by a keyed stream made from the other half.
-    ``letters`` is the size of the alphabet (6 for hexadecimal digits).
+    ``letters`` is the size of the alphabet (6 for hexadecimal digits). The
+    stream of a long half is made from its digest, so the work grows with the
+    string's length and not with its square.
     """
     steps = F.sequence(F.lit(ROUNDS), F.lit(1)) if undo else F.sequence(F.lit(1), F.lit(ROUNDS))
 
     def shifted(half: Column, other: Column, step: Column) -> Column:
+        return _let(F.when(F.length(other) > LONG_HALF, F.sha2(other, 256)).otherwise(other), lambda source: moved(half, source, step))
+
+    def moved(half: Column, other: Column, step: Column) -> Column:
         def character(c: Column, i: Column) -> Column:
             digest = F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), F.floor(i / 16).cast("string"), other), 256)
             move = F.conv(F.substring(digest, (i % 16 * 4 + 1).cast("int"), F.lit(4)), 16, 10).cast("int") * (-1 if undo else 1)

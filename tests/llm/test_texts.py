@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import sys
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
 import corpus_pipeline
-from paywatch.llm import bpe, language_id, licences, mixing, pseudonyms, quality_classifier, quality_rules, simhash
+from paywatch.llm import bpe, jobs, language_id, licences, mixing, pseudonyms, quality_classifier, quality_rules, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, lang string, source string, id int, key string"
@@ -387,3 +389,33 @@ def test_a_worker_keeps_one_encoder(spark):
     assert bpe._load("two", SimpleNamespace(value=text)) is not first and list(bpe._loaded) == ["two"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert bpe.Tokenizer(spark, path)._name == bpe.Tokenizer(spark, path)._name
+
+
+def test_a_secret_costs_no_more_than_its_length(spark):
+    """The value, made up for this test, runs on to the end of the text, as minified data does."""
+    value = "Ab1-" * 100_000
+    frame = spark.createDataFrame([(1, f"token={value} end")], "doc_id long, text string")
+    began = time.monotonic()
+    found = pseudonyms.pseudonymise(frame, "key").first()["text"]
+    assert time.monotonic() - began < 60
+    assert re.fullmatch(r"token=(?:[A-Z][a-z]\d-){100000} end", found) and value not in found
+
+
+def test_long_strings_are_permuted_and_restored(spark):
+    values = ["Ab1" * 200, "Ab1" * 199 + "Ab2", "x" * 257]
+    frame = spark.createDataFrame([(v,) for v in values], "value string")
+    hidden = frame.withColumn("hidden", pseudonyms.permute_characters(F.col("value"), "key"))
+    rows = hidden.withColumn("back", pseudonyms.permute_characters(F.col("hidden"), "key", undo=True)).collect()
+    assert [r["back"] for r in rows] == values and len({r["hidden"] for r in rows} - set(values)) == 3
+
+
+def test_pseudonyms_on_a_cluster_without_a_key(monkeypatch):
+    from types import SimpleNamespace
+
+    monkeypatch.delenv(jobs.PSEUDONYM_KEY_VARIABLE, raising=False)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://cluster:7077"))
+    monkeypatch.setattr(jobs, "SparkSession", SimpleNamespace(active=lambda: cluster))
+    drawn = jobs.pseudonym_key()
+    assert drawn == jobs.pseudonym_key() and len(drawn) == 64 and drawn != jobs.PSEUDONYM_KEY
+    monkeypatch.setenv(jobs.PSEUDONYM_KEY_VARIABLE, "made-up-key")
+    assert jobs.pseudonym_key() == "made-up-key"
