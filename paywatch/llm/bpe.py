@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from paywatch.llm.batches import bound_batches
 
-#: Bytes of words and their encodings that a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 128 << 20
+#: Bytes of words and their encodings that a worker remembers. It keeps them while it does other work, and an executor
+#: has several workers. When half is full, the words of the half before that have not come again are forgotten.
+REMEMBERED = 64 << 20
 #: Bytes that a remembered word takes besides its letters and ids: two objects and a place in the dictionary.
 ENTRY = 190
 
@@ -67,6 +68,7 @@ class BytePairEncoding:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.characters = _byte_characters()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.remembered = 0
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -83,12 +85,11 @@ class BytePairEncoding:
         text = (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
         # No pre-token holds white space, so what stands between it is encoded once and remembered.
         words = self.pretokens.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
-        known = self.known
-        if self.remembered > REMEMBERED:
-            known.clear()
-            self.remembered = 0
+        if self.remembered > REMEMBERED // 2:
+            self.older, self.known, self.remembered = self.known, {}, 0
+        known, older = self.known, self.older
         for word in set(words).difference(known):
-            ids = known[word] = self._encode_word(word)
+            ids = known[word] = older.get(word) or self._encode_word(word)
             self.remembered += ENTRY + len(word) + len(ids)
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
@@ -96,7 +97,13 @@ class BytePairEncoding:
         """Return the ids of a word as packed 32-bit integers."""
         if word.isalpha():
             return array("i", self._merge(word)).tobytes()
-        return b"".join(array("i", self._merge(part)).tobytes() for part in self.pretokens.findall(word))
+        return b"".join(self.known.get(part) or self.older.get(part) or self._remember(part) for part in self.pretokens.findall(word))
+
+    def _remember(self, part: str) -> bytes:
+        """Encode and remember a pre-token, which may stand beside other signs in other words."""
+        ids = self.known[part] = array("i", self._merge(part)).tobytes()
+        self.remembered += ENTRY + len(part) + len(ids)
+        return ids
 
     def _merge(self, word: str) -> list[int]:
         """Merge the symbols of one pre-token, the pair of lowest rank and then the leftmost first."""

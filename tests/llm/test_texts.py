@@ -391,6 +391,17 @@ def test_a_worker_keeps_one_encoder(spark):
     assert bpe.Tokenizer(spark, path)._name == bpe.Tokenizer(spark, path)._name
 
 
+def test_a_worker_remembers_words_in_little_memory(monkeypatch):
+    text = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    encoder, most = bpe.BytePairEncoding(text), 0
+    monkeypatch.setattr(encoder, "_encode_word", lambda word: int(word).to_bytes(4, "little") * 2)
+    for start in range(0, 600_000, 5_000):
+        assert len(encoder.encode(" ".join(map(str, range(start, start + 5_000))))) == 10_000
+        held = [x for name, x in vars(encoder).items() if name in ("known", "older")]
+        most = max(most, sum(sys.getsizeof(x) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in x.items()) for x in held))
+    assert most < 64 << 20
+
+
 def test_a_secret_costs_no_more_than_its_length(spark):
     """The value, made up for this test, runs on to the end of the text, as minified data does."""
     value = "Ab1-" * 100_000
